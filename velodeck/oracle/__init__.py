@@ -1,0 +1,18 @@
+"""Reference SQL for DuckDB, one ``.sql`` file per query, stating what each query returns.
+
+The SQL reads the stored tables registered as views under their names. Tests run it
+next to the Spark query and compare the results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_statements() -> dict[str, str]:
+    """Query name to SQL text, for every ``.sql`` file of this package."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
