@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 from velodeck import settings
 from velodeck.functions.rounding import round_binary
 
-BIKES = F.col("available_bikes")
-FREE = F.col("available_bike_stands")
-CAP = F.col("bike_stands")
-STATUS = F.col("status")
-LAST_UPDATE = F.col("last_update")
-COLLECTED_AT = F.col("collected_at")
-LAT = F.col("position.lat")
-LNG = F.col("position.lng")
+
+
+def col_bikes() -> Column:
+    return F.col("available_bikes")
+
+
+def col_free() -> Column:
+    return F.col("available_bike_stands")
+
+
+def col_cap() -> Column:
+    return F.col("bike_stands")
+
+
+def col_status() -> Column:
+    return F.col("status")
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -30,21 +38,24 @@ def int_div(x: Column, n: int) -> Column:
     return F.call_function("div", x, F.lit(n))
 
 
-def load_factor(bikes: Column = BIKES, free: Column = FREE) -> Column:
+def load_factor(bikes: Column | None = None, free: Column | None = None) -> Column:
     """bikes / (bikes + free) as a double; null when the denominator is 0 or null.
 
     The denominator is what the station reports, not its nominal capacity.
     """
+    bikes = col_bikes() if bikes is None else bikes
+    free = col_free() if free is None else free
     return F.try_divide(bikes.cast("double"), (bikes + free).cast("double"))
 
 
-def load_factor_3(bikes: Column = BIKES, free: Column = FREE) -> Column:
+def load_factor_3(bikes: Column | None = None, free: Column | None = None) -> Column:
     """Load factor rounded to three digits, half to even on the binary value."""
     return round_binary(load_factor(bikes, free), 3)
 
 
-def epoch_seconds(ms: Column = LAST_UPDATE) -> Column:
+def epoch_seconds(ms: Column | None = None) -> Column:
     """Epoch milliseconds to whole seconds, truncating toward zero."""
+    ms = F.col("last_update") if ms is None else ms
     return int_div(ms, 1000)
 
 
@@ -85,13 +96,17 @@ def seconds_timestamp(t: Column) -> Column:
     return F.timestamp_seconds(t)
 
 
-def is_open(status: Column = STATUS) -> Column:
+def is_open(status: Column | None = None) -> Column:
     """Status equals ``OPEN`` exactly; case and blanks matter."""
+    status = col_status() if status is None else status
     return status == F.lit(settings.OPEN)
 
 
-def valid_sample(status: Column = STATUS, bikes: Column = BIKES, cap: Column = CAP) -> Column:
+def valid_sample(status: Column | None = None, bikes: Column | None = None, cap: Column | None = None) -> Column:
     """An open station whose bike count lies within its capacity."""
+    status = col_status() if status is None else status
+    bikes = col_bikes() if bikes is None else bikes
+    cap = col_cap() if cap is None else cap
     return is_open(status) & (bikes >= 0) & (bikes <= cap)
 
 
@@ -100,13 +115,17 @@ def no_update(t: Column, reference: Column, limit: int = settings.NO_UPDATE_SECO
     return (reference - t) > F.lit(limit)
 
 
-def zero_bikes(status: Column = STATUS, bikes: Column = BIKES) -> Column:
+def zero_bikes(status: Column | None = None, bikes: Column | None = None) -> Column:
     """An open station with no bike."""
+    status = col_status() if status is None else status
+    bikes = col_bikes() if bikes is None else bikes
     return is_open(status) & (bikes == 0)
 
 
-def full_stands(free: Column = FREE, cap: Column = CAP) -> Column:
+def full_stands(free: Column | None = None, cap: Column | None = None) -> Column:
     """Every dock free on a station that has docks, whatever the status."""
+    free = col_free() if free is None else free
+    cap = col_cap() if cap is None else cap
     return (free == cap) & (cap > 0)
 
 
@@ -117,11 +136,12 @@ def utilisation_pct(lf: Column) -> Column:
 
 def revenue_potential(
     lf: Column,
-    cap: Column = CAP,
+    cap: Column | None = None,
     rate: float = settings.RATE_PER_DAY,
     days: float = settings.DAYS_PER_YEAR,
 ) -> Column:
     """Yearly revenue of the occupied docks, truncated: ((lf * cap) * rate) * days in doubles."""
+    cap = col_cap() if cap is None else cap
     return (((lf * cap.cast("double")) * F.lit(float(rate))) * F.lit(float(days))).cast("long")
 
 
@@ -152,11 +172,12 @@ def coverage_pct(part: Column, total: Column) -> Column:
     return F.round(F.try_divide(part.cast("double") * F.lit(100.0), total.cast("double")), 1)
 
 
-def station_label(name: Column = F.col("name"), unknown: str = settings.UNKNOWN_LABEL) -> Column:
+def station_label(name: Column | None = None, unknown: str = settings.UNKNOWN_LABEL) -> Column:
     """Text after the first `` - `` of a station name, the whole name without one.
 
     Nothing is trimmed; a missing name becomes ``unknown``.
     """
+    name = F.col("name") if name is None else name
     pos = F.instr(name, " - ")
     return (
         F.when(name.isNull(), F.lit(unknown))

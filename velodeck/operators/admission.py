@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velodeck.functions.columns import BIKES, FREE
+from velodeck.functions.columns import col_bikes, col_free
 
 
 def all_present(*cols: str | Column) -> Column:
@@ -21,8 +21,10 @@ def require_fields(df: DataFrame, *cols: str | Column) -> DataFrame:
     return df.where(all_present(*cols))
 
 
-def has_docks(bikes: Column = BIKES, free: Column = FREE) -> Column:
+def has_docks(bikes: Column | None = None, free: Column | None = None) -> Column:
     """The station reports at least one dock (bikes + free is not 0)."""
+    bikes = col_bikes() if bikes is None else bikes
+    free = col_free() if free is None else free
     return (bikes + free) != F.lit(0)
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from velodeck import settings
 from velodeck.functions.columns import (
-    BIKES,
-    CAP,
-    FREE,
-    STATUS,
+    col_bikes,
+    col_cap,
+    col_free,
+    col_status,
     calendar_day,
     epoch_seconds,
     format_update_time,
@@ -62,7 +62,7 @@ def out_of_order_readings(obs: DataFrame) -> DataFrame:
 
 def conflicting_readings(obs: DataFrame) -> DataFrame:
     """(station, update time) pairs carrying more than one distinct reading."""
-    variant = F.struct(BIKES.alias("b"), FREE.alias("f"), CAP.alias("c"), STATUS.alias("s"))
+    variant = F.struct(col_bikes().alias("b"), col_free().alias("f"), col_cap().alias("c"), col_status().alias("s"))
     agg = keyed(obs).groupBy("number", "last_update").agg(
         F.count_distinct(variant).alias("variants"),
         F.count(F.lit(1)).alias("rows"),
@@ -75,7 +75,7 @@ def conflicting_readings(obs: DataFrame) -> DataFrame:
 def capacity_changes(obs: DataFrame) -> DataFrame:
     """Stations with more than one dock count: when each count was first and last seen."""
     per_cap = (
-        obs.where(F.col("number").isNotNull() & CAP.isNotNull())
+        obs.where(F.col("number").isNotNull() & col_cap().isNotNull())
         .groupBy("number", "bike_stands")
         .agg(F.min("last_update").alias("_first"), F.max("last_update").alias("_last"), F.count(F.lit(1)).alias("rows"))
     )
@@ -105,16 +105,16 @@ def update_lag_by_station(obs: DataFrame, limit: int = settings.NO_UPDATE_SECOND
 
 def reading_quality_report(obs: DataFrame) -> DataFrame:
     """Per station: rows with each kind of defect the jobs guard against."""
-    missing = BIKES.isNull() | FREE.isNull() | CAP.isNull() | STATUS.isNull() | F.col("last_update").isNull()
+    missing = col_bikes().isNull() | col_free().isNull() | col_cap().isNull() | col_status().isNull() | F.col("last_update").isNull()
     no_position = F.col("position").isNull() | F.col("position.lat").isNull() | F.col("position.lng").isNull()
-    odd = STATUS.isNotNull() & ~STATUS.isin(settings.OPEN, settings.CLOSED)
+    odd = col_status().isNotNull() & ~col_status().isin(settings.OPEN, settings.CLOSED)
     return obs.where(F.col("number").isNotNull()).groupBy("number").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(missing).alias("missing"),
         F.count_if(no_position).alias("no_position"),
-        F.count_if((BIKES + FREE) == 0).alias("zero_docks"),
-        F.count_if(BIKES > CAP).alias("over_capacity"),
-        F.count_if(STATUS == F.lit(settings.CLOSED)).alias("closed"),
+        F.count_if((col_bikes() + col_free()) == 0).alias("zero_docks"),
+        F.count_if(col_bikes() > col_cap()).alias("over_capacity"),
+        F.count_if(col_status() == F.lit(settings.CLOSED)).alias("closed"),
         F.count_if(odd).alias("odd_status"),
     )
 
@@ -182,7 +182,7 @@ def daily_station_summary(obs: DataFrame, tz: str = "UTC") -> DataFrame:
         F.count_distinct("last_update").alias("readings"),
         F.min("available_bikes").alias("min_bikes"),
         F.max("available_bikes").alias("max_bikes"),
-        F.count_if(BIKES == 0).alias("empty_polls"),
+        F.count_if(col_bikes() == 0).alias("empty_polls"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from velodeck import settings
 from velodeck.functions.columns import (
-    CAP,
+    col_cap,
     epoch_seconds,
     full_stands,
     investment_priority,
@@ -129,8 +129,8 @@ def zone_investment(
     current = admit_revenue(latest_per_station(obs))
     rows = current.select(
         "position",
-        CAP.alias("cap"),
-        revenue_potential(load_factor(), CAP, rate, days).alias("revenue"),
+        col_cap().alias("cap"),
+        revenue_potential(load_factor(), col_cap(), rate, days).alias("revenue"),
     )
     agg = assign_zone(rows, zones, out="zone").groupBy("zone").agg(
         F.count(F.lit(1)).alias("stations"),

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from velodeck import settings
 from velodeck.functions.columns import (
-    BIKES,
-    CAP,
+    col_bikes,
+    col_cap,
     calendar_day,
     compact_amount,
     epoch_seconds,
@@ -160,7 +160,7 @@ def station_hourly_load(obs: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per station and hour of day: samples, mean unrounded load and share of empty samples."""
     adm = admit_hourly(obs).where(F.col("number").isNotNull())
     t = epoch_seconds(F.col("last_update"))
-    base = adm.select("number", hour_of_day(t, tz).alias("heure"), load_factor().alias("lf"), BIKES.alias("bikes"))
+    base = adm.select("number", hour_of_day(t, tz).alias("heure"), load_factor().alias("lf"), col_bikes().alias("bikes"))
     return base.groupBy("number", "heure").agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg("lf").alias("avg_load"),
@@ -191,7 +191,7 @@ def zone_revenue_heatmap(
     """
     adm = admit_revenue(obs)
     lf = load_factor()
-    base = adm.select("position", lf.alias("lf"), CAP.alias("cap"))
+    base = adm.select("position", lf.alias("lf"), col_cap().alias("cap"))
     base = base.select(
         "position",
         revenue_potential(F.col("lf"), F.col("cap"), rate, days).alias("revenue"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from velodeck import settings
 from velodeck.functions.columns import (
-    BIKES,
-    FREE,
+    col_bikes,
+    col_free,
     coverage_pct,
     epoch_seconds,
     format_update_time,
@@ -43,7 +43,7 @@ def current_state(obs: DataFrame) -> DataFrame:
 
 def largest_empty_stations(obs: DataFrame, k: int = settings.EMPTY_STATIONS_K) -> DataFrame:
     """The ``k`` largest stations whose current reading has no bike, whatever their status."""
-    rows = current_rows(obs).where(BIKES == 0)
+    rows = current_rows(obs).where(col_bikes() == 0)
     distinct = rows.select("number", "name", "bike_stands", "available_bikes", "available_bike_stands").distinct()
     return distinct.orderBy(
         F.col("bike_stands").desc_nulls_last(),
@@ -91,7 +91,7 @@ def stale_or_empty_stations(
     """Current stations that are stale, or open and empty, with their age in hours (no row limit)."""
     t = epoch_seconds(F.col("last_update"))
     age = F.lit(int(as_of)) - t
-    rows = current_rows(obs).where((age > F.lit(limit)) | (is_open() & (BIKES == 0)))
+    rows = current_rows(obs).where((age > F.lit(limit)) | (is_open() & (col_bikes() == 0)))
     return rows.select(
         "number",
         "name",
@@ -126,7 +126,7 @@ def saturated_zones(
     free: float = settings.SATURATION_FREE,
 ) -> DataFrame:
     """Zones whose current stations are on average nearly full and short of free docks."""
-    rows = current_rows(obs).where(BIKES.isNotNull() & FREE.isNotNull() & ((BIKES + FREE) > 0))
+    rows = current_rows(obs).where(col_bikes().isNotNull() & col_free().isNotNull() & ((col_bikes() + col_free()) > 0))
     rows = assign_zone(rows.withColumn("lf", load_factor()), zones)
     distinct = rows.select("number", "available_bike_stands", "lf", "quartier").distinct()
     agg = distinct.groupBy("quartier").agg(F.avg("lf").alias("m_lf"), F.avg("available_bike_stands").alias("m_free"))
@@ -167,9 +167,9 @@ def current_zone_report(
     lf = load_factor()
     agg = rows.groupBy("quartier").agg(
         F.count(F.lit(1)).alias("stations"),
-        F.count_if(BIKES == 0).alias("empty_stations"),
+        F.count_if(col_bikes() == 0).alias("empty_stations"),
         F.sum("bike_stands").cast("long").alias("capacity"),
-        F.avg(F.when(BIKES.isNotNull() & FREE.isNotNull() & ((BIKES + FREE) > 0), lf)).alias("avg_load"),
+        F.avg(F.when(col_bikes().isNotNull() & col_free().isNotNull() & ((col_bikes() + col_free()) > 0), lf)).alias("avg_load"),
         F.avg("available_bike_stands").alias("avg_free"),
         F.count_if(F.col("status").isNotNull()).alias("with_status"),
     )
