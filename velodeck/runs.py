@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velodeck.plans import audits, diagnostics, jobs, reports
-from velodeck.tables import observations, zone_boxes
+from velodeck.tables import FEED_LINES, FEED_MESSAGES, FEED_SNAPSHOTS, observations, read_table, zone_boxes
 
 # Moment the time-dependent reports measure ages at, unless given (2024-03-18 05:00 UTC).
 REPORT_AS_OF = 1710738000
@@ -182,3 +182,45 @@ def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.feed_ingest_counts(observations(spark, folder))
+
+
+def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.sources.feeds import parse_lines
+
+    return parse_lines(read_table(spark, folder, FEED_LINES))
+
+
+def quarantine_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.sources.feeds import quarantine_lines
+
+    return quarantine_lines(read_table(spark, folder, FEED_LINES))
+
+
+def explode_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.sources.feeds import explode_snapshots as _explode
+
+    return _explode(read_table(spark, folder, FEED_SNAPSHOTS))
+
+
+def snapshot_station_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.sources.feeds import snapshot_station_counts as _counts
+
+    return _counts(read_table(spark, folder, FEED_SNAPSHOTS))
+
+
+def publish_observations(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.sources.feeds import encode_messages
+
+    return encode_messages(observations(spark, folder))
+
+
+def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.sources.feeds import repeated_messages as _repeated
+
+    return _repeated(read_table(spark, folder, FEED_MESSAGES))
+
+
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.sources.feeds import late_messages as _late
+
+    return _late(read_table(spark, folder, FEED_MESSAGES))
