@@ -38,32 +38,32 @@ from velodeck.operators.admission import admit_anomaly, admit_hourly, admit_load
 from velodeck.operators.anomalies import event_summary_columns
 
 
-def station_load_metrics(obs: DataFrame) -> DataFrame:
-    """Per station: mean and population deviation of valid load factors, and sample counts.
+def load_metric_sums(obs: DataFrame) -> DataFrame:
+    """Per station: admitted and valid samples, and sums of valid load factors.
 
     Load factors are rounded to three digits, so they are summed as integer thousandths
-    (and their squares as decimals); the mean and variance are exact whatever the
-    partitioning, and only the final values are rounded to two digits.
+    (and their squares as decimals): the sums are exact and their combination does not
+    depend on partitioning or arrival order. Works on batch and streaming input.
     """
     adm = admit_load(obs)
     milli = scaled_round(load_factor(), 3).cast("long")
     valid = valid_sample()
-    agg = (
-        adm.groupBy("number")
-        .agg(
-            F.count(F.lit(1)).alias("admitted"),
-            F.count_if(valid).alias("valid"),
-            F.sum(F.when(valid, milli)).cast("decimal(38,0)").alias("s"),
-            F.sum(F.when(valid, (milli * milli).cast("decimal(38,0)"))).alias("q"),
-        )
-        .where(F.col("valid") > 0)
+    return adm.groupBy("number").agg(
+        F.count(F.lit(1)).alias("admitted"),
+        F.count_if(valid).alias("valid"),
+        F.sum(F.when(valid, milli)).cast("decimal(38,0)").alias("s"),
+        F.sum(F.when(valid, (milli * milli).cast("decimal(38,0)"))).alias("q"),
     )
+
+
+def finish_load_metrics(sums: DataFrame) -> DataFrame:
+    """The stored ``load_metrics`` columns from ``load_metric_sums``; stations with no valid sample drop out."""
+    agg = sums.where(F.col("valid") > 0)
     n = F.col("valid").cast("decimal(38,0)")
     s = F.col("s")
-    mean = s.cast("double") / (F.col("valid").cast("double") * F.lit(1000.0))
-    var = (n * F.col("q") - s * s).cast("double") / (
-        F.col("valid").cast("double") * F.col("valid").cast("double") * F.lit(1e6)
-    )
+    nd = F.col("valid").cast("double")
+    mean = s.cast("double") / (nd * F.lit(1000.0))
+    var = (n * F.col("q") - s * s).cast("double") / (nd * nd * F.lit(1e6))
     return agg.select(
         F.col("number").cast("string").alias("station_id"),
         round_binary(mean, 2).alias("avg_load_factor"),
@@ -72,6 +72,14 @@ def station_load_metrics(obs: DataFrame) -> DataFrame:
     )
 
 
+def station_load_metrics(obs: DataFrame) -> DataFrame:
+    """Per station: mean and population deviation of valid load factors, and sample counts.
+
+    Only the final mean and deviation are rounded, to two digits.
+    """
+    return finish_load_metrics(load_metric_sums(obs))
+
+
 def station_anomalies(obs: DataFrame, as_of: int) -> DataFrame:
     """Per station with an anomaly: event count and type of the latest event.
 

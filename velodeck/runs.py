@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velodeck.plans import audits, diagnostics, jobs, reports
-from velodeck.tables import FEED_LINES, FEED_MESSAGES, FEED_SNAPSHOTS, observations, read_table, zone_boxes
+from velodeck.tables import (
+    FEED_LINES,
+    FEED_MESSAGES,
+    FEED_SNAPSHOTS,
+    OBSERVATIONS,
+    new_work_dir,
+    observations,
+    read_table,
+    stream_path,
+    zone_boxes,
+)
 
 # Moment the time-dependent reports measure ages at, unless given (2024-03-18 05:00 UTC).
 REPORT_AS_OF = 1710738000
@@ -224,3 +234,88 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     from velodeck.sources.feeds import late_messages as _late
 
     return _late(read_table(spark, folder, FEED_MESSAGES))
+
+
+def _drain(query) -> None:
+    """Run a started streaming query until everything available is processed, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def land_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stored topic records into a fresh raw history; the landed rows."""
+    from velodeck.streaming import landing
+
+    work = new_work_dir(spark, "land_feed_messages")
+    records = landing.record_stream(spark, stream_path(folder, FEED_MESSAGES))
+    q = landing.land_messages(records, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint", f"{work}/progress")
+    q.awaitTermination()
+    return landing.landed_messages(spark, f"{work}/raw")
+
+
+def ingest_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored poll responses into a fresh raw history; the landed rows."""
+    from velodeck.streaming import landing
+
+    work = new_work_dir(spark, "ingest_snapshot_stream")
+    snaps = landing.snapshot_stream(spark, stream_path(folder, FEED_SNAPSHOTS))
+    _drain(landing.ingest_snapshots(snaps, f"{work}/raw", f"{work}/failed", f"{work}/checkpoint"))
+    return landing.landed_snapshots(spark, f"{work}/raw")
+
+
+def compact_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the observation history as a date-partitioned table; the stored rows."""
+    from velodeck.sources import lake
+
+    work = new_work_dir(spark, "compact_raw_history")
+    lake.compact_raw_history(observations(spark, folder), f"{work}/history")
+    return lake.read_compacted_history(spark, f"{work}/history")
+
+
+def current_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.streaming import live
+
+    work = new_work_dir(spark, "current_state_stream")
+    stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
+    _drain(live.current_state_stream(stream, f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table")
+
+
+def anomaly_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.streaming import live
+
+    work = new_work_dir(spark, "anomaly_event_stream")
+    stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
+    _drain(live.anomaly_event_stream(stream, f"{work}/events", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/events")
+
+
+def station_load_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.streaming import live
+
+    work = new_work_dir(spark, "station_load_metrics_stream")
+    stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
+    _drain(live.load_metrics_stream(stream, f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table")
+
+
+def land_distinct_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.streaming import live
+
+    work = new_work_dir(spark, "land_distinct_readings_stream")
+    stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
+    _drain(live.distinct_readings_stream(stream, f"{work}/readings", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/readings")
+
+
+def zone_load_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.streaming import live
+
+    work = new_work_dir(spark, "zone_load_windows_stream")
+    stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
+    _drain(live.zone_load_windows_stream(stream, zone_boxes(spark, folder), f"{work}/windows", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/windows")

@@ -19,6 +19,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path pattern a file stream reads a stored table from: one file or a folder of files.
+
+    A pattern (rather than the plain path) lets the stream source accept a table stored
+    as a single file as well as a folder that later files are added to.
+    """
+    return f"{table_path(folder, name)}*"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored Parquet table of ``folder``."""
     return spark.read.parquet(table_path(folder, name))
