@@ -114,13 +114,13 @@ def register_lake_tables(spark: SparkSession, raw: str, lake: str, database: str
     per table with the number of rows a full scan returns.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if not spark.catalog.tableExists(RAW_TABLE, database):
+    if not spark.catalog.tableExists(f"{database}.{RAW_TABLE}"):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{RAW_TABLE}` ({_ddl(OBSERVATION_SCHEMA)}) "
             f"USING json OPTIONS (recursiveFileLookup 'true') LOCATION '{raw}'"
         )
     for name, schema in RESULT_SCHEMAS.items():
-        if not spark.catalog.tableExists(name, database):
+        if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) "
                 f"USING csv OPTIONS (sep '\\t', header 'false', quote '') LOCATION '{lake.rstrip('/')}/{name}'"
