@@ -41,18 +41,21 @@ from velodeck.operators.anomalies import event_summary_columns
 def load_metric_sums(obs: DataFrame) -> DataFrame:
     """Per station: admitted and valid samples, and sums of valid load factors.
 
-    Load factors are rounded to three digits, so they are summed as integer thousandths
-    (and their squares as decimals): the sums are exact and their combination does not
-    depend on partitioning or arrival order. Works on batch and streaming input.
+    Load factors are rounded to three digits, so they are summed as integer thousandths,
+    with their squares, in longs: the sums are exact and do not depend on partitioning
+    or arrival order, and the aggregate stays a fixed-width hash aggregate. Works on
+    batch and streaming input.
     """
     adm = admit_load(obs)
     milli = scaled_round(load_factor(), 3).cast("long")
-    valid = valid_sample()
-    return adm.groupBy("number").agg(
+    # Thousandths of valid samples only; admitted rows always have a load factor, so
+    # count(m) is the number of valid samples.
+    rows = adm.select("number", F.when(valid_sample(), milli).alias("m"))
+    return rows.groupBy("number").agg(
         F.count(F.lit(1)).alias("admitted"),
-        F.count_if(valid).alias("valid"),
-        F.sum(F.when(valid, milli)).cast("decimal(38,0)").alias("s"),
-        F.sum(F.when(valid, (milli * milli).cast("decimal(38,0)"))).alias("q"),
+        F.count("m").alias("valid"),
+        F.sum("m").alias("s"),
+        F.sum(F.col("m") * F.col("m")).alias("q"),
     )
 
 
@@ -60,10 +63,11 @@ def finish_load_metrics(sums: DataFrame) -> DataFrame:
     """The stored ``load_metrics`` columns from ``load_metric_sums``; stations with no valid sample drop out."""
     agg = sums.where(F.col("valid") > 0)
     n = F.col("valid").cast("decimal(38,0)")
-    s = F.col("s")
+    s = F.col("s").cast("decimal(38,0)")
+    q = F.col("q").cast("decimal(38,0)")
     nd = F.col("valid").cast("double")
     mean = s.cast("double") / (nd * F.lit(1000.0))
-    var = (n * F.col("q") - s * s).cast("double") / (nd * nd * F.lit(1e6))
+    var = (n * q - s * s).cast("double") / (nd * nd * F.lit(1e6))
     return agg.select(
         F.col("number").cast("string").alias("station_id"),
         round_binary(mean, 2).alias("avg_load_factor"),
