@@ -72,12 +72,19 @@ def wall_clock(t: Column, tz: str = "UTC") -> Column:
 
 
 def hour_of_day(t: Column, tz: str = "UTC") -> Column:
-    """Hour of day of epoch seconds, ``00`` to ``23``."""
+    """Hour of day of epoch seconds, ``00`` to ``23``.
+
+    In UTC this is integer arithmetic on the epoch; other zones go through the calendar.
+    """
+    if tz.upper() == "UTC":
+        return F.lpad(F.pmod(F.floor(t / F.lit(3600)), F.lit(24)).cast("string"), 2, "0")
     return F.date_format(wall_clock(t, tz), "HH")
 
 
 def calendar_day(t: Column, tz: str = "UTC") -> Column:
     """Calendar date of epoch seconds."""
+    if tz.upper() == "UTC":
+        return F.date_from_unix_date(F.floor(t / F.lit(86400)).cast("int"))
     return F.to_date(wall_clock(t, tz))
 
 
