@@ -10,12 +10,16 @@ from fixture import AS_OF, observations, zones
 
 @pytest.fixture(scope="module")
 def obs(spark):
-    return observations(spark).cache()
+    df = observations(spark).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def boxes(spark):
-    return zones(spark).cache()
+    df = zones(spark).cache()
+    yield df
+    df.unpersist()
 
 
 def rows(df):
