@@ -121,3 +121,30 @@ def test_merge_is_idempotent_and_matches_the_state_rule(spark, obs):
         state = merge.read_state(spark, root)
         assert state.count() == state.select("number").distinct().count()
     assert diff_rows(merge.read_state(spark, root).collect(), merge.best_per_station(obs).collect()) == []
+
+
+def test_empty_alerts_do_not_depend_on_arrival_order(spark, obs, arrivals):
+    from velodeck.streaming import alerts
+
+    work = scratch()
+    drain(alerts.empty_alert_stream(stream(spark, arrivals), f"{work}/t", f"{work}/c"))
+    got = alerts.current_alerts(spark, f"{work}/t")
+    assert diff_rows(got.collect(), alerts.empty_alerts(obs).collect()) == []
+
+
+def test_late_reading_moves_an_alert(spark):
+    from fixture import observations as fixture_rows
+    from velodeck.streaming import alerts
+
+    # Made-up station: 5 bikes, then empty; a reading landed late between them is empty too.
+    first = fixture_rows(spark, [(9, "9 - X", 10, 5, 5, "OPEN", 0, 60, None, None), (9, "9 - X", 10, 0, 10, "OPEN", 600, 660, None, None)])
+    late = fixture_rows(spark, [(9, "9 - X", 10, 0, 10, "OPEN", 300, 900, None, None)])
+    work = scratch()
+    first.write.parquet(f"{work}/src")
+    q = alerts.empty_alert_stream(live.observation_stream(spark, f"{work}/src", 1), f"{work}/t", f"{work}/c")
+    q.processAllAvailable()
+    late.write.mode("append").parquet(f"{work}/src")
+    drain(q)
+    got = [(r.last_update, r.previous_update) for r in alerts.current_alerts(spark, f"{work}/t").collect()]
+    t0 = 1704096000 * 1000
+    assert got == [(t0 + 300000, t0)]

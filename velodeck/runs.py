@@ -319,3 +319,12 @@ def zone_load_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
     _drain(live.zone_load_windows_stream(stream, zone_boxes(spark, folder), f"{work}/windows", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/windows")
+
+
+def empty_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from velodeck.streaming import alerts, live
+
+    work = new_work_dir(spark, "empty_alert_stream")
+    stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
+    _drain(alerts.empty_alert_stream(stream, f"{work}/changes", f"{work}/checkpoint"))
+    return alerts.current_alerts(spark, f"{work}/changes")
