@@ -53,6 +53,11 @@ def test_row_order_and_partitioning_change_nothing(data):
 
 
 def test_p95_is_a_member_of_its_group(data):
+    from velodeck.functions.columns import load_factor_3
+    from velodeck.functions.rounding import round_binary
+    from velodeck.operators.admission import admit_hourly
+
     obs, _ = data
-    values = {r.lf for r in obs.select(F.round(F.col("available_bikes") / (F.col("available_bikes") + F.col("available_bike_stands")), 2).alias("lf")).collect()}
-    assert all(r.p95_load in values or r.p95_load is None for r in jobs.station_p95_load(obs).collect())
+    members = admit_hourly(obs).select("number", round_binary(load_factor_3(), 2).alias("v")).distinct()
+    values = {(r.number, r.v) for r in members.collect()}
+    assert all((r.number, r.p95_load) in values for r in jobs.station_p95_load(obs).collect())
