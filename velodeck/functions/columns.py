@@ -93,16 +93,6 @@ def format_update_time(t: Column, tz: str = "UTC") -> Column:
     return F.date_format(wall_clock(t, tz), "yyyy-MM-dd HH:mm:ss")
 
 
-def millis_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp (an instant)."""
-    return F.timestamp_millis(ms)
-
-
-def seconds_timestamp(t: Column) -> Column:
-    """Epoch seconds as a timestamp (an instant)."""
-    return F.timestamp_seconds(t)
-
-
 def is_open(status: Column | None = None) -> Column:
     """Status equals ``OPEN`` exactly; case and blanks matter."""
     status = col_status() if status is None else status

@@ -22,7 +22,7 @@ from velodeck.functions.columns import (
     station_label,
 )
 from velodeck.functions.zones import assign_zone
-from velodeck.operators.current import greatest_per_group, kept_readings, keyed
+from velodeck.operators.current import kept_readings, keyed
 from velodeck.schema import READING_COLUMNS
 
 

@@ -21,6 +21,7 @@ from velodeck.functions.columns import (
     is_open,
     load_factor,
 )
+from velodeck.functions.rounding import round_half_up
 from velodeck.functions.zones import assign_zone
 from velodeck.operators.current import current_rows, keyed, latest_per_station
 from velodeck.schema import OBSERVATION_COLUMNS
@@ -132,8 +133,8 @@ def saturated_zones(
     agg = distinct.groupBy("quartier").agg(F.avg("lf").alias("m_lf"), F.avg("available_bike_stands").alias("m_free"))
     return agg.where((F.col("m_lf") > F.lit(float(load))) & (F.col("m_free") < F.lit(float(free)))).select(
         "quartier",
-        F.round("m_lf", 2).alias("avg_load"),
-        F.round("m_free", 1).alias("avg_places_libres"),
+        round_half_up(F.col("m_lf"), 2).alias("avg_load"),
+        round_half_up(F.col("m_free"), 1).alias("avg_places_libres"),
     )
 
 

@@ -83,15 +83,6 @@ def kind_columns(v: Column, kinds=FIELD_KINDS) -> list[Column]:
     return out
 
 
-def kind_names(kinds=FIELD_KINDS) -> list[str]:
-    out = []
-    for name, kind in kinds:
-        out.append(f"_k_{name}")
-        if kind == "position":
-            out += [f"_k_{name}_lat", f"_k_{name}_lng"]
-    return out
-
-
 def _field_ok(v: Column, name: str, kind: str) -> Column:
     k = F.col(f"_k_{name}")
     if kind == "position":
