@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,12 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that land files or keep streaming checkpoints write below it, so every executor
     and a restarted driver see the same files.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session may keep its checkpoints in a fresh local folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="velodeck-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return root.rstrip("/")
