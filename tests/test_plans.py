@@ -6,6 +6,7 @@ import pytest
 
 from velodeck import runs
 
+from compare import diff_rows
 from conftest import sample
 
 BATCH = [
@@ -39,6 +40,16 @@ def test_scan_reads_only_needed_columns(spark):
     assert "name" not in scan.split("ReadSchema")[1] and "address" not in scan
 
 
-def test_current_rows_limit_before_the_exchange(spark):
-    text = plan(runs.largest_empty_stations(spark, sample("sf0.001")))
-    assert text.count("WindowGroupLimit") == 2
+def test_current_rows_join_a_broadcast_of_station_maxima(spark):
+    text = plan(runs.current_state(spark, sample("sf0.001")))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text and "Window" not in text
+
+
+def test_current_rows_beyond_the_broadcast_bound_limit_before_the_exchange(spark):
+    from velodeck.operators.current import current_rows
+    from velodeck.tables import observations
+
+    obs = observations(spark, sample("sf0.001"))
+    windowed = current_rows(obs, broadcast_limit=0)
+    assert plan(windowed).count("WindowGroupLimit") == 2
+    assert diff_rows(windowed.collect(), current_rows(obs).collect()) == []
