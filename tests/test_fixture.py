@@ -149,3 +149,20 @@ def test_current_rows_keep_ties_and_drop_missing_keys(spark, obs):
     out = current_rows(obs.unionByName(tie).unionByName(missing))
     assert sorted((r.number, r.available_bikes) for r in out.collect() if r.number == 101) == [(101, 9), (101, 10)]
     assert all(r.number is not None for r in out.collect())
+
+
+def test_full_streaks(spark):
+    # Made-up station full (no free dock) from 08:00 to 12:10, then a dock frees up.
+    history = observations(
+        spark,
+        [
+            (201, "201 - PLEIN", 10, 10, 0, "OPEN", 0, 60, None, None),
+            (201, "201 - PLEIN", 10, 10, 0, "OPEN", 7200, 7260, None, None),
+            (201, "201 - PLEIN", 10, 10, 0, "CLOSED", 15000, 15060, None, None),
+            (201, "201 - PLEIN", 10, 9, 1, "OPEN", 15600, 15660, None, None),
+            (202, "202 - SANS BORNE", 0, 0, 0, "OPEN", 0, 60, None, None),
+            (202, "202 - SANS BORNE", 0, 0, 0, "OPEN", 20000, 20060, None, None),
+        ],
+    )
+    out = diagnostics.full_streaks(history).collect()
+    assert [(r.number, r.duration_s, r.readings) for r in out] == [(201, 15000, 3)]

@@ -54,21 +54,22 @@ def availability_trend(obs: DataFrame, seconds: int = settings.TREND_SECONDS) ->
     )
 
 
-def empty_streaks(obs: DataFrame, seconds: int = settings.STREAK_SECONDS) -> DataFrame:
-    """Runs of consecutive empty readings of a station lasting at least ``seconds``.
+def _streaks(obs: DataFrame, condition, seconds: int, columns: list[str]) -> DataFrame:
+    """Maximal runs of consecutive kept readings meeting ``condition`` lasting at least ``seconds``.
 
-    A running count of non-empty readings numbers the runs; each run is then reduced
-    with a grouped aggregate on the same partitioning, with no further exchange.
+    A running count of readings outside the condition numbers the runs; each run is then
+    reduced with a grouped aggregate on the same partitioning, with no further exchange.
+    A reading whose condition is null ends a run.
     """
-    kept = kept_readings(obs, TREND_COLUMNS)
-    empty = F.coalesce(F.col("available_bikes") == 0, F.lit(False))
+    kept = kept_readings(obs, columns)
+    inside = F.coalesce(condition, F.lit(False))
     upto = Window.partitionBy("number").orderBy("last_update").rowsBetween(Window.unboundedPreceding, 0)
     runs = kept.select(
         "number",
         "t",
-        empty.alias("empty"),
-        F.sum(F.when(empty, 0).otherwise(1)).over(upto).alias("run"),
-    ).where(F.col("empty"))
+        inside.alias("inside"),
+        F.sum(F.when(inside, 0).otherwise(1)).over(upto).alias("run"),
+    ).where(F.col("inside"))
     agg = runs.groupBy("number", "run").agg(
         F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("readings")
     )
@@ -81,6 +82,20 @@ def empty_streaks(obs: DataFrame, seconds: int = settings.STREAK_SECONDS) -> Dat
     )
 
 
+def empty_streaks(obs: DataFrame, seconds: int = settings.STREAK_SECONDS) -> DataFrame:
+    """Runs of consecutive empty readings of a station (any status) lasting at least ``seconds``."""
+    return _streaks(obs, F.col("available_bikes") == 0, seconds, TREND_COLUMNS)
+
+
+def full_streaks(obs: DataFrame, seconds: int = settings.STREAK_SECONDS) -> DataFrame:
+    """Runs of consecutive readings with no free dock (on a station with docks) lasting at least ``seconds``.
+
+    The docking-side twin of ``empty_streaks``: riders cannot return a bike there.
+    """
+    condition = (F.col("available_bike_stands") == 0) & (F.col("bike_stands") > 0)
+    return _streaks(obs, condition, seconds, TREND_COLUMNS + ["bike_stands"])
+
+
 def station_reliability(obs: DataFrame, limit: int = settings.NO_UPDATE_SECONDS) -> DataFrame:
     """Per station: admitted samples, anomalous ones (age at poll time) and the clean share."""
     t = epoch_seconds(F.col("last_update"))

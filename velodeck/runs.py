@@ -328,3 +328,7 @@ def empty_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
     _drain(alerts.empty_alert_stream(stream, f"{work}/changes", f"{work}/checkpoint"))
     return alerts.current_alerts(spark, f"{work}/changes")
+
+
+def full_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.full_streaks(observations(spark, folder))
