@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodeck import settings
-from velodeck.schema import OBSERVATION_COLUMNS
+from velodeck.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from velodeck.sources.decode import (
     FIELD_KINDS,
     fields_ok,
@@ -21,21 +21,26 @@ from velodeck.sources.decode import (
     observation_fields,
     parse,
     text_reason,
+    trimmed,
 )
 
 ELEMENT_KINDS = [(n, k) for n, k in FIELD_KINDS if n != "collected_at"]
 
 
-def _decoded(df: DataFrame, v, reason, fields) -> DataFrame:
-    """``df`` with ``reason`` and ``fields`` computed from the parsed value ``v``.
+def _decoded(df: DataFrame, text, v, reason) -> DataFrame:
+    """``df`` with ``reason`` and the typed observation fields of ``text``.
 
-    The text is parsed once into ``_v``. Reason and fields come out of a one-row
-    ``inline`` generator: a later filter on ``reason`` then stays above the generator
-    instead of being pushed down and re-parsing the text for every field it checks.
+    The text is parsed once into a variant ``_v`` whose JSON types decide ``reason``, and
+    once by ``from_json`` into the typed fields: for an accepted text every present field
+    already has its JSON type, so the two parsers agree on its values, and ``from_json``
+    reads all fields in one pass. Reason and fields come out of a one-row ``inline``
+    generator, so a later filter on ``reason`` stays above it instead of being pushed down
+    and re-deriving the variant for every field it checks.
     """
-    parsed = df.withColumn("_v", v)
+    parsed = df.withColumn("_v", v).withColumn("_j", F.from_json(trimmed(text), OBSERVATION_SCHEMA))
     typed = parsed.select("*", *kind_columns(F.col("_v")))
-    packed = F.array(F.struct(reason(F.col("_v")).alias("reason"), *fields(F.col("_v"))))
+    fields = [F.col(f"_j.{c}").alias(c) for c in OBSERVATION_COLUMNS]
+    packed = F.array(F.struct(reason(F.col("_v")).alias("reason"), *fields))
     return typed.select(*df.columns, F.inline(packed))
 
 
@@ -44,12 +49,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has a string column ``value``; other columns are kept.
     """
-    return _decoded(
-        lines,
-        parse(F.col("value")),
-        lambda v: text_reason(F.col("value"), v),
-        observation_fields,
-    )
+    return _decoded(lines, F.col("value"), parse(F.col("value")), lambda v: text_reason(F.col("value"), v))
 
 
 def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -73,9 +73,9 @@ def classify_messages(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     return _decoded(
         records,
+        text,
         F.when(F.is_valid_utf8(text), parse(text)),
         lambda v: message_reason(F.col("value"), v),
-        observation_fields,
     )
 
 
