@@ -1,9 +1,10 @@
 """Strict decoding of JSON observations.
 
-Text is parsed once into Spark's VARIANT type (``try_parse_json``), whose values keep
-their JSON types, so a count written as ``"3"``, a fractional count or a boolean
-written as text is detected exactly; ``from_json`` would cast or null such fields
-silently. Fields are then read out of the variant with typed ``try_variant_get``.
+Text is parsed into Spark's VARIANT type (``try_parse_json``), whose values keep their
+JSON types, so a count written as ``"3"``, a fractional count or a boolean written as
+text is detected exactly; ``from_json`` alone would cast or null such fields silently.
+Typed values are read either from the variant (``observation_fields``, used for array
+elements) or, for whole texts, by ``from_json`` once the types are known to be right.
 Unknown fields are ignored; missing fields and JSON ``null`` become SQL null.
 
 Every function here returns column expressions, so decoding runs in the JVM inside
