@@ -53,3 +53,13 @@ def test_current_rows_beyond_the_broadcast_bound_limit_before_the_exchange(spark
     windowed = current_rows(obs, broadcast_limit=0)
     assert plan(windowed).count("WindowGroupLimit") == 2
     assert diff_rows(windowed.collect(), current_rows(obs).collect()) == []
+
+
+@pytest.mark.parametrize("name", ["availability_trend", "empty_streaks", "station_status_changes", "zone_investment"])
+def test_sequence_queries_do_not_read_text_columns(spark, name):
+    spark.catalog.clearCache()
+    text = plan(getattr(runs, name)(spark, sample("sf0.001")))
+    for line in text.splitlines():
+        if "FileScan parquet" in line and "station_readings" in line:
+            schema = line.split("ReadSchema:")[1]
+            assert "name:" not in schema and "address:" not in schema and "contract_name" not in schema

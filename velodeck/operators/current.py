@@ -78,20 +78,19 @@ def greatest_per_group(
 def kept_readings(obs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One reading per (number, last_update): greatest (collected_at, bikes, free), nulls lowest.
 
-    Rows still tied are told apart by all other columns, in column order, so every query
-    sees the same kept reading whichever columns it returns. Adds ``t`` = ``last_update``
-    in whole seconds and keeps ``columns`` (default all).
+    Rows still tied are told apart by the other requested ``columns`` (default all), in
+    column order, so the result is deterministic while the scan reads only the columns
+    the caller needs. Adds ``t`` = ``last_update`` in whole seconds.
     """
     columns = columns or OBSERVATION_COLUMNS
-    out = greatest_per_group(keyed(obs), ["number", "last_update"], KEPT_ORDER, OBSERVATION_COLUMNS)
-    return out.select(*columns).withColumn("t", epoch_seconds(F.col("last_update")))
+    out = greatest_per_group(keyed(obs), ["number", "last_update"], KEPT_ORDER, columns)
+    return out.withColumn("t", epoch_seconds(F.col("last_update")))
 
 
 def latest_per_station(obs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per station with an update time: greatest (last_update, collected_at, bikes, free).
 
-    Remaining ties are told apart by all other columns, as for ``kept_readings``.
+    Remaining ties are told apart by the other requested ``columns``, as for ``kept_readings``.
     """
     columns = columns or OBSERVATION_COLUMNS
-    out = greatest_per_group(keyed(obs), ["number"], ["last_update"] + KEPT_ORDER, OBSERVATION_COLUMNS)
-    return out.select(*columns)
+    return greatest_per_group(keyed(obs), ["number"], ["last_update"] + KEPT_ORDER, columns)

@@ -4,7 +4,7 @@ WITH kept AS (
   FROM (SELECT *, last_update // 1000 AS t, row_number() OVER (
           PARTITION BY number, last_update
           ORDER BY collected_at DESC NULLS LAST, available_bikes DESC NULLS LAST,
-                   available_bike_stands DESC NULLS LAST, contract_name DESC NULLS LAST, name DESC NULLS LAST, address DESC NULLS LAST, banking DESC NULLS LAST, bonus DESC NULLS LAST, bike_stands DESC NULLS LAST, status DESC NULLS LAST, position.lat DESC NULLS LAST, position.lng DESC NULLS LAST) AS rn
+                   available_bike_stands DESC NULLS LAST, number) AS rn
         FROM station_readings
         WHERE number IS NOT NULL AND last_update IS NOT NULL)
   WHERE rn = 1

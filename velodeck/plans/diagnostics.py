@@ -27,6 +27,7 @@ from velodeck.operators.anomalies import with_events
 from velodeck.operators.current import kept_readings, latest_per_station
 
 TREND_COLUMNS = ["number", "last_update", "collected_at", "available_bikes", "available_bike_stands"]
+LATEST_COLUMNS = TREND_COLUMNS
 
 
 def availability_trend(obs: DataFrame, seconds: int = settings.TREND_SECONDS) -> DataFrame:
@@ -141,7 +142,7 @@ def zone_investment(
     threshold: int = settings.PRIORITY_REVENUE,
 ) -> DataFrame:
     """Per zone over one current reading per station: stations, capacity, revenue, priority."""
-    current = admit_revenue(latest_per_station(obs))
+    current = admit_revenue(latest_per_station(obs, LATEST_COLUMNS + ["bike_stands", "position"]))
     rows = current.select(
         "position",
         col_cap().alias("cap"),

@@ -164,7 +164,8 @@ def current_zone_report(
     free: float = settings.SATURATION_FREE,
 ) -> DataFrame:
     """One row per zone over one current row per station: counts, capacity, load, free docks."""
-    rows = assign_zone(latest_per_station(obs), zones)
+    columns = STATE_COLUMNS + ["position"]
+    rows = assign_zone(latest_per_station(obs, columns), zones)
     lf = load_factor()
     agg = rows.groupBy("quartier").agg(
         F.count(F.lit(1)).alias("stations"),
