@@ -31,6 +31,7 @@ def test_no_python_evaluation(spark, name):
 def test_jobs_shuffle_once(spark, name):
     text = plan(getattr(runs, name)(spark, sample("sf0.001")))
     assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("FileScan parquet") == 1
 
 
 def test_scan_reads_only_needed_columns(spark):
