@@ -31,22 +31,24 @@ LATEST_COLUMNS = TREND_COLUMNS
 
 
 def availability_trend(obs: DataFrame, seconds: int = settings.TREND_SECONDS) -> DataFrame:
-    """Per station: bikes now, bikes at the newest reading at least ``seconds`` older, change."""
+    """Per station: bikes now, bikes at the newest reading at least ``seconds`` older, change.
+
+    One window over a station's kept readings, ordered by update second: a range frame
+    ending ``seconds`` before each reading finds the newest earlier reading (null when
+    there is none); the station's latest reading keeps its row.
+    """
     kept = kept_readings(obs, TREND_COLUMNS)
-    by_t = Window.partitionBy("number").orderBy("t")
-    earlier = by_t.rangeBetween(Window.unboundedPreceding, -int(seconds))
+    earlier = Window.partitionBy("number").orderBy("t").rangeBetween(Window.unboundedPreceding, -int(seconds))
     whole = Window.partitionBy("number")
     rows = kept.select(
         "number",
         "last_update",
         F.col("available_bikes").alias("bikes"),
         F.max_by("available_bikes", "last_update").over(earlier).alias("earlier_bikes"),
-        F.count(F.lit(1)).over(earlier).alias("_n_earlier"),
         F.max("last_update").over(whole).alias("_latest"),
     ).where(F.col("last_update") == F.col("_latest"))
-    earlier_bikes = F.when(F.col("_n_earlier") > 0, F.col("earlier_bikes"))
     delta = F.col("bikes") - F.col("earlier_bikes")
-    return rows.select("number", "bikes", earlier_bikes.alias("earlier_bikes")).select(
+    return rows.select(
         "number",
         "bikes",
         "earlier_bikes",
