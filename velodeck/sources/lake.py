@@ -80,26 +80,37 @@ def read_result_tsv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("sep", "\t").option("header", "false").option("quote", "").csv(path)
 
 
+TYPED_HISTORY = "observations"
+
+
+def write_typed_history(spark: SparkSession, raw: str, path: str) -> DataFrame:
+    """Parse the raw history once into a typed Parquet copy at ``path`` and read it back.
+
+    Later jobs scan the copy column by column instead of re-parsing JSON, and its lineage
+    starts at the written files.
+    """
+    read_observations_json(spark, raw).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_lake_jobs(spark: SparkSession, raw: str, zones: DataFrame, lake: str, as_of: int, tz: str = "UTC") -> dict:
     """Run the four jobs over the raw history and store their results below ``lake``.
 
-    Returns the result folder of each table. The raw history is parsed once and kept
-    for the four jobs.
+    The raw history is parsed once into a typed columnar copy (``<lake>/observations``);
+    the jobs read it with pruned columns. Returns the result folder of each table.
     """
-    obs = read_observations_json(spark, raw).persist()
-    try:
-        results = {
-            "load_metrics": jobs.station_load_metrics(obs),
-            "anomalies": jobs.station_anomalies(obs, as_of),
-            "horaire_quartier": jobs.hourly_zone_load(obs, zones, tz),
-            "heatmap": jobs.zone_revenue_heatmap(obs, zones),
-        }
-        paths = {}
-        for name, df in results.items():
-            paths[name] = f"{lake.rstrip('/')}/{name}"
-            write_result_tsv(df, paths[name])
-    finally:
-        obs.unpersist()
+    root = lake.rstrip("/")
+    obs = write_typed_history(spark, raw, f"{root}/{TYPED_HISTORY}")
+    results = {
+        "load_metrics": jobs.station_load_metrics(obs),
+        "anomalies": jobs.station_anomalies(obs, as_of),
+        "horaire_quartier": jobs.hourly_zone_load(obs, zones, tz),
+        "heatmap": jobs.zone_revenue_heatmap(obs, zones),
+    }
+    paths = {}
+    for name, df in results.items():
+        paths[name] = f"{root}/{name}"
+        write_result_tsv(df, paths[name])
     return paths
 
 

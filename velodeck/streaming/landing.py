@@ -23,15 +23,23 @@ log = logging.getLogger(__name__)
 SNAPSHOT_SCHEMA = "snapshot_id bigint, collected_at bigint, payload string"
 
 
-def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """The topic from its earliest offset (needs the Kafka connector on the classpath)."""
-    return (
+def topic_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
+    """The topic from its earliest offset (needs the Kafka connector on the classpath).
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so draining a long backlog runs
+    as a series of batches of known size.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load()
 
 
 def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
