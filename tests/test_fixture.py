@@ -166,3 +166,22 @@ def test_full_streaks(spark):
     )
     out = diagnostics.full_streaks(history).collect()
     assert [(r.number, r.duration_s, r.readings) for r in out] == [(201, 15000, 3)]
+
+
+@pytest.mark.parametrize("n,rank", [(1, 1), (19, 19), (20, 19), (21, 20), (100, 95)])
+def test_p95_is_the_nearest_rank(spark, boxes, n, rank):
+    # Made-up station whose load factors are exactly 0.01, 0.02, ..., n / 100.
+    history = observations(
+        spark, [(301, "301 - RANG", 100, b, 100 - b, "OPEN", 60 * b, 60 * b + 30, 45.770, 4.833) for b in range(1, n + 1)]
+    )
+    assert [r.p95_load for r in jobs.station_p95_load(history).collect()] == [rank / 100]
+
+
+def test_no_full_stands_event_without_docks(spark):
+    history = observations(spark, [(401, "401 - VIDE", 0, 0, 0, "CLOSED", 17900, 17950, None, None)])
+    assert jobs.station_anomalies(history, AS_OF).count() == 0
+
+
+def test_saturation_thresholds_are_strict(spark, boxes):
+    history = observations(spark, [(501, "501 - LIMITE", 20, 17, 3, "OPEN", 100, 160, 45.778, 4.855)])
+    assert reports.saturated_zones(history, boxes).count() == 0
