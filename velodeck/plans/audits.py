@@ -39,25 +39,29 @@ def out_of_order_readings(obs: DataFrame) -> DataFrame:
     """Rows whose update time is older than one already polled for the same station.
 
     ``prev_max`` is the greatest update time among the station's rows polled strictly
-    earlier. It is computed on one row per (station, poll), then joined back on
-    (station, poll), a key that spreads even a hot station over all partitions.
+    earlier. Rows are first counted per (station, poll, update time), which collapses a
+    hub's repeats inside each poll before the shuffle; a range frame over those counts
+    gives the running maximum of earlier polls, and each out-of-order count is expanded
+    back into its repeated rows. No raw row is shuffled or joined.
     """
-    rows = keyed(obs)
-    polls = (
-        rows.where(F.col("collected_at").isNotNull())
-        .groupBy("number", "collected_at")
-        .agg(F.max("last_update").alias("_poll_max"))
-    )
-    before = Window.partitionBy("number").orderBy("collected_at").rowsBetween(Window.unboundedPreceding, -1)
-    prev = polls.select("number", "collected_at", F.max("_poll_max").over(before).alias("prev_max"))
-    joined = rows.select("number", "collected_at", "last_update").join(prev, ["number", "collected_at"])
-    return joined.where(F.col("last_update") < F.col("prev_max")).select(
+    counted = (
+        keyed(obs)
+        .where(F.col("collected_at").isNotNull())
+        .groupBy("number", "collected_at", "last_update")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    earlier = Window.partitionBy("number").orderBy("collected_at").rangeBetween(Window.unboundedPreceding, -1)
+    rows = counted.withColumn("prev_max", F.max("last_update").over(earlier)).where(
+        F.col("last_update") < F.col("prev_max")
+    )
+    return rows.select(
         "number",
         "collected_at",
         "last_update",
         "prev_max",
         F.call_function("div", F.col("prev_max") - F.col("last_update"), F.lit(1000)).alias("behind_s"),
-    )
+        F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def conflicting_readings(obs: DataFrame) -> DataFrame:
