@@ -27,13 +27,20 @@ def test_no_python_evaluation(spark, name):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-@pytest.mark.parametrize("name", ["station_load_metrics", "station_anomalies", "hourly_zone_load", "zone_revenue_heatmap"])
+@pytest.mark.parametrize("name", ["station_load_metrics", "station_anomalies", "zone_revenue_heatmap"])
 def test_jobs_shuffle_once(spark, name):
     text = plan(getattr(runs, name)(spark, sample("sf0.001")))
     assert text.count("Exchange hashpartitioning") == 1
     assert text.count("FileScan parquet") == 1
 
 
+def test_percentile_job_counts_levels_before_ranking(spark):
+    text = plan(runs.hourly_zone_load(spark, sample("sf0.001")))
+    assert text.count("FileScan parquet") == 1
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "ObjectHashAggregate" not in text and "SortAggregate" not in text
+
+
 def test_scan_reads_only_needed_columns(spark):
     spark.catalog.clearCache()
     text = plan(runs.station_load_metrics(spark, sample("sf0.001")))

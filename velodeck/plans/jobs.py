@@ -6,7 +6,8 @@
 * ``zone_revenue_heatmap`` (stored as ``heatmap``): revenue potential per zone.
 
 Each job keeps repeated polls, so its statistics are weighted by poll. Each is one scan,
-a partial aggregate, one exchange on the group key and a final aggregate.
+a partial aggregate, an exchange on the group key and a final aggregate; the percentile
+job adds a second, small exchange over counts per distinct load factor.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from velodeck.functions.rounding import round_binary, scaled_round
 from velodeck.functions.zones import assign_zone
 from velodeck.operators.admission import admit_anomaly, admit_hourly, admit_load, admit_revenue
 from velodeck.operators.anomalies import event_summary_columns
+from velodeck.operators.percentile import nearest_rank
 
 
 def load_metric_sums(obs: DataFrame) -> DataFrame:
@@ -120,16 +122,20 @@ def _hourly_base(obs: DataFrame, zones: DataFrame, tz: str) -> DataFrame:
     return assign_zone(base, zones)
 
 
-def _p95(p: float) -> F.Column:
-    return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY lf)")
-
-
 def _hourly_aggregate(base: DataFrame, keys: list[str], p: float, approx: bool) -> DataFrame:
-    pct = F.percentile_approx("lf", p, 10000) if approx else _p95(p)
-    return base.groupBy(*keys).agg(
-        round_binary(pct, 2).alias("p95_load"),
-        F.count(F.lit(1)).alias("nb_stations"),
-        F.sum("bike_stands").cast("long").alias("capacite_totale"),
+    if approx:
+        agg = base.groupBy(*keys).agg(
+            F.percentile_approx("lf", p, 10000).alias("pct"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("bike_stands").alias("cap"),
+        )
+    else:
+        agg = nearest_rank(base, keys, "lf", p, {"cap": "bike_stands"}, out="pct")
+    return agg.select(
+        *keys,
+        round_binary(F.col("pct"), 2).alias("p95_load"),
+        F.col("n").cast("long").alias("nb_stations"),
+        F.col("cap").cast("long").alias("capacite_totale"),
     )
 
 
@@ -138,9 +144,8 @@ def hourly_zone_load(
 ) -> DataFrame:
     """Per hour of day (all dates pooled) and zone: p95 load, samples and summed capacity.
 
-    The percentile is exact nearest rank, the ``ceil(p * n)``-th smallest value. Its
-    partial buffers hold a count per distinct load factor, of which a three-digit load
-    factor has at most about a thousand.
+    The percentile is exact nearest rank, the ``ceil(p * n)``-th smallest value, found
+    from counts per distinct three-digit load factor (``nearest_rank``).
     """
     return _hourly_aggregate(_hourly_base(obs, zones, tz), ["heure", "quartier"], p, False)
 
@@ -163,9 +168,8 @@ def hourly_zone_load_approx(
 def station_p95_load(obs: DataFrame, p: float = settings.LOAD_PERCENTILE) -> DataFrame:
     """Per station: admitted samples and their exact p95 three-digit load factor."""
     adm = admit_hourly(obs).where(F.col("number").isNotNull()).select("number", load_factor_3().alias("lf"))
-    return adm.groupBy("number").agg(
-        F.count(F.lit(1)).alias("samples"), round_binary(_p95(p), 2).alias("p95_load")
-    )
+    agg = nearest_rank(adm, ["number"], "lf", p, out="pct")
+    return agg.select("number", F.col("n").cast("long").alias("samples"), round_binary(F.col("pct"), 2).alias("p95_load"))
 
 
 def station_hourly_load(obs: DataFrame, tz: str = "UTC") -> DataFrame:
