@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from velodeck.sources import feeds
 
+# A made-up observation that every test below varies.
 GOOD = {
     "number": 101,
     "contract_name": "demo",
@@ -97,6 +98,8 @@ def test_messages(spark):
 
 def test_snapshots(spark):
     element = {k: v for k, v in GOOD.items() if k != "collected_at"}
+    # Made-up poll responses: a usable one with repeats and bad elements, an empty one,
+    # an error object, a torn upload and a missing payload.
     payloads = [
         (1, json.dumps([element, element, dict(element, number=102), dict(element, available_bikes="x"), 7])),
         (2, "[]"),
