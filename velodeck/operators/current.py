@@ -27,6 +27,22 @@ def keyed(obs: DataFrame) -> DataFrame:
 BROADCAST_STATIONS = 1_000_000
 
 
+def fits(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counts at most ``limit + 1``)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_station_table(rows: DataFrame, per_station: DataFrame, keys: list[str], limit: int = BROADCAST_STATIONS) -> DataFrame:
+    """Inner join of ``rows`` with a table of at most one row per station key.
+
+    The station table is broadcast when its size is checked to be within ``limit``;
+    otherwise both sides are shuffled on ``keys`` (adaptive execution splits a skewed key).
+    """
+    if fits(per_station, limit):
+        return rows.join(F.broadcast(per_station), keys)
+    return rows.join(per_station, keys)
+
+
 def current_rows(obs: DataFrame, broadcast_limit: int = BROADCAST_STATIONS) -> DataFrame:
     """Every row carrying its station's greatest ``last_update``; ties and repeats kept.
 
@@ -38,7 +54,7 @@ def current_rows(obs: DataFrame, broadcast_limit: int = BROADCAST_STATIONS) -> D
     """
     rows = keyed(obs)
     maxima = rows.groupBy("number").agg(F.max("last_update").alias("last_update"))
-    if maxima.limit(broadcast_limit + 1).count() <= broadcast_limit:
+    if fits(maxima, broadcast_limit):
         return rows.join(F.broadcast(maxima), ["number", "last_update"]).select(*obs.columns)
     w = Window.partitionBy("number").orderBy(F.col("last_update").desc())
     return rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -23,6 +23,7 @@ from velodeck.functions.columns import (
 )
 from velodeck.functions.zones import assign_zone
 from velodeck.operators.current import kept_readings, keyed
+from velodeck.operators.sequence import with_previous
 from velodeck.schema import READING_COLUMNS
 
 
@@ -151,16 +152,10 @@ def station_directory(obs: DataFrame, zones: DataFrame) -> DataFrame:
 def station_status_changes(obs: DataFrame) -> DataFrame:
     """Every change of status between consecutive kept readings of a station."""
     kept = kept_readings(obs, ["number", "last_update", "collected_at", "available_bikes", "available_bike_stands", "status"])
-    w = Window.partitionBy("number").orderBy("last_update")
-    rows = kept.select(
-        "number",
-        "last_update",
-        F.lag("status").over(w).alias("from_status"),
-        F.lag("last_update").over(w).alias("_prev"),
-        F.col("status").alias("to_status"),
-    )
-    return rows.where(F.col("_prev").isNotNull() & ~F.col("to_status").eqNullSafe(F.col("from_status"))).select(
-        "number", "last_update", "from_status", "to_status"
+    rows = with_previous(kept, ["status"])
+    changed = F.col("prev_last_update").isNotNull() & ~F.col("status").eqNullSafe(F.col("prev_status"))
+    return rows.where(changed).select(
+        "number", "last_update", F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")
     )
 
 

@@ -7,7 +7,7 @@ station's history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodeck import settings
@@ -24,7 +24,8 @@ from velodeck.functions.columns import (
 from velodeck.functions.zones import assign_zone
 from velodeck.operators.admission import admit_anomaly, admit_revenue
 from velodeck.operators.anomalies import with_events
-from velodeck.operators.current import kept_readings, latest_per_station
+from velodeck.operators.current import join_station_table, kept_readings, latest_per_station
+from velodeck.operators.sequence import runs_of
 
 TREND_COLUMNS = ["number", "last_update", "collected_at", "available_bikes", "available_bike_stands"]
 LATEST_COLUMNS = TREND_COLUMNS
@@ -33,20 +34,23 @@ LATEST_COLUMNS = TREND_COLUMNS
 def availability_trend(obs: DataFrame, seconds: int = settings.TREND_SECONDS) -> DataFrame:
     """Per station: bikes now, bikes at the newest reading at least ``seconds`` older, change.
 
-    One window over a station's kept readings, ordered by update second: a range frame
-    ending ``seconds`` before each reading finds the newest earlier reading (null when
-    there is none); the station's latest reading keeps its row.
+    Aggregates only: the latest kept reading per station, then the newest kept reading at
+    least ``seconds`` before it (``max_by``, combined map-side), each against a station
+    table joined by broadcast when its size allows. No window sorts a station's history.
     """
     kept = kept_readings(obs, TREND_COLUMNS)
-    earlier = Window.partitionBy("number").orderBy("t").rangeBetween(Window.unboundedPreceding, -int(seconds))
-    whole = Window.partitionBy("number")
-    rows = kept.select(
-        "number",
-        "last_update",
-        F.col("available_bikes").alias("bikes"),
-        F.max_by("available_bikes", "last_update").over(earlier).alias("earlier_bikes"),
-        F.max("last_update").over(whole).alias("_latest"),
-    ).where(F.col("last_update") == F.col("_latest"))
+    maxima = kept.groupBy("number").agg(F.max("last_update").alias("last_update"))
+    now = join_station_table(kept, maxima, ["number", "last_update"]).select(
+        "number", "t", F.col("available_bikes").alias("bikes")
+    )
+    limits = now.select("number", (F.col("t") - F.lit(int(seconds))).alias("_limit"))
+    earlier = (
+        join_station_table(kept, limits, ["number"])
+        .where(F.col("t") <= F.col("_limit"))
+        .groupBy("number")
+        .agg(F.max_by("available_bikes", "last_update").alias("earlier_bikes"))
+    )
+    rows = now.join(earlier, "number", "left")
     delta = F.col("bikes") - F.col("earlier_bikes")
     return rows.select(
         "number",
@@ -60,19 +64,11 @@ def availability_trend(obs: DataFrame, seconds: int = settings.TREND_SECONDS) ->
 def _streaks(obs: DataFrame, condition, seconds: int, columns: list[str]) -> DataFrame:
     """Maximal runs of consecutive kept readings meeting ``condition`` lasting at least ``seconds``.
 
-    A running count of readings outside the condition numbers the runs; each run is then
-    reduced with a grouped aggregate on the same partitioning, with no further exchange.
-    A reading whose condition is null ends a run.
+    Each reading of a run carries the run's first update time (``runs_of``); runs are then
+    reduced by a grouped aggregate with map-side combining, so even a very long run of a
+    hot station collapses before its shuffle. A reading whose condition is null ends a run.
     """
-    kept = kept_readings(obs, columns)
-    inside = F.coalesce(condition, F.lit(False))
-    upto = Window.partitionBy("number").orderBy("last_update").rowsBetween(Window.unboundedPreceding, 0)
-    runs = kept.select(
-        "number",
-        "t",
-        inside.alias("inside"),
-        F.sum(F.when(inside, 0).otherwise(1)).over(upto).alias("run"),
-    ).where(F.col("inside"))
+    runs = runs_of(kept_readings(obs, columns), condition)
     agg = runs.groupBy("number", "run").agg(
         F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("readings")
     )

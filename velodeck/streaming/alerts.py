@@ -129,14 +129,14 @@ def current_alerts(spark: SparkSession, sink: str) -> DataFrame:
 def empty_alerts(obs: DataFrame) -> DataFrame:
     """The same alerts computed over a whole table at once."""
     from velodeck.operators.current import kept_readings
+    from velodeck.operators.sequence import with_previous
 
     kept = kept_readings(obs, ["number", "last_update", "collected_at", "available_bikes", "available_bike_stands"])
-    w = Window.partitionBy("number").orderBy("last_update")
-    rows = kept.select(
+    rows = with_previous(kept, ["available_bikes"])
+    alert = (F.col("available_bikes") == 0) & (F.col("prev_available_bikes") > 0)
+    return rows.where(alert).select(
         "number",
         "last_update",
-        "available_bikes",
-        F.lag("last_update").over(w).alias("previous_update"),
-        F.lag("available_bikes").over(w).alias("previous_bikes"),
+        F.col("prev_last_update").alias("previous_update"),
+        F.col("prev_available_bikes").alias("previous_bikes"),
     )
-    return rows.where((F.col("available_bikes") == 0) & (F.col("previous_bikes") > 0)).select(*ALERT_COLUMNS)
