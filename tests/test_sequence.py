@@ -40,5 +40,17 @@ def test_runs(kept, bucket):
     split = runs_of(kept, condition, bucket).select("number", "last_update", "run")
     assert whole.count() > 0
     assert diff_rows(split.collect(), whole.collect()) == []
-    starts = whole.where(F.col("run") == F.col("last_update")).count()
-    assert 0 < starts <= whole.count()
+
+
+def test_runs_are_maximal_stretches(kept):
+    condition = F.col("available_bikes") <= 2
+    w = Window.partitionBy("number").orderBy("last_update")
+    flagged = kept.select("number", "last_update", F.coalesce(condition, F.lit(False)).alias("inside"))
+    numbered = flagged.select(
+        "number", "last_update", "inside", F.sum(F.when(F.col("inside"), 0).otherwise(1)).over(w).alias("brute")
+    ).where("inside")
+    got = runs_of(kept, condition, 3600).select("number", "last_update", "run")
+    pairs = got.join(numbered, ["number", "last_update"])
+    # The same readings group together under both numberings, one to one.
+    assert pairs.groupBy("number", "run").agg(F.countDistinct("brute").alias("k")).where("k > 1").count() == 0
+    assert pairs.groupBy("number", "brute").agg(F.countDistinct(F.coalesce("run", F.lit(-1))).alias("k")).where("k > 1").count() == 0

@@ -46,17 +46,19 @@ def with_previous(kept: DataFrame, carry: list[str], bucket: int = DAY) -> DataF
 
 
 def runs_of(kept: DataFrame, condition: Column, bucket: int = DAY) -> DataFrame:
-    """The kept readings meeting ``condition`` (null counts as not), each with ``run``: the
-    update time of the first reading of its run of consecutive such readings."""
-    flagged = kept.withColumn("_in", F.coalesce(condition, F.lit(False)))
-    prev = with_previous(flagged, ["_in"], bucket)
-    start = F.col("_in") & ~F.coalesce(F.col("prev__in"), F.lit(False))
-    k = _bucketed(prev.withColumn("_start", F.when(start, F.col("last_update"))), bucket)
+    """The kept readings meeting ``condition`` (null counts as not), each with ``run``, a
+    key shared by exactly the readings of one run of consecutive such readings.
+
+    The key is the update time of the last reading before the run that does not meet the
+    condition (null for a run at the start of a station's history): a running maximum
+    inside each bucket, carried across buckets by the per-bucket summary.
+    """
+    inside = F.coalesce(condition, F.lit(False))
+    k = _bucketed(kept, bucket).withColumn("_in", inside).withColumn("_out", F.when(~F.col("_in"), F.col("last_update")))
     upto = Window.partitionBy("number", "_b").orderBy("last_update").rowsBetween(Window.unboundedPreceding, 0)
-    k = k.withColumn("_run_in", F.max("_start").over(upto))
-    starts = k.groupBy("number", "_b").agg(F.max("_start").alias("_bucket_start"))
+    k = k.withColumn("_key_in", F.max("_out").over(upto))
+    summary = k.groupBy("number", "_b").agg(F.max("_out").alias("_bucket_out"))
     earlier = Window.partitionBy("number").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = starts.select("number", "_b", F.max("_bucket_start").over(earlier).alias("_run_before"))
-    joined = k.join(carried, ["number", "_b"], "left").where(F.col("_in"))
-    run = F.coalesce(F.col("_run_in"), F.col("_run_before"))
-    return joined.select(*kept.columns, run.alias("run"))
+    carried = summary.select("number", "_b", F.max("_bucket_out").over(earlier).alias("_key_before"))
+    joined = k.where(F.col("_in")).join(carried, ["number", "_b"], "left")
+    return joined.select(*kept.columns, F.coalesce(F.col("_key_in"), F.col("_key_before")).alias("run"))

@@ -24,7 +24,7 @@ from velodeck.functions.columns import (
 from velodeck.functions.zones import assign_zone
 from velodeck.operators.admission import admit_anomaly, admit_revenue
 from velodeck.operators.anomalies import with_events
-from velodeck.operators.current import join_station_table, kept_readings, latest_per_station
+from velodeck.operators.current import kept_readings, latest_per_station
 from velodeck.operators.sequence import runs_of
 
 TREND_COLUMNS = ["number", "last_update", "collected_at", "available_bikes", "available_bike_stands"]
@@ -35,22 +35,23 @@ def availability_trend(obs: DataFrame, seconds: int = settings.TREND_SECONDS) ->
     """Per station: bikes now, bikes at the newest reading at least ``seconds`` older, change.
 
     Aggregates only: the latest kept reading per station, then the newest kept reading at
-    least ``seconds`` before it (``max_by``, combined map-side), each against a station
-    table joined by broadcast when its size allows. No window sorts a station's history.
+    least ``seconds`` before it (``max_by``, combined map-side). The one-row-per-station
+    limits are joined to the kept readings; adaptive execution broadcasts them when their
+    measured size allows and shuffles both sides otherwise. No window sorts a station's
+    history.
     """
     kept = kept_readings(obs, TREND_COLUMNS)
-    maxima = kept.groupBy("number").agg(F.max("last_update").alias("last_update"))
-    now = join_station_table(kept, maxima, ["number", "last_update"]).select(
-        "number", "t", F.col("available_bikes").alias("bikes")
+    latest = kept.groupBy("number").agg(
+        F.max_by(F.struct("t", "available_bikes"), "last_update").alias("_now")
     )
-    limits = now.select("number", (F.col("t") - F.lit(int(seconds))).alias("_limit"))
+    limits = latest.select("number", (F.col("_now.t") - F.lit(int(seconds))).alias("_limit"))
     earlier = (
-        join_station_table(kept, limits, ["number"])
+        kept.join(limits, "number")
         .where(F.col("t") <= F.col("_limit"))
         .groupBy("number")
         .agg(F.max_by("available_bikes", "last_update").alias("earlier_bikes"))
     )
-    rows = now.join(earlier, "number", "left")
+    rows = latest.select("number", F.col("_now.available_bikes").alias("bikes")).join(earlier, "number", "left")
     delta = F.col("bikes") - F.col("earlier_bikes")
     return rows.select(
         "number",
