@@ -32,17 +32,6 @@ def fits(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def join_station_table(rows: DataFrame, per_station: DataFrame, keys: list[str], limit: int = BROADCAST_STATIONS) -> DataFrame:
-    """Inner join of ``rows`` with a table of at most one row per station key.
-
-    The station table is broadcast when its size is checked to be within ``limit``;
-    otherwise both sides are shuffled on ``keys`` (adaptive execution splits a skewed key).
-    """
-    if fits(per_station, limit):
-        return rows.join(F.broadcast(per_station), keys)
-    return rows.join(per_station, keys)
-
-
 def current_rows(obs: DataFrame, broadcast_limit: int = BROADCAST_STATIONS) -> DataFrame:
     """Every row carrying its station's greatest ``last_update``; ties and repeats kept.
 
