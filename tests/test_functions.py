@@ -125,3 +125,21 @@ def test_assign_zone(spark, inline_limit):
     out = assign_zone(df, zones(spark), "lat", "lng", inline_limit=inline_limit)
     got = {r.i: r.quartier for r in out.collect()}
     assert got == {i: z for i, (_, z) in enumerate(POINTS)}
+
+
+def test_update_age(spark):
+    df = spark.createDataFrame([(1000,), (None,)], "t long")
+    seconds, hours = C.update_age(F.col("t"), 8200)
+    assert [(r.s, r.h) for r in df.select(seconds.alias("s"), hours.alias("h")).collect()] == [(7200, 2.0), (None, None)]
+
+
+def test_flatten_observations(spark):
+    from velodeck.operators.admission import flatten_observations
+
+    from fixture import observations
+
+    rows = flatten_observations(observations(spark)).collect()
+    flat = {r.number: r for r in rows}
+    assert flat[102].label == "BÊTA - NORD" and flat[107].lat is None and flat[104].lf is None
+    assert {r.t for r in rows if r.number == 101} == {1704096000, 1704096000 + 17100, 1704096000 + 17700}
+    assert len(rows) == 12

@@ -93,6 +93,12 @@ def format_update_time(t: Column, tz: str = "UTC") -> Column:
     return F.date_format(wall_clock(t, tz), "yyyy-MM-dd HH:mm:ss")
 
 
+def update_age(t: Column, as_of: int) -> tuple[Column, Column]:
+    """Age of an update at ``as_of`` (epoch seconds): whole seconds, and unrounded hours."""
+    seconds = F.lit(int(as_of)).cast("long") - t
+    return seconds, seconds.cast("double") / F.lit(3600.0)
+
+
 def is_open(status: Column | None = None) -> Column:
     """Status equals ``OPEN`` exactly; case and blanks matter."""
     status = col_status() if status is None else status

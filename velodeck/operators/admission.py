@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velodeck import settings
 from velodeck.functions.columns import col_bikes, col_free
 
 
@@ -60,3 +61,24 @@ def admit_hourly(obs: DataFrame) -> DataFrame:
 def admit_revenue(obs: DataFrame) -> DataFrame:
     """Readings the revenue job uses: counts and coordinates, and docks reported."""
     return obs.where(all_present(*REVENUE_FIELDS) & has_docks())
+
+
+def flatten_observations(obs: DataFrame) -> DataFrame:
+    """Observations as flat columns: coordinates out of ``position``, the station label
+    (``INCONNU`` for a missing name), update time in seconds and the load factor."""
+    from velodeck.functions.columns import epoch_seconds, load_factor, station_label
+
+    return obs.select(
+        "number",
+        F.coalesce(F.col("name"), F.lit(settings.UNKNOWN_LABEL)).alias("name"),
+        station_label(F.col("name")).alias("label"),
+        F.col("position.lat").alias("lat"),
+        F.col("position.lng").alias("lng"),
+        "bike_stands",
+        "available_bikes",
+        "available_bike_stands",
+        "status",
+        epoch_seconds(F.col("last_update")).alias("t"),
+        load_factor().alias("lf"),
+        "collected_at",
+    )

@@ -20,6 +20,7 @@ from velodeck.functions.columns import (
     format_update_time,
     is_open,
     load_factor,
+    update_age,
 )
 from velodeck.functions.rounding import round_half_up
 from velodeck.functions.zones import assign_zone
@@ -91,7 +92,7 @@ def stale_or_empty_stations(
 ) -> DataFrame:
     """Current stations that are stale, or open and empty, with their age in hours (no row limit)."""
     t = epoch_seconds(F.col("last_update"))
-    age = F.lit(int(as_of)) - t
+    age, hours = update_age(t, as_of)
     rows = current_rows(obs).where((age > F.lit(limit)) | (is_open() & (col_bikes() == 0)))
     return rows.select(
         "number",
@@ -99,7 +100,7 @@ def stale_or_empty_stations(
         "status",
         "available_bikes",
         format_update_time(t, tz).alias("derniere_maj"),
-        (age.cast("double") / F.lit(3600.0)).alias("heures_sans_maj"),
+        hours.alias("heures_sans_maj"),
     ).distinct()
 
 
