@@ -80,6 +80,18 @@ def greatest_per_group(
     )
 
 
+def collapse_polls(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Repeated polls of one reading reduced to the reading with its latest poll time.
+
+    Polls resend unchanged readings, so this hash aggregate (fixed-width buffer, combined
+    map-side) shrinks the input of the row-choosing aggregate by the repeat factor. Among
+    rows equal in every other column the greatest by any order is the latest poll, so
+    the choice that follows is unchanged.
+    """
+    rest = [c for c in columns if c != "collected_at"]
+    return df.groupBy(*rest).agg(F.max("collected_at").alias("collected_at")).select(*columns)
+
+
 def kept_readings(obs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One reading per (number, last_update): greatest (collected_at, bikes, free), nulls lowest.
 
@@ -88,7 +100,8 @@ def kept_readings(obs: DataFrame, columns: list[str] | None = None) -> DataFrame
     the caller needs. Adds ``t`` = ``last_update`` in whole seconds.
     """
     columns = columns or OBSERVATION_COLUMNS
-    out = greatest_per_group(keyed(obs), ["number", "last_update"], KEPT_ORDER, columns)
+    rows = collapse_polls(keyed(obs), columns)
+    out = greatest_per_group(rows, ["number", "last_update"], KEPT_ORDER, columns)
     return out.withColumn("t", epoch_seconds(F.col("last_update")))
 
 
@@ -98,4 +111,5 @@ def latest_per_station(obs: DataFrame, columns: list[str] | None = None) -> Data
     Remaining ties are told apart by the other requested ``columns``, as for ``kept_readings``.
     """
     columns = columns or OBSERVATION_COLUMNS
-    return greatest_per_group(keyed(obs), ["number"], ["last_update"] + KEPT_ORDER, columns)
+    rows = collapse_polls(keyed(obs), columns)
+    return greatest_per_group(rows, ["number"], ["last_update"] + KEPT_ORDER, columns)
