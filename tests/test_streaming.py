@@ -148,3 +148,31 @@ def test_late_reading_moves_an_alert(spark):
     got = [(r.last_update, r.previous_update) for r in alerts.current_alerts(spark, f"{work}/t").collect()]
     t0 = 1704096000 * 1000
     assert got == [(t0 + 300000, t0)]
+
+
+def test_zone_windows_close_and_drop_readings_later_than_the_bound(spark):
+    from fixture import observations as fixture_rows
+    from fixture import zones as fixture_zones
+
+    # Made-up readings of one station in box Lyon1: 08:10, then 13:10, then a late 08:20.
+    def at(minutes):
+        return fixture_rows(spark, [(601, "601 - FENETRE", 20, 10, 10, "OPEN", minutes * 60, minutes * 60 + 30, 45.770, 4.833)])
+
+    work = scratch()
+    src = f"{work}/src"
+    at(10).write.parquet(src)
+    q = live.zone_load_windows_stream(
+        live.observation_stream(spark, src, 1), fixture_zones(spark), f"{work}/w", f"{work}/c", lateness="2 hours"
+    )
+    q.processAllAvailable()
+    at(310).write.mode("append").parquet(src)
+    q.processAllAvailable()
+    at(20).write.mode("append").parquet(src)
+    q.processAllAvailable()
+    at(320).write.mode("append").parquet(src)
+    drain(q)
+    windows = spark.read.parquet(f"{work}/w").collect()
+    hours = sorted((r.window_start.hour, r.samples) for r in windows)
+    # The 08:00 window closed when 13:10 arrived and kept only its on-time reading.
+    assert hours == [(8, 1)]
+    assert windows[0].quartier == "Lyon1" and windows[0].capacity == 20
