@@ -143,3 +143,22 @@ def test_flatten_observations(spark):
     assert flat[102].label == "BÊTA - NORD" and flat[107].lat is None and flat[104].lf is None
     assert {r.t for r in rows if r.number == 101} == {1704096000, 1704096000 + 17100, 1704096000 + 17700}
     assert len(rows) == 12
+
+
+def test_round_binary_on_random_doubles(spark):
+    from hypothesis import given, settings as hsettings, strategies as st
+
+    values = []
+
+    @hsettings(max_examples=3000, derandomize=True, database=None)
+    @given(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False))
+    def collect(x):
+        values.append(x)
+
+    collect()
+    # Exact halves at each precision, where only the binary value decides.
+    values += [k / 2000 for k in range(-50, 51)] + [k / 200 for k in range(-50, 51)] + [k / 20 for k in range(-50, 51)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    out = df.select("x", *[round_binary(F.col("x"), d).alias(f"r{d}") for d in (1, 2, 3)]).collect()
+    bad = [(r.x, d) for r in out for d in (1, 2, 3) if r[f"r{d}"] != python_round(r.x, d)]
+    assert bad == []
