@@ -162,3 +162,22 @@ def test_round_binary_on_random_doubles(spark):
     out = df.select("x", *[round_binary(F.col("x"), d).alias(f"r{d}") for d in (1, 2, 3)]).collect()
     bad = [(r.x, d) for r in out for d in (1, 2, 3) if r[f"r{d}"] != python_round(r.x, d)]
     assert bad == []
+
+
+def test_compact_amount_on_random_amounts(spark):
+    import random
+
+    rng = random.Random(7)
+    amounts = [rng.randrange(0, 10**9) for _ in range(2000)] + [999, 1000, 1049999, 1050000, 1150000, 1250000, 2350000]
+
+    def label(r):
+        # The label rule written out in Python: one decimal of millions, whole thousands, or digits.
+        if r >= 1000000:
+            return f"{r / 1000000:.1f}M"
+        if r >= 1000:
+            return f"{r // 1000}k"
+        return str(r)
+
+    df = spark.createDataFrame([(a,) for a in amounts], "r long")
+    got = [row.s for row in df.select(C.compact_amount(F.col("r")).alias("s")).collect()]
+    assert got == [label(a) for a in amounts]
