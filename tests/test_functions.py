@@ -181,3 +181,29 @@ def test_compact_amount_on_random_amounts(spark):
     df = spark.createDataFrame([(a,) for a in amounts], "r long")
     got = [row.s for row in df.select(C.compact_amount(F.col("r")).alias("s")).collect()]
     assert got == [label(a) for a in amounts]
+
+
+@pytest.mark.parametrize("inline_limit", [256, 0])
+def test_assign_zone_matches_brute_force(spark, inline_limit):
+    import random
+
+    from fixture import ZONES
+
+    rng = random.Random(11)
+    edges_lat = sorted({z[2] for z in ZONES} | {z[3] for z in ZONES})
+    edges_lng = sorted({z[4] for z in ZONES} | {z[5] for z in ZONES})
+    points = []
+    for i in range(1500):
+        lat = rng.choice(edges_lat) if i % 3 == 0 else rng.uniform(45.71, 45.81)
+        lng = rng.choice(edges_lng) if i % 5 == 0 else rng.uniform(4.78, 4.91)
+        points.append((i, lat, lng))
+
+    def brute(lat, lng):
+        for _, zone, a, b, c, d in sorted(ZONES):
+            if a <= lat <= b and c <= lng <= d:
+                return zone
+        return "Autre"
+
+    df = spark.createDataFrame(points, "i int, lat double, lng double")
+    got = {r.i: r.quartier for r in assign_zone(df, zones(spark), "lat", "lng", inline_limit=inline_limit).collect()}
+    assert got == {i: brute(lat, lng) for i, lat, lng in points}
