@@ -29,208 +29,268 @@ STATE_AT = 1710000000
 
 
 def station_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: mean and population deviation of valid load factors, and sample counts."""
     return jobs.station_load_metrics(observations(spark, folder))
 
 
 def station_anomalies(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Per station with an anomaly: event count and type of the latest event."""
     return jobs.station_anomalies(observations(spark, folder), as_of)
 
 
 def hourly_zone_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day (all dates pooled) and zone: p95 load, samples and summed capacity."""
     return jobs.hourly_zone_load(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def hourly_zone_load_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """``hourly_zone_load`` per calendar day of the update time instead of pooling days."""
     return jobs.hourly_zone_load_by_day(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def hourly_zone_load_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """``hourly_zone_load`` with a fixed-size quantile sketch for the percentile."""
     return jobs.hourly_zone_load_approx(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def zone_revenue_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone: samples, capacity rebuilt from truncated revenue, revenue label, priority
+    flag.
+    """
     return jobs.zone_revenue_heatmap(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def station_p95_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: admitted samples and their exact p95 three-digit load factor."""
     return jobs.station_p95_load(observations(spark, folder))
 
 
 def station_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and hour of day: samples, mean unrounded load and share of empty samples."""
     return jobs.station_hourly_load(observations(spark, folder))
 
 
 def hourly_zone_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day and zone: distinct stations, each counted once at its greatest capacity."""
     return jobs.hourly_zone_capacity(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows at each station's latest update time, the thirteen columns unchanged."""
     return reports.current_state(observations(spark, folder))
 
 
 def largest_empty_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` largest stations whose current reading has no bike, whatever their status."""
     return reports.largest_empty_stations(observations(spark, folder))
 
 
 def zones_under_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones with most currently empty stations, then most capacity over their current
+    stations.
+    """
     return reports.zones_under_pressure(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One station's distinct readings over all history, newest first."""
     return reports.station_history(observations(spark, folder))
 
 
 def stations_needing_attention(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """The twenty stale-or-empty current stations with the oldest update, ages at ``as_of``."""
     return reports.stations_needing_attention(observations(spark, folder), as_of)
 
 
 def stale_or_empty_stations(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Current stations that are stale, or open and empty, with their age in hours (no row
+    limit).
+    """
     return reports.stale_or_empty_stations(observations(spark, folder), as_of)
 
 
 def saturated_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones whose current stations are on average nearly full and short of free docks."""
     return reports.saturated_zones(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def metadata_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of current stations reporting coordinates and a status."""
     return reports.metadata_completeness(observations(spark, folder))
 
 
 def current_zone_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per zone over one current row per station: counts, capacity, load, free docks."""
     return reports.current_zone_report(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def state_as_of(spark: SparkSession, folder: str, at: int = STATE_AT) -> DataFrame:
+    """Each station's latest reading among those polled by ``at`` (epoch seconds)."""
     return reports.state_as_of(observations(spark, folder), at)
 
 
 def last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-null station number: greatest update time, as epoch ms and as a timestamp, and
+    rows.
+    """
     from velodeck.operators.current import last_seen as _last_seen
 
     return _last_seen(observations(spark, folder))
 
 
 def availability_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: bikes now, bikes at the newest reading at least ``seconds`` older, change."""
     return diagnostics.availability_trend(observations(spark, folder))
 
 
 def empty_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive empty readings of a station (any status) lasting at least
+    ``seconds``.
+    """
     return diagnostics.empty_streaks(observations(spark, folder))
 
 
 def station_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: admitted samples, anomalous ones (age at poll time) and the clean share."""
     return diagnostics.station_reliability(observations(spark, folder))
 
 
 def top_unreliable_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` stations with the lowest reliability, most samples first among equals."""
     return diagnostics.top_unreliable_stations(observations(spark, folder))
 
 
 def anomaly_events(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Every anomaly event of the admitted readings, age measured at ``as_of``."""
     return diagnostics.anomaly_events(observations(spark, folder), as_of)
 
 
 def zone_anomaly_summary(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Per zone and anomaly type: events and distinct stations affected."""
     return diagnostics.zone_anomaly_summary(observations(spark, folder), zone_boxes(spark, folder), as_of)
 
 
 def zone_investment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone over one current reading per station: stations, capacity, revenue, priority."""
     return diagnostics.zone_investment(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def silent_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations that never sent an update time, with their sample count."""
     return diagnostics.silent_stations(observations(spark, folder))
 
 
 def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct reading (all columns but the poll time) with first/last poll and
+    count.
+    """
     return audits.distinct_readings(observations(spark, folder))
 
 
 def out_of_order_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose update time is older than one already polled for the same station."""
     return audits.out_of_order_readings(observations(spark, folder))
 
 
 def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, update time) pairs carrying more than one distinct reading."""
     return audits.conflicting_readings(observations(spark, folder))
 
 
 def capacity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations with more than one dock count: when each count was first and last seen."""
     return audits.capacity_changes(observations(spark, folder))
 
 
 def update_lag_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: how old readings are when polled; negative lags are future stamps."""
     return audits.update_lag_by_station(observations(spark, folder))
 
 
 def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: rows with each kind of defect the jobs guard against."""
     return audits.reading_quality_report(observations(spark, folder))
 
 
 def station_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """A station dimension from each station's most recent row, with its zone and poll span."""
     return audits.station_directory(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def station_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of status between consecutive kept readings of a station."""
     return audits.station_status_changes(observations(spark, folder))
 
 
 def station_zone_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone of every distinct station position ever reported."""
     return audits.station_zone_map(observations(spark, folder), zone_boxes(spark, folder))
 
 
 def station_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (station, name) with the label after the number prefix."""
     return audits.station_labels(observations(spark, folder))
 
 
 def daily_station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and poll day: polls, distinct update times, bike range and empty polls."""
     return audits.daily_station_summary(observations(spark, folder))
 
 
 def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches between consecutive distinct poll times longer than ``min_gap`` seconds."""
     return audits.poll_gaps(observations(spark, folder))
 
 
 def feed_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations per poll time, plus a total row with null poll time."""
     return audits.feed_ingest_counts(observations(spark, folder))
 
 
 def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed feed lines that are well-typed observations, with their file and line number."""
     from velodeck.sources.feeds import parse_lines
 
     return parse_lines(read_table(spark, folder, FEED_LINES))
 
 
 def quarantine_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed feed lines that cannot become observations, with the reason for each."""
     from velodeck.sources.feeds import quarantine_lines
 
     return quarantine_lines(read_table(spark, folder, FEED_LINES))
 
 
 def explode_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One observation per well-typed object element of each usable poll response."""
     from velodeck.sources.feeds import explode_snapshots as _explode
 
     return _explode(read_table(spark, folder, FEED_SNAPSHOTS))
 
 
 def snapshot_station_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll response: usable or not, element count, distinct stations and repeats."""
     from velodeck.sources.feeds import snapshot_station_counts as _counts
 
     return _counts(read_table(spark, folder, FEED_SNAPSHOTS))
 
 
 def publish_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """One unkeyed UTF-8 JSON message per observation, ready for the feed topic."""
     from velodeck.sources.feeds import encode_messages
 
     return encode_messages(observations(spark, folder))
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Message values sent more than once to the same partition (at-least-once retries)."""
     from velodeck.sources.feeds import repeated_messages as _repeated
 
     return _repeated(read_table(spark, folder, FEED_MESSAGES))
 
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted messages appended more than ``limit`` seconds after their poll."""
     from velodeck.sources.feeds import late_messages as _late
 
     return _late(read_table(spark, folder, FEED_MESSAGES))
@@ -258,7 +318,7 @@ def land_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stored poll responses into a fresh raw history; the landed rows."""
+    """Stream the stored poll responses into a fresh raw history; the observations landed."""
     from velodeck.streaming import landing
 
     work = new_work_dir(spark, "ingest_snapshot_stream")
@@ -277,6 +337,7 @@ def compact_raw_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the observations through the live current-state table; the table at the end."""
     from velodeck.streaming import live
 
     work = new_work_dir(spark, "current_state_stream")
@@ -286,6 +347,7 @@ def current_state_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the observations through the anomaly event job; every event it appended."""
     from velodeck.streaming import live
 
     work = new_work_dir(spark, "anomaly_event_stream")
@@ -295,6 +357,7 @@ def anomaly_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_load_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the observations through the incremental load metrics; the table at the end."""
     from velodeck.streaming import live
 
     work = new_work_dir(spark, "station_load_metrics_stream")
@@ -304,6 +367,7 @@ def station_load_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_distinct_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the observations through the de-duplicating landing job; the readings landed."""
     from velodeck.streaming import live
 
     work = new_work_dir(spark, "land_distinct_readings_stream")
@@ -313,6 +377,7 @@ def land_distinct_readings_stream(spark: SparkSession, folder: str) -> DataFrame
 
 
 def zone_load_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the observations through the hourly zone windows; the windows that closed."""
     from velodeck.streaming import live
 
     work = new_work_dir(spark, "zone_load_windows_stream")
@@ -322,6 +387,7 @@ def zone_load_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def empty_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the observations through the empty-station alerts; the alerts that hold at the end."""
     from velodeck.streaming import alerts, live
 
     work = new_work_dir(spark, "empty_alert_stream")
@@ -331,4 +397,7 @@ def empty_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive readings with no free dock (on a station with docks) lasting at
+    least ``seconds``.
+    """
     return diagnostics.full_streaks(observations(spark, folder))
