@@ -81,7 +81,7 @@ def current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def largest_empty_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``k`` largest stations whose current reading has no bike, whatever their status."""
+    """The fifteen largest stations whose current reading has no bike, whatever their status."""
     return reports.largest_empty_stations(observations(spark, folder))
 
 
@@ -139,7 +139,7 @@ def last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def availability_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Per station: bikes now, bikes at the newest reading at least ``seconds`` older, change."""
+    """Per station: bikes now, bikes at the newest reading at least ten minutes older, change."""
     return diagnostics.availability_trend(observations(spark, folder))
 
 
@@ -156,7 +156,7 @@ def station_reliability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_unreliable_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``k`` stations with the lowest reliability, most samples first among equals."""
+    """The twenty stations with the lowest reliability, most samples first among equals."""
     return diagnostics.top_unreliable_stations(observations(spark, folder))
 
 
