@@ -176,3 +176,15 @@ def test_zone_windows_close_and_drop_readings_later_than_the_bound(spark):
     # The 08:00 window closed when 13:10 arrived and kept only its on-time reading.
     assert hours == [(8, 1)]
     assert windows[0].quartier == "Lyon1" and windows[0].capacity == 20
+
+
+def test_state_ignores_an_uncommitted_version(spark, obs):
+    import os
+
+    root = f"{scratch()}/state"
+    merge.merge_current_state(spark, root, obs)
+    # A merge that died half-way: a newer version folder with a stray file and no commit marker.
+    os.makedirs(f"{root}/version=00000009/_temporary")
+    open(f"{root}/version=00000009/_temporary/part-0", "w").close()
+    assert merge.versions(spark, root) == [1]
+    assert merge.read_state(spark, root).count() == merge.best_per_station(obs).count()
