@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -41,8 +43,8 @@ def is_latin(text: str) -> bool:
 class ChunkTable(dict):
     """Values by chunk of text: fixed ones of frequent chunks, and those met lately.
 
-    A miss is computed and kept; past ``limit`` entries the kept ones are dropped, so memory
-    is bounded whatever the corpus holds.
+    A miss is computed and kept; ``trim`` drops kept ones past ``limit`` entries, so memory is
+    bounded whatever the corpus holds.
     """
 
     def __init__(self, compute, frequent: dict, limit: int = 500_000):
@@ -56,8 +58,11 @@ class ChunkTable(dict):
         return value
 
     def trim(self) -> None:
-        if len(self) > self.limit + len(self.frequent):
+        """Drop the newest half beyond the limit: frequent chunks were met early."""
+        if len(self) > self.limit:
+            early = dict(islice(self.items(), self.limit // 2))
             self.clear()
+            self.update(early)
             self.update(self.frequent)
 
 
@@ -95,3 +100,9 @@ class WordIds:
             return self._encode(text)
         self.table.trim()
         return b"".join(map(self.table.__getitem__, text.lower().split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(content: str) -> WordIds:
+    """The encoder of a tokenizer file; the tasks of one worker share it and its table."""
+    return WordIds(content)

@@ -137,7 +137,7 @@ def similar_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text",
         met = met.select(
             "gram", "doc", "n", "at", F.lead("doc").over(by_gram).alias("next"), F.lag("doc").over(by_gram).alias("last"),
             F.first(F.struct("doc", "n", "at")).over(by_gram).alias("hub"),
-        )
+        )
         met = scratch.keep(met.where("next IS NOT NULL OR last IS NOT NULL").drop("next", "last"))
 
         members = nodes.select("doc", "n", "spread").join(met.select("doc").distinct(), "doc")
@@ -146,7 +146,7 @@ def similar_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text",
         stars = met.select(
             F.col("hub.doc").alias("a"), F.col("doc").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
             F.col("hub.at").alias("at_a"), F.col("at").alias("at_b"),
-        )
+        )
         near = stars.where("a != b").where(_can_link(percent, "a", "b")).select("a", "b").distinct()
         groups = connected_components(_verified(near, texts, n, percent), scratch)
         groups = scratch.keep(groups)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velodeck.llm.batches import schema_with, slices, texts
-from velodeck.llm.encoders import WordIds
+from velodeck.llm.encoders import word_ids
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -40,7 +40,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", longest:
     end = end_id.to_bytes(4, "little")
 
     def cut(batches):
-        encode = WordIds(shared.value)
+        encode = word_ids(shared.value)
         for batch in batches:
             for part in slices(batch, text):
                 of, starts, lengths, ids, totals = [], [], [], [], []

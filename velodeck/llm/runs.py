@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodeck.llm import decontamination, ngram_join, packing, token_counts
+from velodeck.llm import decontamination, main_text, maxent, nearest, ngram_join, packing, secret_scan, surrogates, token_counts, toxicity
 from velodeck.llm.encoders import tokenizer_file
 
+#: Surrogates can be undone by whoever knows the key; set your own where that matters.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "velodeck")
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -44,4 +49,48 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
         decontamination.is_contaminated(share=20).alias("contaminated"), "match_start", "match_words",
-    )
+    )
+
+
+def held_out(parts: int) -> F.Column:
+    """Whether a document is kept from learning: one in ``parts``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents that are not held out."""
+    return toxicity.learn_toxicity(docs, _table(spark, folder, "labels").where(~held_out(5)))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and decision for every document; a fifth is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder, docs))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, those in encoded layers included, as spans of its text."""
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("plain_spans", 256).alias("base_sha256"), "spans")
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model of the corpus; a tenth is held out."""
+    return maxent.score_texts(_table(spark, folder, "documents"), held_out(10))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product with every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest_by_product(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)

@@ -55,20 +55,28 @@ class Words:
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in order, and where each text's words begin (and the last end)."""
-        data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+        hashes, bounds, _ = self.with_endings(texts)
+        return hashes, bounds
+
+    def with_endings(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes and bounds, and a number for the last two bytes of each word."""
+        data = np.frombuffer(b"\n".join([*texts, b""]) or b"\n", np.uint8)
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        hashes, places, at = [], [], 0
+        hashes, places, last, at = [], [], [], 0
         while at < len(data):
             end = min(at + _BLOCK, len(data))
             while end < len(data) and self.inside[data[end - 1]]:  # never cut a word
                 gap = np.flatnonzero(~self.inside[data[end : end + _BLOCK]])
                 end = end + int(gap[0]) + 1 if len(gap) else min(end + _BLOCK, len(data))
-            h, starts, _ = self._block(data[at:end])
+            h, starts, ends = self._block(data[at:end])
+            last.append(ends + at - 1)
             hashes.append(h)
             places.append(starts + at)
             at = end
-        places = np.concatenate(places) if places else np.empty(0, np.int64)
-        return (np.concatenate(hashes) if hashes else np.empty(0, np.uint64)), np.searchsorted(places, begins)
+        places = np.concatenate(places)
+        ends = np.concatenate(last)
+        endings = _BYTES[data[ends]] + _BYTES[data[np.maximum(ends - 1, 0)]] * _ODD
+        return np.concatenate(hashes), np.searchsorted(places, begins), mix(endings)
 
 
 def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
