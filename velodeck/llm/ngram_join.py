@@ -25,6 +25,8 @@ from velodeck.llm.words import SPACES, Words, mix, sequence_hashes
 
 _CELL_BITS = 20
 _SPREAD = 16
+#: How many hubs a document tries to link to in each round before all remaining pairs are compared.
+_TRIES = (1, 6)
 
 
 def ngram_sets(words: np.ndarray, ends: np.ndarray, n: int) -> list[np.ndarray]:
@@ -113,6 +115,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint")
 
 
+def _between_groups(met: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """The n-grams in which documents of different groups meet; ``main`` marks one of the groups."""
+    of_gram = Window.partitionBy("gram")
+    left = met.join(groups.select(F.col("node").alias("doc"), F.col("component").alias("group")), "doc")
+    left = left.withColumns({"low": F.min("group").over(of_gram), "high": F.max("group").over(of_gram)}).where("low < high")
+    return scratch.keep(left.select("gram", "doc", "n", "at", "group", (F.col("group") == F.col("low")).alias("main")))
+
+
+def _hub_pairs(left: DataFrame, percent: int, tries: int) -> DataFrame:
+    """Pairs of a document outside an n-gram's main group with some member of that group, a few for each."""
+    drawn = Window.partitionBy("gram").orderBy(F.desc("main"), F.xxhash64("doc", "gram", F.lit(tries)))
+    hubs = left.withColumn("hub", F.first(F.struct("doc", "n", "at")).over(drawn)).where("NOT main")
+    near = hubs.select(*[F.col(f"hub.{c}").alias(f"{c}_a") for c in ("doc", "n", "at")], *[F.col(c).alias(f"{c}_b") for c in ("doc", "n", "at")])
+    near = near.where(_can_link(percent, "a", "b")).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+    turn = F.row_number().over(Window.partitionBy("b").orderBy(F.xxhash64("a", "b")))
+    return near.withColumn("turn", turn).where(F.col("turn") <= tries).select("a", "b")
+
+
+def _all_pairs(left: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents of different groups that meet and may link."""
+    a, b = (left.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "at", "group", "main")]) for s in "ab")
+    pairs = a.join(b.where("NOT main_b"), "gram").where("group_a != group_b AND (main_a OR doc_a < doc_b)").where(_can_link(percent, "a", "b"))
+    return pairs.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
 
@@ -133,37 +160,24 @@ def similar_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text",
         nodes = signatures.join(classes, equal).where("doc = first").select("doc", "n", "prefix", "spread")
 
         met = nodes.select("doc", "n", F.posexplode("prefix").alias("at", "gram"))
-        by_gram = Window.partitionBy("gram").orderBy(F.xxhash64("doc"), "doc")
-        met = met.select(
-            "gram", "doc", "n", "at", F.lead("doc").over(by_gram).alias("next"), F.lag("doc").over(by_gram).alias("last"),
-            F.first(F.struct("doc", "n", "at")).over(by_gram).alias("hub"),
-        )
-        met = scratch.keep(met.where("next IS NOT NULL OR last IS NOT NULL").drop("next", "last"))
+        by_gram = Window.partitionBy("gram").orderBy("doc")
+        met = met.withColumns({"next": F.lead("doc").over(by_gram), "last": F.lag("doc").over(by_gram)})
+        met = scratch.keep(met.where("next IS NOT NULL OR last IS NOT NULL").select("gram", "doc", "n", "at"))
 
         members = nodes.select("doc", "n", "spread").join(met.select("doc").distinct(), "doc")
         texts = scratch.keep(docs.join(members, "doc"))
 
-        stars = met.select(
-            F.col("hub.doc").alias("a"), F.col("doc").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
-            F.col("hub.at").alias("at_a"), F.col("at").alias("at_b"),
-        )
-        near = stars.where("a != b").where(_can_link(percent, "a", "b")).select("a", "b").distinct()
-        groups = connected_components(_verified(near, texts, n, percent), scratch)
-        groups = scratch.keep(groups)
-
-        # What is left: documents of different groups that meet in an n-gram.
-        grouped = met.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
-        whole_gram = Window.partitionBy("gram")
-        grouped = grouped.withColumns({"low": F.min("group").over(whole_gram), "high": F.max("group").over(whole_gram)})
-        grouped = scratch.keep(grouped.where("low < high").select("gram", "doc", "n", "at", "group", (F.col("group") == F.col("low")).alias("main")))
-        sides = [grouped.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "at", "group", "main")]) for s in "ab"]
-        rest = sides[0].join(sides[1].where("NOT main_b"), "gram").where("group_a != group_b AND (main_a OR doc_a < doc_b)")
-        rest = rest.where(_can_link(percent, "a", "b")).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
-        links = _verified(rest, texts, n, percent)
-
-        inner = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(links.union(inner), scratch)
-        found = signatures.select("doc", *equal).join(classes, equal, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
+        groups = scratch.keep(members.select(F.col("doc").alias("node"), F.col("doc").alias("component")))
+        for tries in (*_TRIES, None):
+            left = _between_groups(met, groups, scratch)
+            pairs = _all_pairs(left, percent) if tries is None else _hub_pairs(left, percent, tries)
+            links = scratch.keep(_verified(pairs, texts, n, percent))
+            if not links.isEmpty():
+                known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                groups = groups.select("node").join(connected_components(links.union(known), scratch), "node", "left")
+                groups = scratch.keep(groups.select("node", F.coalesce("component", "node").alias("component")))
+
+        found = signatures.select("doc", *equal).join(classes, equal, "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
         return scratch.result(
             found.select(F.col("doc").alias(id_), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc").alias("component_id"))
         )
