@@ -179,5 +179,5 @@ def similar_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text",
 
         found = signatures.select("doc", *equal).join(classes, equal, "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
         return scratch.result(
-            found.select(F.col("doc").alias(id_), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc").alias("component_id"))
+            found.select(F.col("doc").alias(id_), F.col("n").alias("n_shingles"), F.when(F.col("doc").isNotNull(), F.coalesce("component", "first", "doc")).alias("component_id"))
         )

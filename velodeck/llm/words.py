@@ -75,7 +75,7 @@ class Words:
             at = end
         places = np.concatenate(places)
         ends = np.concatenate(last)
-        endings = _BYTES[data[ends]] + _BYTES[data[np.maximum(ends - 1, 0)]] * _ODD
+        endings = _BYTES[data[ends]] + np.where(ends > places, _BYTES[data[ends - 1]], 0) * _ODD
         return np.concatenate(hashes), np.searchsorted(places, begins), mix(endings)
 
 
