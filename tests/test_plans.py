@@ -7,7 +7,7 @@ import pytest
 from velodeck import runs
 
 from compare import diff_rows
-from conftest import sample
+from samples import sample
 
 BATCH = [
     n

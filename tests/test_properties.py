@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from velodeck.plans import jobs, reports
 
 from compare import diff_rows
-from conftest import sample
+from samples import sample
 from velodeck.tables import observations, zone_boxes
 
 

@@ -9,7 +9,7 @@ from velodeck.operators.sequence import runs_of, with_previous
 from velodeck.tables import observations
 
 from compare import diff_rows
-from conftest import sample
+from samples import sample
 
 COLUMNS = ["number", "last_update", "collected_at", "available_bikes", "available_bike_stands", "status"]
 

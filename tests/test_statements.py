@@ -10,7 +10,7 @@ from velodeck.sources import feeds
 from velodeck.statements import sql_statements
 
 from compare import diff_rows, duck_rows
-from conftest import sample
+from samples import sample
 
 STATEMENTS = sql_statements()
 RUNNERS = {

@@ -13,7 +13,7 @@ from velodeck.streaming import landing, live, merge
 from velodeck.tables import observations, read_table
 
 from compare import diff_rows
-from conftest import sample
+from samples import sample
 
 PARTS = 4
 
