@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from velodeck.sources import feeds
@@ -134,3 +135,16 @@ def test_publish_round_trip(spark):
     assert sorted(map(tuple, decoded.collect())) == sorted(map(tuple, obs.collect()))
     assert all(r.key is None and r.topic == "station-feed" for r in encoded.collect())
     assert b'"status":null' in [r.value for r in encoded.collect()][-1]
+
+
+# The texts below are corrupted on purpose.
+@pytest.mark.parametrize("tail", ["", " x", "{\"number\": 2}", "]", "],[1", ",\"x\"", "}"])
+def test_only_one_json_value_is_accepted(spark, tail):
+    text = '{"number": 1}' + tail
+    lines = spark.createDataFrame([(text,)], "value string")
+    assert feeds.parse_lines(lines, keep=[]).count() == (tail == "")
+    messages = spark.createDataFrame([(bytearray(text.encode()), 0, 1)], "value binary, partition int, offset bigint")
+    assert feeds.decode_messages(messages).count() == (tail == "")
+    payloads = spark.createDataFrame([(1, 5, f'[{{"number": 1}}]{tail}')], "snapshot_id bigint, collected_at bigint, payload string")
+    assert feeds.explode_snapshots(payloads).count() == (tail == "")
+    assert feeds.snapshot_station_counts(payloads).first().usable == (tail == "")

@@ -6,7 +6,6 @@ import pytest
 
 from velodeck import runs
 
-from compare import diff_rows
 from samples import sample
 
 BATCH = [
@@ -48,19 +47,11 @@ def test_scan_reads_only_needed_columns(spark):
     assert "name" not in scan.split("ReadSchema")[1] and "address" not in scan
 
 
-def test_current_rows_join_a_broadcast_of_station_maxima(spark):
-    text = plan(runs.current_state(spark, sample("sf0.001")))
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text and "Window" not in text
-
-
-def test_current_rows_beyond_the_broadcast_bound_limit_before_the_exchange(spark):
-    from velodeck.operators.current import current_rows
-    from velodeck.tables import observations
-
-    obs = observations(spark, sample("sf0.001"))
-    windowed = current_rows(obs, broadcast_limit=0)
-    assert plan(windowed).count("WindowGroupLimit") == 2
-    assert diff_rows(windowed.collect(), current_rows(obs).collect()) == []
+@pytest.mark.parametrize("name", ["current_state", "largest_empty_stations", "stale_or_empty_stations", "metadata_completeness"])
+def test_current_rows_scan_once_and_limit_before_the_exchange(spark, name):
+    text = plan(getattr(runs, name)(spark, sample("sf0.001")))
+    assert text.count("FileScan parquet") == 1
+    assert text.count("WindowGroupLimit") == 2 and "Join" not in text
 
 
 @pytest.mark.parametrize("name", ["availability_trend", "empty_streaks", "station_status_changes", "zone_investment"])

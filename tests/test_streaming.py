@@ -53,13 +53,13 @@ def stream(spark, src):
 def test_current_state_stream(spark, obs, arrivals):
     work = scratch()
     drain(live.current_state_stream(stream(spark, arrivals), f"{work}/t", f"{work}/c"))
-    assert diff_rows(spark.read.parquet(f"{work}/t").collect(), merge.best_per_station(obs).collect()) == []
+    assert diff_rows(merge.read_latest(spark, f"{work}/t").collect(), merge.best_per_station(obs).collect()) == []
 
 
 def test_load_metrics_stream(spark, obs, arrivals):
     work = scratch()
     drain(live.load_metrics_stream(stream(spark, arrivals), f"{work}/t", f"{work}/c"))
-    assert diff_rows(spark.read.parquet(f"{work}/t").collect(), jobs.station_load_metrics(obs).collect()) == []
+    assert diff_rows(merge.read_latest(spark, f"{work}/t").collect(), jobs.station_load_metrics(obs).collect()) == []
 
 
 def test_distinct_readings_stream(spark, obs, arrivals):
@@ -188,3 +188,40 @@ def test_state_ignores_an_uncommitted_version(spark, obs):
     open(f"{root}/version=00000009/_temporary/part-0", "w").close()
     assert merge.versions(spark, root) == [1]
     assert merge.read_state(spark, root).count() == merge.best_per_station(obs).count()
+
+
+def test_a_new_checkpoint_adds_to_the_landed_history(spark):
+    work = scratch()
+    records = read_table(spark, sample("sf0.001"), "feed_messages")
+    halves = [records.where(F.col("offset") % 2 == k) for k in (0, 1)]
+    for k, half in enumerate(halves):
+        half.write.parquet(f"{work}/source{k}")
+        for _ in range(2):  # the second run finds nothing new
+            q = landing.land_messages(landing.record_stream(spark, f"{work}/source{k}"), f"{work}/raw", f"{work}/bad", f"{work}/c{k}")
+            q.awaitTermination()
+            assert q.exception() is None
+    landed = landing.landed_messages(spark, f"{work}/raw")
+    assert landed.count() == feeds.decode_messages(records).count()
+    assert diff_rows(landed.select("partition", "offset").collect(), feeds.decode_messages(records).select("partition", "offset").collect()) == []
+
+
+def test_a_failed_write_leaves_the_last_table(spark, obs):
+    table = f"{scratch()}/t"
+    write = live._write_version(table)
+    for batch_id in range(5):
+        write(obs.limit(batch_id + 1), batch_id)
+    assert len(merge.versions(spark, table)) == live.KEPT_VERSIONS
+    broken = obs.withColumn("name", F.raise_error(F.lit("broken on purpose")).cast("string"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        write(broken, 5)
+    assert merge.read_latest(spark, table).count() == 5
+
+
+def test_zone_windows_with_a_large_map(spark, obs, arrivals):
+    work = scratch()
+    boxes = spark.range(300).selectExpr(
+        "cast(id + 1 as int) AS zone_rank", "concat('zone ', id) AS zone", "-90D AS lat_min", "90D AS lat_max",
+        "id - 150D AS lng_min", "id - 149D AS lng_max",
+    )
+    drain(live.zone_load_windows_stream(stream(spark, arrivals), boxes, f"{work}/w", f"{work}/c", lateness="400 days"))
+    assert "quartier" in spark.read.schema("quartier string, samples long").parquet(f"{work}/w").columns

@@ -6,8 +6,8 @@ overlap and share edges, so order matters.
 
 A zone map is a small configuration table. Up to ``INLINE_LIMIT`` boxes are compiled
 into one ``CASE WHEN`` expression that runs inside whole-stage codegen on every row, with
-no join and no shuffle. A larger map is matched against the distinct positions of the
-data with a broadcast range join, whose lowest-ranked match is then joined back.
+no join and no shuffle. A larger map of any size is cut into grid cells and joined on the
+cell; both ways give the same zones, in batch and on streams.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from velodeck import settings
 
 INLINE_LIMIT = 256
-# A zone map larger than this is not broadcast to every task.
-BROADCAST_LIMIT = 100_000
 
 BOX_COLUMNS = ["zone_rank", "zone", "lat_min", "lat_max", "lng_min", "lng_max"]
 
@@ -59,18 +57,28 @@ def assign_zone(
     return _assign_zone_by_join(df, boxes, lat_c, lng_c, out, other)
 
 
+def _cells(low: Column, high: Column, size: float) -> Column:
+    """Numbers of the grid cells between two degrees; what lies beyond the globe is put on its edge."""
+    cell = lambda x: F.floor(F.greatest(F.lit(-180.0), F.least(F.lit(180.0), x)) / size)
+    return F.sequence(cell(low), cell(high))
+
+
 def _assign_zone_by_join(df, boxes, lat_c, lng_c, out, other):
-    n = boxes.limit(BROADCAST_LIMIT + 1).count()
-    if n > BROADCAST_LIMIT:
-        raise ValueError(f"zone map has more than {BROADCAST_LIMIT} boxes")
-    keyed = df.withColumn("_zlat", lat_c).withColumn("_zlng", lng_c)
-    points = keyed.select("_zlat", "_zlng").where(F.col("_zlat").isNotNull() & F.col("_zlng").isNotNull()).distinct()
-    b = F.broadcast(boxes.select(*BOX_COLUMNS))
-    hits = points.join(
-        b,
-        F.col("_zlat").between(F.col("lat_min"), F.col("lat_max"))
-        & F.col("_zlng").between(F.col("lng_min"), F.col("lng_max")),
+    """Look a position up among the boxes that touch its grid cell.
+
+    Each cell is one row with its boxes by rank, so the join keeps every row of ``df`` once and
+    works on streams. Cells are as large as the mean box, so their number follows that of boxes.
+    """
+    known = boxes.select(*BOX_COLUMNS).where("lat_min <= lat_max AND lng_min <= lng_max")
+    sides = [F.avg(F.least(F.col(f"{c}_max") - F.col(f"{c}_min"), F.lit(360.0))) for c in ("lat", "lng")]
+    lat_size, lng_size = (max(x or 0.0, 1e-4) for x in known.agg(*sides).first())
+    spread = known.withColumn("_cy", F.explode(_cells(F.col("lat_min"), F.col("lat_max"), lat_size)))
+    spread = spread.withColumn("_cx", F.explode(_cells(F.col("lng_min"), F.col("lng_max"), lng_size)))
+    by_cell = spread.groupBy("_cy", "_cx").agg(F.array_sort(F.collect_list(F.struct(*BOX_COLUMNS))).alias("_boxes"))
+    located = df.withColumns({"_lat": lat_c, "_lng": lng_c})
+    located = located.withColumns({"_cy": _cells(F.col("_lat"), F.col("_lat"), lat_size)[0], "_cx": _cells(F.col("_lng"), F.col("_lng"), lng_size)[0]})
+    inside = F.filter(
+        "_boxes", lambda b: F.col("_lat").between(b.lat_min, b.lat_max) & F.col("_lng").between(b.lng_min, b.lng_max)
     )
-    best = hits.groupBy("_zlat", "_zlng").agg(F.min_by("zone", "zone_rank").alias("_zone"))
-    joined = keyed.join(best, ["_zlat", "_zlng"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_zone"), F.lit(other))).drop("_zlat", "_zlng", "_zone")
+    joined = located.join(by_cell, ["_cy", "_cx"], "left")
+    return joined.withColumn(out, F.coalesce(F.get(inside, F.lit(0)).zone, F.lit(other))).drop("_boxes", "_lat", "_lng", "_cy", "_cx")

@@ -2,9 +2,9 @@
 
 Readings are keyed by station ``number`` and ordered by ``last_update``. Polls repeat a
 reading many times, and one hub station can hold a large share of all rows, so every
-operator here reduces rows with a partially aggregated hash or sort aggregate (or joins
-against a broadcast of per-station maxima) before any exchange; no operator gathers a
-station's raw rows into one task.
+operator here reduces rows before any exchange, with a partially aggregated hash or sort
+aggregate or a partial window-group limit; no operator gathers a station's raw rows into one
+task.
 """
 
 from __future__ import annotations
@@ -23,30 +23,14 @@ def keyed(obs: DataFrame) -> DataFrame:
     return obs.where(F.col("number").isNotNull() & F.col("last_update").isNotNull())
 
 
-# Station maxima broadcast to every task at most (one number and one long per station).
-BROADCAST_STATIONS = 1_000_000
-
-
-def fits(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def current_rows(obs: DataFrame, broadcast_limit: int = BROADCAST_STATIONS) -> DataFrame:
+def current_rows(obs: DataFrame) -> DataFrame:
     """Every row carrying its station's greatest ``last_update``; ties and repeats kept.
 
-    The per-station maxima are a hash aggregate over two columns. When there are at most
-    ``broadcast_limit`` of them (checked by counting), they are broadcast and joined back
-    to the rows, so the history is scanned without being sorted or shuffled. Beyond that,
-    ``rank() = 1`` over a window is used: the planner inserts a partial window-group limit
-    before the exchange, so each task ships only its local candidates for each station.
+    The history is scanned once. The planner applies the window-group limit on both sides of
+    the exchange, so each task ships only its local candidates for each station.
     """
-    rows = keyed(obs)
-    maxima = rows.groupBy("number").agg(F.max("last_update").alias("last_update"))
-    if fits(maxima, broadcast_limit):
-        return rows.join(F.broadcast(maxima), ["number", "last_update"]).select(*obs.columns)
-    w = Window.partitionBy("number").orderBy(F.col("last_update").desc())
-    return rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    newest = Window.partitionBy("number").orderBy(F.col("last_update").desc())
+    return keyed(obs).withColumn("_rank", F.rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def last_seen(obs: DataFrame) -> DataFrame:

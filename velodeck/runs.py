@@ -338,12 +338,12 @@ def compact_raw_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the observations through the live current-state table; the table at the end."""
-    from velodeck.streaming import live
+    from velodeck.streaming import live, merge
 
     work = new_work_dir(spark, "current_state_stream")
     stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
     _drain(live.current_state_stream(stream, f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    return merge.read_latest(spark, f"{work}/table")
 
 
 def anomaly_event_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,12 +358,12 @@ def anomaly_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_load_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the observations through the incremental load metrics; the table at the end."""
-    from velodeck.streaming import live
+    from velodeck.streaming import live, merge
 
     work = new_work_dir(spark, "station_load_metrics_stream")
     stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
     _drain(live.load_metrics_stream(stream, f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    return merge.read_latest(spark, f"{work}/table")
 
 
 def land_distinct_readings_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,8 +132,16 @@ def trimmed(text: Column) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """The JSON value of a text, as a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(trimmed(text))
+    """The JSON value of a text, as a variant; null unless the text is exactly one valid value.
+
+    The parser stops after the first value, so text behind it would go unseen. The text is
+    therefore parsed as the first element of a list whose second is the text's own digest: if
+    anything follows the value, the list is broken or the digest is not in its place.
+    """
+    t = trimmed(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), F.md5(t), F.lit('"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == F.md5(t)
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def text_reason(text: Column, v: Column, kinds=FIELD_KINDS) -> Column:

@@ -85,7 +85,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def _elements(snapshots: DataFrame) -> DataFrame:
-    arr = F.try_variant_get(F.try_parse_json(F.col("payload")), "$", "array<variant>")
+    arr = F.try_variant_get(parse(F.col("payload")), "$", "array<variant>")
     return snapshots.select("snapshot_id", "collected_at", F.posexplode(arr).alias("element_index", "_e"))
 
 
@@ -115,7 +115,7 @@ def explode_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_station_counts(snapshots: DataFrame) -> DataFrame:
     """Per poll response: usable or not, element count, distinct stations and repeats."""
-    arr = F.try_variant_get(F.try_parse_json(F.col("payload")), "$", "array<variant>")
+    arr = F.try_variant_get(parse(F.col("payload")), "$", "array<variant>")
 
     def station(e):
         n = F.when(

@@ -1,13 +1,15 @@
 """Landing jobs: topic records and poll responses appended to the raw history.
 
-Each micro-batch is written by ``foreachBatch`` into a folder named after its batch id,
-in overwrite mode. A batch that is replayed after a failure (Spark replays the same
-offsets for the same batch id) therefore rewrites the same folder, so every accepted
-message lands exactly once even though ``foreachBatch`` itself is at-least-once.
+Each micro-batch is written by ``foreachBatch`` into a folder named after the checkpoint's
+own id and the batch id, in overwrite mode. A batch that is replayed after a failure (Spark
+replays the same offsets for the same batch id) therefore rewrites the same folder, so every
+accepted message lands exactly once even though ``foreachBatch`` itself is at-least-once. A
+new checkpoint has a new id, so it adds to the history and never touches what landed before.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from velodeck.sources.feeds import classify_messages, explode_snapshots, snapsho
 
 log = logging.getLogger(__name__)
 
+# Files in one micro-batch at most, so that a backlog is drained in batches of bounded size.
+FILES_PER_BATCH = 100
+
 SNAPSHOT_SCHEMA = "snapshot_id bigint, collected_at bigint, payload string"
 
 
@@ -42,24 +47,24 @@ def topic_stream(
     return reader.load()
 
 
-def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Topic records landed as Parquet files (the topic source's columns), as a stream."""
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Landed poll responses (``snapshot_id``, ``collected_at``, ``payload``) as a stream."""
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
+def _batch_folder(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
+    """The batch's folder below each output: unique to the checkpoint, the same on a replay."""
+    metadata = batch.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"landing={json.loads(metadata)['id']}/batch={batch_id:012d}"
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+def _below(root: str, folder: str) -> str:
+    return f"{root.rstrip('/')}/{folder}"
 
 
 def land_messages(
@@ -79,12 +84,13 @@ def land_messages(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        folder = _batch_folder(batch, checkpoint, batch_id)
         classified = classify_messages(batch).persist()
         try:
             accepted = classified.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS, "partition", "offset")
-            accepted.write.mode("overwrite").json(_batch_dir(raw, batch_id))
+            accepted.write.mode("overwrite").json(_below(raw, folder))
             rejected = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-            rejected.write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id))
+            rejected.write.mode("overwrite").parquet(_below(quarantine, folder))
             if progress:
                 counts = classified.agg(
                     F.count(F.lit(1)).alias("arrived"),
@@ -94,7 +100,7 @@ def land_messages(
                     F.max("offset").alias("last_offset"),
                 )
                 counts.select(F.lit(batch_id).cast("long").alias("batch_id"), "*").write.mode("overwrite").parquet(
-                    _batch_dir(progress, batch_id)
+                    _below(progress, folder)
                 )
         finally:
             classified.unpersist()
@@ -127,11 +133,12 @@ def ingest_snapshots(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        folder = _batch_folder(batch, checkpoint, batch_id)
         batch = batch.persist()
         try:
-            explode_snapshots(batch).write.mode("overwrite").json(_batch_dir(raw, batch_id))
+            explode_snapshots(batch).write.mode("overwrite").json(_below(raw, folder))
             bad = snapshot_station_counts(batch).where(~F.col("usable")).select("snapshot_id", "collected_at")
-            bad.write.mode("overwrite").parquet(_batch_dir(failed, batch_id))
+            bad.write.mode("overwrite").parquet(_below(failed, folder))
             n_bad = bad.count()
             if n_bad:
                 log.warning("batch %d: skipped %d unusable poll responses", batch_id, n_bad)
