@@ -92,13 +92,19 @@ def _can_link(percent: int, a: str, b: str) -> F.Column:
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (rest * (100 + percent) >= percent * (n_a + n_b))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of the different pairs (a, b) whose sets are similar enough."""
-    spread = texts.select("doc", "n", "spread")
+def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Those of the different pairs (a, b) whose sets are similar enough.
+
+    Pairs are written before texts are fetched: only the texts that a pair names are moved, and
+    the planner knows from the written size whether to send the pairs to the texts instead.
+    """
+    spread = members.select("doc", "n", "spread")
     for side in "ab":
         pairs = pairs.join(spread.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("spread").alias(f"spread_{side}")), side)
     common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    pairs = pairs.where(common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+    pairs = scratch.keep(pairs.where(common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct())
+    named = pairs.select(F.col("a").alias("doc")).union(pairs.select("b"))
+    texts = scratch.keep(docs.join(named, "doc", "left_semi"))
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("doc").alias(side), F.col("text").alias(f"text_{side}")), side)
 
@@ -164,14 +170,13 @@ def similar_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text",
         met = met.withColumns({"next": F.lead("doc").over(by_gram), "last": F.lag("doc").over(by_gram)})
         met = scratch.keep(met.where("next IS NOT NULL OR last IS NOT NULL").select("gram", "doc", "n", "at"))
 
-        members = nodes.select("doc", "n", "spread").join(met.select("doc").distinct(), "doc")
-        texts = scratch.keep(docs.join(members, "doc"))
+        members = scratch.keep(nodes.select("doc", "n", "spread").join(met.select("doc").distinct(), "doc"))
 
         groups = scratch.keep(members.select(F.col("doc").alias("node"), F.col("doc").alias("component")))
         for tries in (*_TRIES, None):
             left = _between_groups(met, groups, scratch)
             pairs = _all_pairs(left, percent) if tries is None else _hub_pairs(left, percent, tries)
-            links = scratch.keep(_verified(pairs, texts, n, percent))
+            links = scratch.keep(_verified(pairs, members, docs, n, percent, scratch))
             if not links.isEmpty():
                 known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                 groups = groups.select("node").join(connected_components(links.union(known), scratch), "node", "left")
