@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velodeck.plans import audits, diagnostics, jobs, reports
+from velodeck.plans import audits, consolidation, demand, diagnostics, forecast, jobs, reports
 from velodeck.tables import (
     FEED_LINES,
     FEED_MESSAGES,
@@ -401,3 +401,41 @@ def full_streaks(spark: SparkSession, folder: str) -> DataFrame:
     least ``seconds``.
     """
     return diagnostics.full_streaks(observations(spark, folder))
+
+
+def zone_service_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and zone: how long open stations had both a bike to take and a free dock."""
+    return demand.zone_service_level(observations(spark, folder), zone_boxes(spark, folder))
+
+
+def hourly_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day and zone: bikes taken and returned between consecutive readings."""
+    return demand.hourly_zone_trips(observations(spark, folder), zone_boxes(spark, folder))
+
+
+def forecast_station_bikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's bikes half an hour ahead, forecast for the last fifth of the history."""
+    return forecast.forecast_station_bikes(observations(spark, folder))
+
+
+def consolidate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One history of all landed copies of the feed, written as a table; the stored rows."""
+    from velodeck.sources import feeds
+
+    copies = {
+        "history_rows": observations(spark, folder),
+        "line_rows": feeds.parse_lines(read_table(spark, folder, FEED_LINES)),
+        "message_rows": feeds.decode_messages(read_table(spark, folder, FEED_MESSAGES)),
+        "snapshot_rows": feeds.explode_snapshots(read_table(spark, folder, FEED_SNAPSHOTS)),
+    }
+    path = f"{new_work_dir(spark, 'consolidate_history')}/history"
+    consolidation.consolidate_history(copies).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def rebuild_results_from_lines(spark: SparkSession, folder: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """The nightly job from landed JSON lines to the four stored results; their stored lines."""
+    from velodeck.sources import lake
+
+    work = new_work_dir(spark, "rebuild_results_from_lines")
+    return lake.rebuild_results(spark, read_table(spark, folder, FEED_LINES), zone_boxes(spark, folder), work, as_of)

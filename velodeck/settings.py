@@ -43,3 +43,7 @@ OPEN = "OPEN"
 CLOSED = "CLOSED"
 # Anomaly types, in the order a reading emits them.
 ANOMALY_TYPES = ["NO_UPDATE", "ZERO_BIKES", "FULL_STANDS"]
+# Longest time a reading speaks for while no newer one arrives, in seconds.
+HOLD_SECONDS = 1800
+# How far ahead bikes are forecast, and the past that a forecast smooths over, in seconds.
+FORECAST_SECONDS = 1800

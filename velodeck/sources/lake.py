@@ -14,6 +14,9 @@ it can also hold files landed by other writers.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,8 @@ from velodeck.plans import jobs
 from velodeck.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RESULT_SCHEMAS
 from velodeck.sources.feeds import classify_lines
 
+log = logging.getLogger(__name__)
+
 RAW_TABLE = "raw_stations"
 
 
@@ -70,6 +75,8 @@ def write_result_tsv(df: DataFrame, path: str) -> None:
         .option("sep", "\t")
         .option("header", "false")
         .option("quote", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -99,8 +106,12 @@ def run_lake_jobs(spark: SparkSession, raw: str, zones: DataFrame, lake: str, as
     The raw history is parsed once into a typed columnar copy (``<lake>/observations``);
     the jobs read it with pruned columns. Returns the result folder of each table.
     """
-    root = lake.rstrip("/")
-    obs = write_typed_history(spark, raw, f"{root}/{TYPED_HISTORY}")
+    obs = write_typed_history(spark, raw, f"{lake.rstrip('/')}/{TYPED_HISTORY}")
+    return store_results(obs, zones, lake, as_of, tz)
+
+
+def store_results(obs: DataFrame, zones: DataFrame, lake: str, as_of: int, tz: str = "UTC") -> dict:
+    """Run the four jobs over ``obs`` and store their results; the folder of each table."""
     results = {
         "load_metrics": jobs.station_load_metrics(obs),
         "anomalies": jobs.station_anomalies(obs, as_of),
@@ -109,11 +120,34 @@ def run_lake_jobs(spark: SparkSession, raw: str, zones: DataFrame, lake: str, as
     }
     paths = {}
     for name, df in results.items():
-        paths[name] = f"{root}/{name}"
+        paths[name] = f"{lake.rstrip('/')}/{name}"
         write_result_tsv(df, paths[name])
     return paths
 
 
+def rebuild_results(spark: SparkSession, lines: DataFrame, zones: DataFrame, lake: str, as_of: int, tz: str = "UTC") -> DataFrame:
+    """The nightly job: landed JSON lines to the four stored results; their stored lines by table.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``value``. They are parsed once into
+    ``<lake>/lines``: observations under ``accepted=true``, and under ``accepted=false`` the
+    rejected lines with their reason. Each result is written as tab-separated text and can be
+    queried as a view of its table's name. How many lines were read and skipped is logged.
+    """
+    path = f"{lake.rstrip('/')}/lines"
+    accepted = F.col("reason").isNull()
+    parsed = classify_lines(lines.select("file_name", "line_no", "value")).withColumn("value", F.when(~accepted, F.col("value")))
+    parsed.withColumn("accepted", accepted).write.mode("overwrite").partitionBy("accepted").parquet(path)
+    stored = spark.read.schema(parsed.schema.add("accepted", "boolean")).parquet(path)
+    read, skipped = stored.agg(F.count(F.lit(1)), F.count_if(~F.col("accepted"))).first()
+    log.info("%d lines read, %d skipped", read, skipped)
+    paths = store_results(stored.where("accepted").select(*OBSERVATION_COLUMNS), zones, lake, as_of, tz)
+    written = []
+    for name, folder in paths.items():
+        read_result_tsv(spark, folder, RESULT_SCHEMAS[name]).createOrReplaceTempView(name)
+        written.append(spark.read.text(folder).select(F.lit(name).alias("table_name"), F.col("value").alias("line")))
+    return reduce(DataFrame.unionByName, written)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
