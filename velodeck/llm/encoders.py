@@ -16,7 +16,7 @@ from itertools import islice
 from tokenizers import Tokenizer
 
 #: White space that single spaces and line ends don't cover, and marks of special tokens.
-_UNCOMMON = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0]|[ \n][ \n]|<\\|")
+_UNCOMMON = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|[ \n][ \n]|<\\|")
 _CONTROL_OR_SPECIAL = re.compile("[\x1c-\x1f\x85\xa0]|<\\|")
 
 
@@ -73,7 +73,7 @@ def byte_level_chunks(text: str) -> list[str] | None:
     chunk stands for itself after one space. None if the text has other white space or marks
     of special tokens. The text is taken as if a line end came before it.
     """
-    if not text or text[0] in " \n" or text[-1] in " \n" or _UNCOMMON.search(text) or not is_latin(text):
+    if not text or text[0] in " \n" or text[-1] in " \n" or _UNCOMMON.search(text):
         return None
     return ("\n" + text.replace("\n", " \n")).split(" ")
 
@@ -84,6 +84,13 @@ def chunk_length(tokenizer: Tokenizer, chunk: str) -> int:
     return len(tokenizer.encode(whole, add_special_tokens=False).ids)
 
 
+@lru_cache(maxsize=1)
+def chunk_lengths(content: str) -> tuple[Tokenizer, ChunkTable]:
+    """The tokenizer and its table of chunk lengths; the tasks of one worker share them."""
+    tokenizer = load_tokenizer(content)
+    return tokenizer, ChunkTable(lambda chunk: chunk_length(tokenizer, chunk), {})
+
+
 class WordIds:
     """Token ids of whole texts for a tokenizer that lower-cases and drops white space."""
 

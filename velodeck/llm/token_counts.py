@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodeck.llm.batches import slices, texts, with_text_columns
-from velodeck.llm.encoders import ChunkTable, byte_level_chunks, chunk_length, load_tokenizer
+from velodeck.llm.encoders import byte_level_chunks, chunk_length, chunk_lengths, load_tokenizer
 
 
 def frequent_chunks(docs: DataFrame, text: str = "text", table_size: int = 50_000, per_task: int = 10_000) -> list[str]:
@@ -59,8 +59,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", limit: int
 
     def start():
         content, table = shared.value
-        own = load_tokenizer(content)
-        lengths = ChunkTable(lambda chunk: chunk_length(own, chunk), table)
+        own, lengths = chunk_lengths(content)
+        lengths.frequent = table
+        lengths.update(table)
         line_end = chunk_length(own, "\n")
 
         def count(value: str) -> int:
