@@ -36,6 +36,17 @@ def test_secrets_are_found_in_every_layer():
         assert secret_scan.find_secrets(text) == ([], [(4, "assign", 4 + len(layer))]), layer
 
 
+def test_encoded_secrets_are_found_at_every_place_and_with_the_words_around_them():
+    # The credentials are made up for the test.
+    layer = base64.b64encode(b'password = "hunter2345"').decode()
+    assert secret_scan.find_secrets(f"{layer}\n> {layer}")[1] == [(0, "assign", len(layer)), (len(layer) + 3, "assign", 2 * len(layer) + 3)]
+    for text in ('{"token": "abc\\u002bdef12345"}', "x %41 token: abc%2Bdef12345 y"):
+        span = (re.search('"?token', text).end() - 5, "assign", text.index("12345") + 5)
+        assert secret_scan.find_secrets(text) == ([], [span]), text
+    twice = base64.b64encode(f"{layer} {layer}".encode()).decode()
+    assert secret_scan.find_secrets(f"a {twice} b {twice}")[1] == [(2, "assign", 2 + len(twice)), (5 + len(twice), "assign", 5 + 2 * len(twice))]
+
+
 def test_open_secrets():
     text = f"token: abc AKIA{'A' * 16} {'0f' * 12} {'0f' * 11} API_KEY='abcdef' AKIASHORT"
     plain, found = secret_scan.find_secrets(text)

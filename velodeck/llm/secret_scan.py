@@ -1,10 +1,10 @@
 """Secrets in texts, also inside encoded layers.
 
-The text itself is scanned first. Parts of it that look encoded (URL escapes, Unicode
-escapes, base64, compressed data) are decoded and go on a worklist; each decoded layer is
-scanned and searched for further layers until nothing new appears. A layer already seen is
-not entered again, so encodings that contain themselves end. What is found in a layer is
-reported where its encoded form stands in the text.
+The text itself is scanned first. URL and Unicode escapes are decoded in place, with all text
+around them, and parts that look like base64 or compressed data are decoded alone. Each decoded
+layer is scanned and searched for further layers until nothing new appears. A layer is decoded
+once however often it occurs, so encodings that contain themselves end. What is found in a layer
+is reported at every place where its encoded form stands in the text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +37,8 @@ _PIECE = 1 << 20
 _OVERLAP = 1 << 12
 
 Found = tuple[int, str, int]
+#: Start and end, in the outer text, of a part of a layer given by its start and end.
+Place = Callable[[int, int], tuple[int, int]]
 
 
 def plain_secrets(text: str) -> Iterator[Found]:
@@ -46,21 +50,26 @@ def plain_secrets(text: str) -> Iterator[Found]:
     yield from ((m.start(), "hex", m.end()) for m in _HEX.finditer(text))
 
 
-def _unescaped(run: str, escape: re.Pattern, decode) -> tuple[str, list[int], list[int]]:
-    """A run with its escapes decoded, and where each character starts and ends in the run."""
-    out, starts, ends, at = [], [], [], 0
-    for m in [*escape.finditer(run), None]:
-        plain = run[at : m.start() if m else len(run)]
-        out.append(plain)
-        starts.extend(range(at, at + len(plain)))
-        ends.extend(range(at + 1, at + len(plain) + 1))
+def _unescaped(text: str, escape: re.Pattern, decode: Callable[[str], str]) -> tuple[str, Place]:
+    """A text with its escapes decoded in place, and where a part of it stands in the text."""
+    out, begins, origins, at, size = [], [], [], 0, 0
+    for m in [*escape.finditer(text), None]:
+        pieces = [(text[at : m.start() if m else len(text)], at, None)]
         if m:
-            part = decode(m[0])
-            out.append(part)
-            starts.extend([m.start()] * len(part))
-            ends.extend([m.end()] * len(part))
+            pieces.append((decode(m[0]), m.start(), m.end()))
             at = m.end()
-    return "".join(out), starts, ends
+        for piece, start, end in pieces:
+            out.append(piece)
+            begins.append(size)
+            origins.append((start, end))
+            size += len(piece)
+
+    def place(first: int, last: int) -> tuple[int, int]:
+        a, b = bisect_right(begins, first) - 1, bisect_right(begins, last - 1) - 1
+        (start, escaped), (other, end) = origins[a], origins[b]
+        return start if escaped else start + first - begins[a], end or other + last - begins[b]
+
+    return "".join(out), place
 
 
 def _from_url(escapes: str) -> str:
@@ -101,15 +110,19 @@ def _from_base64(run: str) -> Iterator[str]:
         yield text
 
 
-def _layers(text: str) -> Iterator[tuple[str, list[int] | int, list[int] | int]]:
-    """Decoded layers directly inside a text, with the place of each character or of all."""
+def _layers(text: str) -> Iterator[tuple[str, Place]]:
+    """Decoded layers directly inside a text, with the place of their parts in it."""
     for mark, run_of, part_of, decode in (("%", _URL, _URL_PART, _from_url), ("\\", _UNICODE, _UNICODE_PART, _from_unicode)):
-        for run in run_of.finditer(text) if mark in text else ():
-            layer, starts, ends = _unescaped(run[0], part_of, decode)
-            yield layer, [run.start() + i for i in starts], [run.start() + i for i in ends]
+        if mark not in text or not part_of.search(text):
+            continue
+        yield _unescaped(text, part_of, decode)
+        # Each run also counts alone, as an assignment before it can take its first word for a value.
+        for run in run_of.finditer(text):
+            layer, place = _unescaped(run[0], part_of, decode)
+            yield layer, lambda first, last, at=run.start(), place=place: tuple(at + i for i in place(first, last))
     for run in _BASE64.finditer(text):
         for layer in _from_base64(run[0]):
-            yield layer, run.start(), run.end()
+            yield layer, lambda first, last, span=run.span(): span
 
 
 def _order(found: Found) -> tuple[int, int, int]:
@@ -119,24 +132,24 @@ def _order(found: Found) -> tuple[int, int, int]:
 def find_secrets(text: str) -> tuple[list[Found], list[Found]]:
     """The open secrets of a text, and all secrets with those of its encoded layers; both sorted."""
     plain = sorted(plain_secrets(text), key=_order)
-    found, seen, work = set(plain), {text}, [(text, None, None)]
+    found, places, work = {text: set(plain)}, defaultdict(list), [text]
+    while work:
+        outer = work.pop()
+        for layer, place in _layers(outer):
+            if layer not in found:
+                found[layer] = set(plain_secrets(layer))
+                work.append(layer)
+            places[layer].append((outer, place))
+    # What a layer holds, all texts around it hold too, at every place where it stands.
+    work = [(layer, secret) for layer, secrets in found.items() for secret in secrets]
     while work:
-        outer, outer_starts, outer_ends = work.pop()
-        for layer, starts, ends in _layers(outer):
-            if layer in seen:
-                continue
-            seen.add(layer)
-            if outer_starts is not None:  # places in the outer layer become places in the text
-                if isinstance(outer_starts, int):
-                    starts, ends = outer_starts, outer_ends
-                elif isinstance(starts, int):
-                    starts, ends = outer_starts[starts], outer_ends[ends - 1]
-                else:
-                    starts, ends = [outer_starts[i] for i in starts], [outer_ends[i - 1] for i in ends]
-            for first, kind, last in plain_secrets(layer):
-                found.add((starts, kind, ends) if isinstance(starts, int) else (starts[first], kind, ends[last - 1]))
-            work.append((layer, starts, ends))
-    return plain, sorted(found, key=_order)
+        layer, (first, kind, last) = work.pop()
+        for outer, place in places[layer]:
+            start, end = place(first, last)
+            if (start, kind, end) not in found[outer]:
+                found[outer].add((start, kind, end))
+                work.append((outer, (start, kind, end)))
+    return plain, sorted(found[text], key=_order)
 
 
 def written(found: list[Found]) -> str:
