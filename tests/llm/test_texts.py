@@ -76,3 +76,12 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert card == found[2].text[-16:] and card[0] == "4"
     doubled = [int(d) * (2 - i % 2) for i, d in enumerate(card)]
     assert sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_persons_of_one_family_get_different_surrogates(spark):
+    # All persons are made up for the test.
+    names = [f"{title} {a}{b} {family}" for title, family in (("Mr.", "Smith"), ("Госпожа", "Иванова")) for a in ("Ab", "Ed", "Jo", "Ul") for b in ("an", "el", "in", "os")]
+    docs = spark.createDataFrame([(f"{name}, then",) for name in names], "text string")
+    found = [r.text for r in surrogates.replace_personal_data(docs, "a key").collect()]
+    assert len(set(found)) == len(names)
+    assert len({text.split()[2] for text in found}) == 2

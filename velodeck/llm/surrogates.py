@@ -115,24 +115,31 @@ def _mail(entity: Column, key: Column, longer: int) -> Column:
     return F.concat(_letters(user, 12 + longer), F.lit("@"), _letters(host, 8), F.lit(".example.org"))
 
 
+def _syllables(script: str, digest: Column, n: int) -> Column:
+    """A word of ``n`` syllables drawn from a digest, which is prolonged as needed."""
+    known = F.array(*[F.lit(x) for x in SYLLABLES[script]])
+    more = [_digest(digest, F.lit(str(i))) for i in range(1, -(-3 * n // 64))]
+    picks = _let(
+        F.concat(digest, *more),
+        lambda drawn: F.transform(
+            F.sequence(F.lit(1), F.lit(n)),
+            lambda i: F.element_at(known, F.conv(F.substring(drawn, 3 * i - 2, F.lit(3)), 16, 10).cast("int") % len(SYLLABLES[script]) + 1),
+        ),
+    )
+    return F.array_join(picks, "")
+
+
 def _name(entity: Column, key: Column, longer: int) -> Column:
     words = F.split(entity, "[ -]")
     title, family = F.element_at(words, 1), F.element_at(words, -1)
     male = F.regexp_replace(title, "[.]", "").isin(MALE_TITLES)
 
     def drawn(script: str) -> Column:
-        syllables = F.array(*[F.lit(x) for x in SYLLABLES[script]])
-        picks = _let(
-            _digest(key, F.lit("family"), family),
-            lambda digest: F.transform(
-                F.sequence(F.lit(1), F.lit(6 + longer)),
-                lambda i: F.element_at(syllables, F.conv(F.substring(digest, 3 * i - 2, F.lit(3)), 16, 10).cast("int") % len(SYLLABLES[script]) + 1),
-            ),
-        )
         names = F.when(male, F.array(*[F.lit(x) for x in FIRST_NAMES[script, True]])).otherwise(F.array(*[F.lit(x) for x in FIRST_NAMES[script, False]]))
         pick = (_number(_digest(key, F.lit("given"), entity)) % len(FIRST_NAMES[script, True]) + 1).cast("int")
-        first = F.when(F.size(words) < 3, "").otherwise(F.concat(F.element_at(names, pick), F.lit(" ")))
-        return F.concat(title, F.lit(" "), first, F.initcap(F.array_join(picks, "")))
+        more = _syllables(script, _digest(key, F.lit("more"), entity), longer) if longer else F.lit("")
+        first = F.when(F.size(words) < 3, "").otherwise(F.concat(F.element_at(names, pick), more, F.lit(" ")))
+        return F.concat(title, F.lit(" "), first, F.initcap(_syllables(script, _digest(key, F.lit("family"), family), 6 + longer)))
 
     return F.when(family.rlike(r"\p{IsCyrillic}"), drawn("Cyrillic")).when(family.rlike(r"\p{IsGreek}"), drawn("Greek")).otherwise(drawn("Latin"))
 
@@ -197,9 +204,9 @@ def _drawn_length(docs: DataFrame, text: str, key: Column) -> int:
     longer = 0
     while True:
         shared = found.groupBy(surrogate(F.col("entity"), key, longer).alias("s")).agg(F.count("*").alias("n")).where("n > 1")
-        if longer == 14 or shared.isEmpty():
+        if shared.isEmpty():
             return longer
-        longer += 2
+        longer = 2 * longer + 2
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
