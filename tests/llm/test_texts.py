@@ -85,3 +85,21 @@ def test_persons_of_one_family_get_different_surrogates(spark):
     found = [r.text for r in surrogates.replace_personal_data(docs, "a key").collect()]
     assert len(set(found)) == len(names)
     assert len({text.split()[2] for text in found}) == 2
+
+
+def test_european_phones_and_names_without_title_are_replaced(spark):
+    # All persons and numbers are made up for the test.
+    phones = [
+        "+33 1 23 45 67 89", "+34 612 34 56 78", "+41 44 123 45 67", "01 23 45 67 89", "01.23.45.67.89", "0123456789", "030 1234567",
+        "(030) 1234567", "0171/2345678", "030 123 45 67", "612 34 56 78", "91 123 45 67", "612 345 678", "+49 30 1234567", "+49 (0)30 1234567",
+    ]
+    kept = ["on 01.02.2024, 01/02/2024 or 2024-01-02 at 09:30", "3.0123456789 or 1 234 567 of 12345"]
+    names = "Smith spoke. Mr. John Smith left. Smith came back, John Smith too; Smithson and John's did not."
+    docs = spark.createDataFrame(list(enumerate([*(f"Tel. {x}, now" for x in phones), *kept, names])), "i int, text string")
+    found = [(r.text, r.n_replaced) for r in surrogates.replace_personal_data(docs, "a key").orderBy("i").collect()]
+    for phone, (text, n) in zip(phones, found, strict=False):
+        assert n == 1 and phone not in text and re.sub(r"\d", "9", text) == re.sub(r"\d", "9", f"Tel. {phone}, now"), (phone, text)
+    assert found[len(phones) : -1] == [(text, 0) for text in kept]
+    text, n = found[-1]
+    given, family = re.search(r"Mr\. (\w+) (\w+) left", text).groups()
+    assert text == names.replace("Smithson", "#").replace("Smith", family).replace("John", given).replace("#", "Smithson") and n == 5

@@ -17,7 +17,21 @@ from pyspark.sql import functions as F
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)"
-PHONE = r"(?<![\p{L}\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\p{L}\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\p{L}\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+_PAIRS = r"(?:[ .-]?\d{2})"
+PHONE = "|".join([
+    r"(?<![\p{L}\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    # Groups of two digits, as in +33 1 23 45 67 89, +34 612 34 56 78 and +41 44 123 45 67.
+    rf"(?<![\p{{L}}\d+])\+\d{{2,3}}[ .-]?(?:\(0\) ?)?(?:\d{_PAIRS}{{4}}|\(?\d{{2}}\)?{_PAIRS}{{3,4}}|\d{{3,4}}{_PAIRS}{{3}}|\(?\d{{1,3}}\)?[ .-]?\d{{3,4}}{_PAIRS}{{2}}|\(?\d{{2,4}}\)?[ .-]?\d{{4,8}})(?!\d)",
+    r"(?<![\p{L}\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    r"(?<![\p{L}\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
+])
+#: Numbers without a country code as written in France, Germany and Spain.
+NATIONAL_PHONE = r"(?<![\p{L}\d.,+-])(?:" + "|".join([
+    r"0[1-9](?:[ .-]?\d{2}){4}",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))(?:\d{3,4}(?:[ -]\d{2,5}){1,2}|\d{2}(?: \d{2}){2,3}|\d{5,8})",
+    r"01[5-7]\d{8,9}",
+    r"[6-9]\d{2}(?:[ .-]\d{2}){3}|[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2}|[6-9]\d{2}([ -]?)\d{3}\2\d{3}",
+]) + r")(?![\p{L}\d]|[.,-]\d)"
 SOCIAL = r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\p{L}\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\p{L}\d-])"
 
@@ -43,8 +57,8 @@ SYLLABLES = {
     "Greek": "βα βε βο δα δε δο κα κε λα λε λο μα με μο να νε νο ρα ρε ρο σα σε σο τα τε το ζα ζε ζο φα φε φο".split(),
 }
 
-#: The card's own group is the only one, so its number stays 1 among the others.
-ENTITY = "|".join([MAIL, NAME, ADDRESS, PHONE, SOCIAL, CARD])
+#: The patterns of cards and of national phones have the only groups, numbered 1 and 2.
+ENTITY = "|".join([MAIL, NAME, ADDRESS, PHONE, SOCIAL, CARD, NATIONAL_PHONE])
 #: What every text with an entity holds; most texts don't, and need no closer look.
 _HINT = rf"[0-9@]|{_TITLE}"
 
@@ -169,16 +183,16 @@ def _card(entity: Column, key: Column) -> Column:
 
 
 def _phone(entity: Column, key: Column) -> Column:
-    """The country code stays."""
+    """The country code stays, or the 0 in its place."""
 
     def after(country: Column) -> Column:
         def drawn(rest: Column) -> Column:
-            digits = _let(F.regexp_replace(rest, "[^0-9]", ""), lambda d: _new_digits(d, F.concat_ws("/", key, F.lit("phone"), country)))
+            digits = _let(F.regexp_replace(rest, "[^0-9]", ""), lambda d: _new_digits(d, F.concat_ws("/", key, F.lit("phone"), F.translate(country, "(", ""))))
             return _let(digits, lambda d: _in_format(rest, d))
 
         return F.concat(country, _let(F.substring(entity, F.length(country) + 1, F.length(entity)), drawn))
 
-    return _let(F.regexp_extract(entity, r"^\+[0-9]{1,3}(?=[ .(-])", 0), after)
+    return _let(F.regexp_extract(entity, r"^\+[0-9]{1,3}(?=[ .(-])|^\(?0", 0), after)
 
 
 def surrogate(entity: Column, key: Column, longer: int = 0) -> Column:
@@ -186,16 +200,26 @@ def surrogate(entity: Column, key: Column, longer: int = 0) -> Column:
     return (
         F.when(entity.contains("@"), _mail(entity, key, longer))
         .when(entity.rlike(r"^\p{L}"), _name(entity, key, longer))
-        .when(entity.rlike(r"^[0-9]+[.]"), _address(entity, key))
+        .when(entity.rlike(rf"^{ADDRESS}$"), _address(entity, key))
         .when(entity.rlike(rf"^(?:{CARD})$"), _card(entity, key))
         .otherwise(_phone(entity, key))
     )
 
 
+def _mentions(name: Column, new: Column) -> Column:
+    """What a person can be called without the title, each with its part of the surrogate."""
+    words, drawn = F.split(name, "[ -]"), F.split(new, " ")
+    pair = lambda mention, part: F.struct(mention.alias("mention"), part.alias("surrogate"))
+    whole = pair(F.regexp_replace(name, "^[^ ]+ ", ""), F.regexp_replace(new, "^[^ ]+ ", ""))
+    given = F.transform(F.slice(words, F.lit(2), F.size(words) - 2), lambda word: pair(word, F.element_at(drawn, 2)))
+    return F.concat(F.array(whole, pair(F.element_at(words, -1), F.element_at(drawn, -1))), given)
+
+
 def _drawn_length(docs: DataFrame, text: str, key: Column) -> int:
     """How much longer hashed surrogates must be for different entities never to share one.
 
-    Counts the different mail addresses and names of the corpus against their surrogates.
+    Compares the different mail addresses and names of the corpus, and the parts of names that
+    can stand alone, with their surrogates.
     """
     hashed = rf"{MAIL}|{NAME}"
     docs = docs.where(F.col(text).rlike(f"@|{_TITLE}"))
@@ -203,7 +227,10 @@ def _drawn_length(docs: DataFrame, text: str, key: Column) -> int:
     found = found.select(F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity")).distinct()
     longer = 0
     while True:
-        shared = found.groupBy(surrogate(F.col("entity"), key, longer).alias("s")).agg(F.count("*").alias("n")).where("n > 1")
+        drawn = found.withColumn("surrogate", surrogate(F.col("entity"), key, longer))
+        whole = F.array(F.struct(F.col("entity").alias("mention"), "surrogate"))
+        parts = F.when(F.col("entity").contains("@"), whole).otherwise(F.concat(whole, _mentions(F.col("entity"), F.col("surrogate"))))
+        shared = drawn.select(F.inline(parts)).groupBy("surrogate").agg(F.min("mention").alias("a"), F.max("mention").alias("b")).where("a != b")
         if shared.isEmpty():
             return longer
         longer = 2 * longer + 2
@@ -213,16 +240,27 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """``docs`` with surrogates in its texts, and ``n_replaced``, their number.
 
     Replaced are mail addresses, IP addresses, phone, social security and card numbers, and names
-    that follow a title. Format, country code, card brand, title, gender and script stay. Equal
+    that follow a title, also where they or parts of them stand without it in the same text. Format, country code, card brand, title, gender and script stay. Equal
     entities get equal surrogates under one ``key``, different ones get different ones; whoever
     lacks the key can't undo it. All other text stays as it is. A null text stays null with 0
     replaced. Other columns and repeated rows stay; a column named ``n_replaced`` is replaced.
     """
     secret = F.lit(key)
     longer = _drawn_length(docs, text, secret)
-    found = F.when(F.col(text).rlike(_HINT), F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)))
-    between = F.split(F.col("_text"), ENTITY, -1)
-    filled = F.zip_with(between, "_found", lambda gap, entity: F.concat(gap, F.coalesce(surrogate(entity, secret, longer), F.lit(""))))
-    held = docs.withColumns({"_text": F.col(text), "_found": found})
+    names = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(NAME), F.lit(0)))
+    called = F.flatten(F.transform(names, lambda name: _mentions(name, surrogate(name, secret, longer))))
+    held = docs.withColumns({"_text": F.col(text), "_called": F.when(F.col(text).rlike(_TITLE), called)})
+    # In descending order a longer name comes before its beginning.
+    alone = F.array_join(F.sort_array(F.array_distinct(F.transform("_called", lambda x: x.mention)), asc=False), "|")
+    pattern = F.when(F.size("_called") > 0, F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), alone, F.lit(r")(?!\p{L})"))).otherwise(ENTITY)
+    held = held.withColumn("_pattern", pattern)
+    held = held.withColumn("_found", F.when(F.col("_text").rlike(_HINT), F.regexp_extract_all("_text", F.col("_pattern"), F.lit(0))))
+
+    def new(entity: Column) -> Column:
+        return F.coalesce(F.get(F.filter("_called", lambda x: x.mention == entity), F.lit(0)).surrogate, surrogate(entity, secret, longer))
+
+    between = F.split("_text", F.col("_pattern"), -1)
+    filled = F.zip_with(between, "_found", lambda gap, entity: F.concat(gap, F.coalesce(new(entity), F.lit(""))))
     changed = F.when(F.array_size("_found") > 0, F.array_join(filled, "")).otherwise(F.col("_text"))
-    return held.withColumns({text: changed, "n_replaced": F.coalesce(F.array_size("_found"), F.lit(0)).cast("bigint")}).drop("_text", "_found")
+    held = held.withColumns({text: changed, "n_replaced": F.coalesce(F.array_size("_found"), F.lit(0)).cast("bigint")})
+    return held.drop("_text", "_called", "_pattern", "_found")
