@@ -19,6 +19,15 @@ def test_main_text_keeps_the_article_alone():
     assert main_text.main_text(PAGE) == expected
 
 
+def test_short_parts_and_pages_with_a_sidebar_stay():
+    body = "A paragraph that is long enough to count as the text of an article, with a few more words."
+    share = '<ul class="social-share"><li>One</li><li>Two</li><li>Three</li></ul>'
+    assert main_text.main_text(f"<article><h1>Head</h1>{share}<p>{body}</p>{share}<p>End.</p></article>") == f"Head\n{body}\nEnd."
+    assert main_text.main_text(f"<p>{body}</p>{share}<p>Between.</p>{share}<p>{body}</p>") == f"{body}\nBetween.\n{body}"
+    for name in ("content has-sidebar", "no-sidebar"):
+        assert main_text.main_text(f'<div class="{name}"><p>{body}</p><div class="site-footer">Foot</div></div>') == body
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>open <b>tag"), (5, "<nav>only a menu"), (6, "<p>" + "long text " * 5000)]
     found = {r.page_id: r for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, html string")).collect()}

@@ -2,8 +2,9 @@
 
 Markup is stripped block by block. Blocks inside navigation, adverts, forms and the like keep
 their line but lose their text. The text lengths of the lines, summed over a sliding window,
-then rise where the article starts and fall to nothing where it ends; what lies between such
-a surge and dive is kept whole, short paragraphs included.
+then rise where the article starts and fall to nothing where it ends; what lies between the first
+surge and the last dive is kept whole, short paragraphs included, and so is all text of an
+article or main element.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[
 
 #: Elements around text that is not the article's own.
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-#: Words in the class, id or role of such elements.
-_ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|social|share|sharing|related|recommend\w*|comments?|comment-list|"
-    r"disqus|respond|pagination|pager|search|login|toolbar|complementary|contentinfo)(?:$|[\s_-])",
+#: Class names, ids and roles of such elements, each as a whole: has-sidebar is no sidebar.
+_ASIDE_WORD = (
+    r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
+    r"nav[^\W_]*|menu|breadcrumbs?|sidebar|footer|masthead|social|share|sharing|related|recommend[^\W_]*|comments?|"
+    r"disqus|respond|pagination|pager|search|login|toolbar|complementary|contentinfo)"
+)
+_ASIDE_NAME = re.compile(
+    rf"(?:(?:site|page|main|top|bottom|primary|secondary|global|header|post|entry|article|blog|user|mobile|google|{_ASIDE_WORD})[_-]+)*{_ASIDE_WORD}"
+    r"(?:[_-]+(?:container|wrap|wrapper|box|bar|area|section|block|list|links?|items?|icons?|buttons?|form|inner|widget|slot|unit|posts?|articles?|top|bottom|\d+))*",
     re.I,
 )
 #: Elements inside a line of text; every other element ends the line.
@@ -38,10 +43,14 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def text_lines(html: str) -> list[str]:
-    """The text of each block in page order; blocks that are not the article's are empty."""
+def text_lines(html: str) -> tuple[list[str], list[bool]]:
+    """The text of each block in page order, and whether it lies in an article or main element.
+
+    Blocks that are not the article's are empty.
+    """
     page = _RAW.sub(" ", html)
     lines: list[str] = []
+    marked: list[bool] = []
     parts: list[str] = []
     inside, depth, at, articles = "", 0, 0, 0
 
@@ -49,6 +58,7 @@ def text_lines(html: str) -> list[str]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             lines.append("" if inside else text)
+            marked.append(articles > 0)
         parts.clear()
 
     for tag in _TAG.finditer(page):
@@ -71,7 +81,7 @@ def text_lines(html: str) -> list[str]:
             inside, depth = name, 1
     parts.append(page[at:])
     end_line()
-    return lines
+    return lines, marked
 
 
 def _is_aside(name: str, attributes: str, articles: int) -> bool:
@@ -79,11 +89,11 @@ def _is_aside(name: str, attributes: str, articles: int) -> bool:
         return False
     if name in _ASIDE or name == "header" and not articles:
         return True
-    return any(_ASIDE_WORDS.search(value.strip("\"'")) for value in _NAMES.findall(attributes))
+    return any(_ASIDE_NAME.fullmatch(name) for value in _NAMES.findall(attributes) for name in value.strip("\"'").split())
 
 
-def dense_lines(lengths: list[int], window: int = 3, surge: int = 80) -> list[bool]:
-    """Which lines lie between a surge and the dive after it.
+def dense_lines(lengths: list[int], marked: list[bool], window: int = 3, surge: int = 80) -> list[bool]:
+    """Which lines are ``marked`` as the article's or lie between the first surge and the last dive.
 
     A stretch ends where ``window`` lines in a row have no text. It counts if the text of
     some window in it reaches ``surge`` characters; if none does, the one with most text.
@@ -97,16 +107,14 @@ def dense_lines(lengths: list[int], window: int = 3, surge: int = 80) -> list[bo
             stretches.append((start, i))
             start = None
     risen = [s for s in stretches if max(sums[s[0] : s[1]]) >= surge]
-    keep = [False] * len(lengths)
-    for first, last in risen or sorted(stretches, key=lambda s: -sum(lengths[s[0] : s[1]]))[:1]:
-        keep[first:last] = [True] * (last - first)
-    return keep
+    dense = risen or sorted(stretches, key=lambda s: -sum(lengths[s[0] : s[1]]))[:1]
+    return [own or dense != [] and dense[0][0] <= i < dense[-1][1] for i, own in enumerate(marked)]
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The article of a page: its blocks in page order, one a line; empty if there is none."""
-    lines = text_lines(html)
-    return "\n".join(x for x, dense in zip(lines, dense_lines([len(x) for x in lines], window, surge), strict=True) if dense and x)
+    lines, marked = text_lines(html)
+    return "\n".join(x for x, dense in zip(lines, dense_lines([len(x) for x in lines], marked, window, surge), strict=True) if dense and x)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", window: int = 3, surge: int = 80) -> DataFrame:
