@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodeck.llm import decontamination, main_text, maxent, nearest, ngram_join, packing, secret_scan, surrogates, token_counts, toxicity
+from velodeck.llm import (
+    bit_planes, decontamination, main_text, maxent, nearest, ngram_join, packing, secret_scan, shards, surrogates, token_counts, toxicity, whitening,
+)
 from velodeck.llm.encoders import tokenizer_file
 
 #: Surrogates can be undone by whoever knows the key; set your own where that matters.
@@ -94,3 +96,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five embeddings with the highest inner product with every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return nearest.nearest_by_product(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard of eight by its id, and the one it would have of nine."""
+    text = F.coalesce("text", F.lit(""))
+    measured = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shards.assign_shards(measured, 8).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight main components of all, each with unit variance."""
+    return whitening.whiten_vectors(_table(spark, folder, "embeddings"), components=8)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster of sixteen after three rounds of k-means in whole numbers."""
+    return bit_planes.cluster_vectors(_table(spark, folder, "embeddings"), clusters=16, rounds=3)
