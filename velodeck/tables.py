@@ -51,7 +51,7 @@ def shared_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    if not root and sc.master.split("[")[0] == "local":
         # A single-machine session may keep its checkpoints in a fresh local folder.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="velodeck-checkpoints-"))
         root = sc.getCheckpointDir()
