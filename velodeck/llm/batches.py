@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -88,3 +89,33 @@ def with_text_columns(
                 yield pa.RecordBatch.from_arrays(old + new, names=names)
 
     return rows.mapInArrow(run, schema)
+
+
+def filled_table(
+    rows: DataFrame,
+    fill: Callable[[np.ndarray, pa.RecordBatch], None],
+    zero: np.ndarray,
+    combine: np.ufunc,
+    finish: Callable[[np.ndarray], np.ndarray] = lambda block: block,
+) -> np.ndarray:
+    """A table like ``zero`` that every task fills for its own rows, combined over all tasks.
+
+    Tables are cut into blocks, which tasks combine and ``finish``, so the driver gets each block once
+    however many tasks there are.
+    """
+    size, kind, width = len(zero), zero.dtype, 1 << 16
+
+    def run(batches):
+        own = np.zeros(size, kind)
+        for batch in batches:
+            for part in slices(batch, batch.schema.names[0]) if pa.types.is_string(batch.column(0).type) else [batch]:
+                fill(own, part)
+        for first in range(0, size, width):
+            if own[first : first + width].any():
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([own[first : first + width].tobytes()], pa.binary())], names=["first", "cells"])
+
+    blocks = rows.mapInArrow(run, "first bigint, cells binary").rdd.map(lambda r: (r["first"], np.frombuffer(r.cells, kind)))
+    out = np.zeros(size, finish(zero[:1]).dtype)
+    for first, cells in blocks.reduceByKey(combine).mapValues(lambda cells: finish(cells).tobytes()).collect():
+        out[first : first + width] = np.frombuffer(cells, out.dtype)
+    return out

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from velodeck.llm.scratch import Scratch
@@ -29,14 +29,15 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     The graph is turned into stars around the smallest nodes by steps that each use only a
     node's neighbours, so no component is ever gathered in one place.
     """
-    now = scratch.keep(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    now, state = scratch.keep(links), None
     while True:
-        now = scratch.keep(_attach_smaller(_attach_larger(now)))
-        after = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == state:
+        seen = Observation()
+        checksum = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        now = scratch.keep(_attach_smaller(_attach_larger(now)).observe(seen, F.count(F.lit(1)).alias("links"), checksum.alias("checksum")))
+        if seen.get == state:
             break
-        state = after
+        state = seen.get
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

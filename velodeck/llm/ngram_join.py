@@ -14,16 +14,16 @@ the pairs inside a large group are not listed.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velodeck.llm.batches import slices, utf8_texts, with_text_columns
+from velodeck.llm.batches import filled_table, slices, utf8_texts, with_text_columns
 from velodeck.llm.components import connected_components
 from velodeck.llm.scratch import Scratch
 from velodeck.llm.words import SPACES, Words, mix, sequence_hashes
 
-_CELL_BITS = 20
 _SPREAD = 16
 #: How many hubs a document tries to link to in each round before all remaining pairs are compared.
 _TRIES = (1, 6)
@@ -42,39 +42,43 @@ def ngram_sets(words: np.ndarray, ends: np.ndarray, n: int) -> list[np.ndarray]:
     return sets
 
 
-def gram_frequencies(docs: DataFrame, text: str, n: int) -> np.ndarray:
-    """How many documents hold an n-gram of each of 2**20 cells that hashes fall into.
+def gram_levels(docs: DataFrame, text: str, n: int) -> np.ndarray:
+    """How common n-grams are, on a logarithmic scale, by the cell that their hash falls into.
 
-    The array has a fixed size, and tasks add up theirs in a tree. An n-gram that many documents
-    share raises its cell, which is enough to put it late in the order.
+    There is a cell for about every sixteen words of the corpus, up to 2**24 of them. An n-gram that
+    many documents share raises its cell, which is enough to put it late in the order.
     """
+    size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
+    cells = 1 << min(max((size // 96).bit_length(), 12), 24)
+    split = Words(SPACES)
+
+    def count(own: np.ndarray, part: pa.RecordBatch) -> None:
+        found = np.concatenate(ngram_sets(*split(utf8_texts(part, text)), n) or [np.empty(0, np.uint64)])
+        cell, times = np.unique(_cell(found, cells), return_counts=True)
+        own[cell] += times.astype(np.uint32)
+
+    return filled_table(docs.select(text), count, np.zeros(cells, np.uint32), np.add, lambda block: np.minimum(8 * np.log2(block + 1.0), 255).astype(np.uint8))
 
-    def count(batches):
-        split, cells = Words(SPACES), np.zeros(1 << _CELL_BITS, np.int64)
-        for batch in batches:
-            for part in slices(batch, text):
-                found = np.concatenate(ngram_sets(*split(utf8_texts(part, text)), n) or [np.empty(0, np.uint64)])
-                cells += np.bincount((found >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=len(cells))
-        yield pa.RecordBatch.from_arrays([pa.array([cells.astype(np.int32).tobytes()], pa.binary())], names=["cells"])
 
-    parts = docs.select(text).mapInArrow(count, "cells binary").rdd.map(lambda r: np.frombuffer(r.cells, np.int32).astype(np.int64))
-    return parts.treeAggregate(np.zeros(1 << _CELL_BITS, np.int64), np.add, np.add)
+def _cell(grams: np.ndarray, cells: int) -> np.ndarray:
+    """The cell, of a power of two, that the highest bits of a hash name."""
+    return (grams >> np.uint64(65 - cells.bit_length())).astype(np.int64)
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: size and fingerprint of its set, its rare-first prefix and its spread."""
-    shared = docs.sparkSession.sparkContext.broadcast(gram_frequencies(docs, "text", n))
+    shared = docs.sparkSession.sparkContext.broadcast(gram_levels(docs, "text", n))
     fields = {"n": "bigint", "print_1": "bigint", "print_2": "bigint", "prefix": "array<bigint>", "spread": "array<int>"}
 
     def start():
-        split, cells = Words(SPACES), shared.value
+        split, levels = Words(SPACES), shared.value
 
         def columns(part):
             sets = ngram_sets(*split(utf8_texts(part, "text")), n)
             prints = [[int(np.bitwise_xor.reduce(mix(s + np.uint64(k))).astype(np.int64)) for s in sets] for k in (1, 2)]
             prefixes, spreads = [], []
             for s in sets:
-                order = np.lexsort([s, cells[(s >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]])
+                order = np.lexsort([s, levels[_cell(s, len(levels))]])
                 keep = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
                 prefixes.append(s[order[:keep]].astype(np.int64))
                 spreads.append(np.bincount((s & np.uint64(_SPREAD - 1)).astype(np.int64), minlength=_SPREAD))
@@ -92,19 +96,32 @@ def _can_link(percent: int, a: str, b: str) -> F.Column:
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (rest * (100 + percent) >= percent * (n_a + n_b))
 
 
-def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Those of the different pairs (a, b) whose sets are similar enough.
+def _texts_of(pairs: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` without most of those that no pair names.
 
-    Pairs are written before texts are fetched: only the texts that a pair names are moved, and
-    the planner knows from the written size whether to send the pairs to the texts instead.
+    Named ids set bits in a small table that goes to every task, so other texts are dropped where
+    they are read. The few that share a bit find no pair later.
     """
-    spread = members.select("doc", "n", "spread")
-    for side in "ab":
-        pairs = pairs.join(spread.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("spread").alias(f"spread_{side}")), side)
-    common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    pairs = scratch.keep(pairs.where(common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct())
-    named = pairs.select(F.col("a").alias("doc")).union(pairs.select("b"))
-    texts = scratch.keep(docs.join(named, "doc", "left_semi"))
+    bits = 1 << min(max((32 * pairs.count()).bit_length(), 10), 24)
+    cell = F.pmod(F.xxhash64("doc"), F.lit(bits))
+
+    def mark(own: np.ndarray, batch: pa.RecordBatch) -> None:
+        own[np.asarray(batch.column(0))] = 1
+
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(cell)
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(filled_table(named, mark, np.zeros(bits, np.uint8), np.bitwise_or)))
+
+    def is_named(cells: pd.Series) -> pd.Series:
+        at = cells.to_numpy(np.int64)
+        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    is_named.__annotations__ = {"cells": pd.Series, "return": pd.Series}
+    return scratch.keep(docs.where("doc IS NOT NULL").where(F.pandas_udf(is_named, "boolean")(cell)))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Those of the different pairs (a, b) whose sets are similar enough, from their texts."""
+    texts = _texts_of(pairs, docs, scratch)
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("doc").alias(side), F.col("text").alias(f"text_{side}")), side)
 
@@ -121,12 +138,32 @@ def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, n: int, per
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint")
 
 
-def _between_groups(met: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+def _new_pairs(pairs: DataFrame, tried: DataFrame | None, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs that were not verified before and whose sets are spread alike enough."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    if tried is not None:
+        pairs = pairs.join(tried, ["a", "b"], "left_anti")
+    for side in "ab":
+        pairs = pairs.join(members.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("spread").alias(f"spread_{side}")), side)
+    common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    return pairs.where(common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _between_groups(met: DataFrame, groups: DataFrame) -> DataFrame:
     """The n-grams in which documents of different groups meet; ``main`` marks one of the groups."""
     of_gram = Window.partitionBy("gram")
-    left = met.join(groups.select(F.col("node").alias("doc"), F.col("component").alias("group")), "doc")
+    left = met.select("gram", "doc", "n", "at").join(groups, "doc")
     left = left.withColumns({"low": F.min("group").over(of_gram), "high": F.max("group").over(of_gram)}).where("low < high")
-    return scratch.keep(left.select("gram", "doc", "n", "at", "group", (F.col("group") == F.col("low")).alias("main")))
+    return left.select("gram", "doc", "n", "at", "group", (F.col("group") == F.col("low")).alias("main"))
+
+
+def _merged(groups: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``groups`` after those that ``links`` connect became one."""
+    for side in "ab":
+        links = links.join(groups.select(F.col("doc").alias(side), F.col("group").alias(f"group_{side}")), side)
+    joined = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), scratch)
+    moved = groups.join(joined.withColumnRenamed("node", "group"), "group", "left")
+    return scratch.keep(moved.select("doc", F.coalesce("component", "group").alias("group")))
 
 
 def _hub_pairs(left: DataFrame, percent: int, tries: int) -> DataFrame:
@@ -165,24 +202,25 @@ def similar_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text",
         # Sets that are equal share one node: the smallest id among them.
         nodes = signatures.join(classes, equal).where("doc = first").select("doc", "n", "prefix", "spread")
 
+        # In order of size a document's best partners in an n-gram are its neighbours.
         met = nodes.select("doc", "n", F.posexplode("prefix").alias("at", "gram"))
-        by_gram = Window.partitionBy("gram").orderBy("doc")
-        met = met.withColumns({"next": F.lead("doc").over(by_gram), "last": F.lag("doc").over(by_gram)})
-        met = scratch.keep(met.where("next IS NOT NULL OR last IS NOT NULL").select("gram", "doc", "n", "at"))
+        by_size = Window.partitionBy("gram").orderBy("n", "doc")
+        met = met.withColumns({"next": F.lead("n").over(by_size), "last": F.lag("n").over(by_size)})
+        met = scratch.keep(met.where(f"100 * n >= {percent} * next OR 100 * last >= {percent} * n").select("gram", "doc", "n", "at"))
 
         members = scratch.keep(nodes.select("doc", "n", "spread").join(met.select("doc").distinct(), "doc"))
-
-        groups = scratch.keep(members.select(F.col("doc").alias("node"), F.col("doc").alias("component")))
+        groups, tried = members.select("doc", F.col("doc").alias("group")).distinct(), None
         for tries in (*_TRIES, None):
-            left = _between_groups(met, groups, scratch)
-            pairs = _all_pairs(left, percent) if tries is None else _hub_pairs(left, percent, tries)
-            links = scratch.keep(_verified(pairs, members, docs, n, percent, scratch))
+            met = scratch.keep(_between_groups(met, groups))
+            pairs = _all_pairs(met, percent) if tries is None else _hub_pairs(met, percent, tries)
+            pairs = scratch.keep(_new_pairs(pairs, tried, members, percent))
+            tried = pairs if tried is None else tried.union(pairs)
+            links = scratch.keep(_verified(pairs, docs, n, percent, scratch))
             if not links.isEmpty():
-                known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                groups = groups.select("node").join(connected_components(links.union(known), scratch), "node", "left")
-                groups = scratch.keep(groups.select("node", F.coalesce("component", "node").alias("component")))
+                groups = _merged(groups, links, scratch)
 
-        found = signatures.select("doc", *equal).join(classes, equal, "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
+        groups = groups.select(F.col("doc").alias("first"), F.col("group").alias("component"))
+        found = signatures.select("doc", *equal).join(classes, equal, "left").join(groups, "first", "left")
         return scratch.result(
             found.select(F.col("doc").alias(id_), F.col("n").alias("n_shingles"), F.when(F.col("doc").isNotNull(), F.coalesce("component", "first", "doc")).alias("component_id"))
         )
