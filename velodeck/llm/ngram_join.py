@@ -45,11 +45,11 @@ def ngram_sets(words: np.ndarray, ends: np.ndarray, n: int) -> list[np.ndarray]:
 def gram_levels(docs: DataFrame, text: str, n: int) -> np.ndarray:
     """How common n-grams are, on a logarithmic scale, by the cell that their hash falls into.
 
-    There is a cell for about every sixteen words of the corpus, up to 2**24 of them. An n-gram that
+    There is a cell for every fifty to a hundred words of the corpus, up to 2**22 of them. An n-gram that
     many documents share raises its cell, which is enough to put it late in the order.
     """
     size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    cells = 1 << min(max((size // 96).bit_length(), 12), 24)
+    cells = 1 << min(max((size // 600).bit_length(), 12), 22)
     split = Words(SPACES)
 
     def count(own: np.ndarray, part: pa.RecordBatch) -> None:
