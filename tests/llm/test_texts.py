@@ -112,3 +112,15 @@ def test_european_phones_and_names_without_title_are_replaced(spark):
     text, n = found[-1]
     given, family = re.search(r"Mr\. (\w+) (\w+) left", text).groups()
     assert text == names.replace("Smithson", "#").replace("Smith", family).replace("John", given).replace("#", "Smithson") and n == 5
+
+
+def test_several_given_names_have_a_surrogate_each(spark):
+    # All persons are made up for the test.
+    texts = ["Mr. John Paul Smith left. Paul came back, John too.", "Mr. John Karl Theodor Weber and Frau Anna-Lena Weber", None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    found = [r.text for r in surrogates.replace_personal_data(docs, "a key").orderBy("i").collect()]
+    john, paul, smith = re.match(r"Mr\. (\w+) (\w+) (\w+) left", found[0]).groups()
+    assert found[0] == f"Mr. {john} {paul} {smith} left. {paul} came back, {john} too."
+    assert len({john, paul, smith}) == 3 and found[1].split()[1] == john
+    assert found[2:] == texts[2:]
+    assert surrogates.replace_personal_data(docs.limit(0), "a key").count() == 0

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velodeck.llm.scratch import Scratch
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)"
@@ -143,17 +145,23 @@ def _syllables(script: str, digest: Column, n: int) -> Column:
     return F.array_join(picks, "")
 
 
+def _given_name(word: Column, male: Column, script: str, key: Column, longer: int) -> Column:
+    """A first name that follows from the one it replaces, the same for all who bear it."""
+    names = F.when(male, F.array(*[F.lit(x) for x in FIRST_NAMES[script, True]])).otherwise(F.array(*[F.lit(x) for x in FIRST_NAMES[script, False]]))
+    pick = (_number(_digest(key, F.lit("given"), word)) % len(FIRST_NAMES[script, True]) + 1).cast("int")
+    more = _syllables(script, _digest(key, F.lit("more"), word), longer) if longer else F.lit("")
+    return F.concat(F.element_at(names, pick), more)
+
+
 def _name(entity: Column, key: Column, longer: int) -> Column:
+    """Title, one surrogate for each given name, and one for the family name."""
     words = F.split(entity, "[ -]")
-    title, family = F.element_at(words, 1), F.element_at(words, -1)
+    title, given, family = F.element_at(words, 1), F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), F.element_at(words, -1)
     male = F.regexp_replace(title, "[.]", "").isin(MALE_TITLES)
 
     def drawn(script: str) -> Column:
-        names = F.when(male, F.array(*[F.lit(x) for x in FIRST_NAMES[script, True]])).otherwise(F.array(*[F.lit(x) for x in FIRST_NAMES[script, False]]))
-        pick = (_number(_digest(key, F.lit("given"), entity)) % len(FIRST_NAMES[script, True]) + 1).cast("int")
-        more = _syllables(script, _digest(key, F.lit("more"), entity), longer) if longer else F.lit("")
-        first = F.when(F.size(words) < 3, "").otherwise(F.concat(F.element_at(names, pick), more, F.lit(" ")))
-        return F.concat(title, F.lit(" "), first, F.initcap(_syllables(script, _digest(key, F.lit("family"), family), 6 + longer)))
+        first = F.transform(given, lambda word: _given_name(word, male, script, key, longer))
+        return F.concat_ws(" ", title, first, F.initcap(_syllables(script, _digest(key, F.lit("family"), family), 6 + longer)))
 
     return F.when(family.rlike(r"\p{IsCyrillic}"), drawn("Cyrillic")).when(family.rlike(r"\p{IsGreek}"), drawn("Greek")).otherwise(drawn("Latin"))
 
@@ -211,7 +219,7 @@ def _mentions(name: Column, new: Column) -> Column:
     words, drawn = F.split(name, "[ -]"), F.split(new, " ")
     pair = lambda mention, part: F.struct(mention.alias("mention"), part.alias("surrogate"))
     whole = pair(F.regexp_replace(name, "^[^ ]+ ", ""), F.regexp_replace(new, "^[^ ]+ ", ""))
-    given = F.transform(F.slice(words, F.lit(2), F.size(words) - 2), lambda word: pair(word, F.element_at(drawn, 2)))
+    given = F.transform(F.slice(words, F.lit(2), F.size(words) - 2), lambda word, i: pair(word, F.element_at(drawn, i + 2)))
     return F.concat(F.array(whole, pair(F.element_at(words, -1), F.element_at(drawn, -1))), given)
 
 
@@ -219,21 +227,23 @@ def _drawn_length(docs: DataFrame, text: str, key: Column) -> int:
     """How much longer hashed surrogates must be for different entities never to share one.
 
     Compares the different mail addresses and names of the corpus, and the parts of names that
-    can stand alone, with their surrogates.
+    can stand alone, with their surrogates. Every part has a surrogate that follows from it alone
+    and gets more letters in each round, so the search ends.
     """
     hashed = rf"{MAIL}|{NAME}"
     docs = docs.where(F.col(text).rlike(f"@|{_TITLE}"))
     found = docs.select(F.explode(F.regexp_extract_all(text, F.lit(hashed), F.lit(0))).alias("entity"))
     found = found.select(F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity")).distinct()
-    longer = 0
-    while True:
-        drawn = found.withColumn("surrogate", surrogate(F.col("entity"), key, longer))
-        whole = F.array(F.struct(F.col("entity").alias("mention"), "surrogate"))
-        parts = F.when(F.col("entity").contains("@"), whole).otherwise(F.concat(whole, _mentions(F.col("entity"), F.col("surrogate"))))
-        shared = drawn.select(F.inline(parts)).groupBy("surrogate").agg(F.min("mention").alias("a"), F.max("mention").alias("b")).where("a != b")
-        if shared.isEmpty():
-            return longer
-        longer = 2 * longer + 2
+    with Scratch(docs.sparkSession, "surrogates") as scratch:
+        found, longer = scratch.keep(found), 0
+        while True:
+            drawn = found.withColumn("surrogate", surrogate(F.col("entity"), key, longer))
+            whole = F.array(F.struct(F.col("entity").alias("mention"), "surrogate"))
+            parts = F.when(F.col("entity").contains("@"), whole).otherwise(F.concat(whole, _mentions(F.col("entity"), F.col("surrogate"))))
+            shared = drawn.select(F.inline(parts)).groupBy("surrogate").agg(F.min("mention").alias("a"), F.max("mention").alias("b")).where("a != b")
+            if shared.isEmpty():
+                return longer
+            longer = 2 * longer + 2
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
