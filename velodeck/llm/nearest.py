@@ -9,6 +9,8 @@ locally in numpy and merged.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,18 +18,7 @@ from pyspark.sql import functions as F
 
 from velodeck.llm.batches import schema_with
 from velodeck.llm.scratch import Scratch
-
-_WIDE = 1 << 20
-
-
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A list column as rows of whole numbers; short vectors end in zeros."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    sizes = np.asarray(column.value_lengths())
-    out = np.zeros((len(column), width))
-    out[np.arange(width) < sizes[:, None]] = np.asarray(column.flatten())
-    return out
-
+from velodeck.llm.vectors import is_finite, matrix
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the ``k`` highest scores of one query, ties to the smaller id."""
@@ -40,33 +31,33 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 def nearest_by_product(
     vectors: DataFrame, queries: DataFrame, id_: str = "vec_id", vector: str = "embedding",
-    k: int = 5, scale: int = 256, pivots: int = 24, block: int = 20_000,
+    k: int = 5, scale: int = 256, pivots: int | None = None, block: int = 20_000,
 ) -> DataFrame:
     """The ``k`` vectors with the highest inner product with each query: ``query_id``, ``rank``
     (from 1), the id and ``score``.
 
-    Components count as floor(``scale`` * x) and scores are exact whole numbers; ties go to the
-    smaller id. A vector is never its own neighbour: rows with the query's id don't count. If
-    there are fewer others, all are returned. Vectors that are null or hold a null, a NaN, an
-    infinite component or one beyond 2**20, and rows without an id, take no part. Of rows that
-    share an id, the smallest vector counts. A shorter vector counts as if zeros followed.
+    Components count as floor(``scale`` * x), up to 2**63 in size, and scores are exact whole numbers
+    up to the same size; ties go to the smaller id. A vector is never its own neighbour: rows with
+    the query's id don't count. If there are fewer others, all are returned. Vectors that are null or
+    hold a null, a NaN or an infinite component, and rows without an id, take no part. Each different
+    vector of an id counts; of queries that share an id, the smallest asks. A shorter vector counts as if
+    zeros followed. By default the number of ``pivots`` grows with the data, from 24 to 512.
     """
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < _WIDE))
 
     def whole(df: DataFrame) -> DataFrame:
         numbers = F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double")))
-        return df.where(F.col(id_).isNotNull() & usable).select(F.col(id_).cast("bigint").alias("id"), numbers.alias("v")).groupBy("id").agg(F.min("v").alias("v"))
+        return df.where(F.col(id_).isNotNull() & is_finite(vector)).select(F.col(id_).cast("bigint").alias("id"), numbers.alias("v"))
 
     context = vectors.sparkSession.sparkContext
     with Scratch(vectors.sparkSession, "nearest") as scratch:
         # Of equal vectors only the first k + 1 ids can ever be among the neighbours.
         equal = Window.partitionBy("v").orderBy("id")
-        data = scratch.keep(whole(vectors).withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1).drop("n"))
-        squares = F.aggregate("v", F.lit(0).cast("bigint"), lambda s, x: s + x * x)
-        width, longest = data.agg(F.max(F.size("v")), F.max(squares)).first()
+        data = scratch.keep(whole(vectors).distinct().withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1).drop("n"))
+        squares = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+        width, longest, count = data.agg(F.max(F.size("v")), F.max(squares), F.count("*")).first()
         width, longest = width or 0, float(longest or 0)
-        chosen = data.orderBy(F.xxhash64("id"), "id").limit(pivots).toArrow()
-        centres = _matrix(chosen.column("v"), width)
+        chosen = data.orderBy(F.xxhash64("id"), "id").limit(pivots or min(max(isqrt(count) // 2, 24), 512)).toArrow()
+        centres = matrix(chosen.column("v").combine_chunks(), width).astype(float)
         centres = np.hstack([centres, np.sqrt(np.maximum(longest - (centres**2).sum(axis=1), 0))[:, None]])
         shared = context.broadcast((centres, width, longest))
 
@@ -80,7 +71,7 @@ def nearest_by_product(
             _, wide, top = shared.value
             for batch in batches:
                 if batch.num_rows:
-                    points = _matrix(batch.column(1), wide)
+                    points = matrix(batch.column(1), wide).astype(float)
                     away = distances(points, np.sqrt(np.maximum(top - (points**2).sum(axis=1), 0)))
                     cell = away.argmin(axis=1)
                     new = [pa.array(cell.astype(np.int32)), pa.array(away[np.arange(len(cell)), cell])]
@@ -94,18 +85,18 @@ def nearest_by_product(
         reach = context.broadcast((summary, close, blocks))
 
         def route(batches):
-            _, wide, _ = shared.value
+            _, wide, top = shared.value
             cell_summary, closest, parts = reach.value
-            for batch in batches:
-                if not batch.num_rows or not len(cell_summary):
+            for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
+                if not len(cell_summary):
                     continue
-                points = _matrix(batch.column(1), wide)
+                points = matrix(batch.column(1), wide).astype(float)
                 away = distances(points, np.zeros(len(points)))
                 # The k + 1 nearest by way of the pivots; one of them can be the query itself.
                 through = away[:, closest["cell"]] + closest["away"].to_numpy()
                 bound = np.partition(through, k, axis=1)[:, k] if through.shape[1] > k else np.full(len(points), np.inf)
                 least = away[:, cell_summary["cell"]] - cell_summary["radius"].to_numpy()
-                query, at = np.nonzero(least <= bound[:, None] * (1 + 1e-9) + 1e-3)
+                query, at = np.nonzero(least <= bound[:, None] * (1 + 1e-9) + 1e-3 + 1e-6 * np.sqrt(top + (points**2).sum(axis=1))[:, None])
                 cell = cell_summary["cell"].to_numpy()[at]
                 copies = np.array([parts[int(c)] for c in cell], np.int64)
                 part = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
@@ -113,7 +104,7 @@ def nearest_by_product(
                 new = [pa.array(np.repeat(cell, copies).astype(np.int32)), pa.array(part.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *new], names=["id", "v", "cell", "part"])
 
-        asked = whole(queries)
+        asked = whole(queries).groupBy("id").agg(F.min("v").alias("v"))
         sent = scratch.keep(asked.mapInArrow(route, schema_with(asked, ["id", "v"], {"cell": "int", "part": "int"})))
         # Queries meet the data of a cell in blocks too, so no task holds more than two blocks.
         most = {(r.cell, r.part): -(-r["count"] // block) for r in sent.groupBy("cell", "part").count().collect()}
@@ -127,8 +118,8 @@ def nearest_by_product(
         def solve(points: pa.Table, questions: pa.Table) -> pa.Table:
             wide = shared.value[1]
             ids, own = np.asarray(points.column("id")), np.asarray(questions.column("id"))
-            table, out = _matrix(points.column("v"), wide), []
-            asked_for = _matrix(questions.column("v"), wide)
+            table, asked_for = (matrix(t.column("v").combine_chunks(), wide) for t in (points, questions))
+            out = []
             for first in range(0, len(own) if len(ids) else 0, 256):
                 some = slice(first, first + 256)
                 scores = _products(asked_for[some], table)
@@ -147,7 +138,12 @@ def nearest_by_product(
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of rows of whole numbers."""
-    if not a.size or not b.size or np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53:
-        return (a @ b.T).astype(np.int64)
-    return a.astype(np.int64) @ b.astype(np.int64).T
+    """Exact inner products of rows of whole numbers; those that don't fit 64 bits become the largest that do."""
+    if not a.size or not b.size:
+        return np.zeros((len(a), len(b)), np.int64)
+    most = float(np.abs(a.astype(float)).max()) * float(np.abs(b.astype(float)).max()) * a.shape[1]
+    if most < 2**53:
+        return (a.astype(float) @ b.astype(float).T).astype(np.int64)
+    if most < 2**62:
+        return a @ b.T
+    return np.clip(a.astype(object) @ b.astype(object).T, -(2**63), 2**63 - 1).astype(np.int64)
