@@ -73,3 +73,16 @@ def test_benchmark_words_equal_a_plain_search(spark):
         found = decontamination.benchmark_matches(docs, bench, block_bytes=block_bytes).collect()
         assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found) == expected
     assert {r.n_hit for r in decontamination.benchmark_matches(docs, bench.limit(0)).collect()} == {0}
+
+
+def test_each_pair_is_verified_once(spark, monkeypatch):
+    verified, verify = [], ngram_join._verified
+
+    def seen(pairs, *rest):
+        verified.extend(map(tuple, pairs.collect()))
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_verified", seen)
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(4))), "doc_id bigint, text string")
+    ngram_join.similar_documents(docs).count()
+    assert verified and len(verified) == len(set(verified)) and all(a < b for a, b in verified)

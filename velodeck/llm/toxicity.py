@@ -47,9 +47,6 @@ class ToxicityModel:
 
     words: np.ndarray
     word_values: np.ndarray
-    other_word: float
-    contexts: np.ndarray
-    context_values: np.ndarray
     pairs: np.ndarray
     pair_values: np.ndarray
     passage: int
@@ -57,10 +54,9 @@ class ToxicityModel:
 
     def features(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Per text: 1, the mean difference over the text, and that of its most toxic passage."""
-        before, pairs = _pairs(words, ends)
-        backed_off = _look_up(self.contexts, self.context_values, before, 0.0) + _look_up(self.words, self.word_values, words, self.other_word)
+        _, pairs = _pairs(words, ends)
         known = _look_up(self.pairs, self.pair_values, pairs, np.nan)
-        values = np.where(np.isnan(known), backed_off, known)
+        values = np.where(np.isnan(known), _look_up(self.words, self.word_values, words, 0.0), known)
         out = np.zeros((len(ends) - 1, 3))
         out[:, 0] = 1
         sums = np.concatenate([[0.0], np.cumsum(values)])
@@ -114,7 +110,7 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) ->
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id_: str = "doc_id", text: str = "text", label: str = "toxic",
-    per_class: int = 8000, discount: float = 3.0, passage: int = 2,
+    per_class: int = 8000, discount: float = 3.0, trust: float = 1000.0, passage: int = 2,
 ) -> ToxicityModel:
     """A model from the documents that ``labels`` marks 1 (toxic) or 0.
 
@@ -137,7 +133,7 @@ def learn_toxicity(
         if set(sums.index) != {0, 1}:
             prior = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
             none, value = np.empty(0, np.uint64), np.empty(0)
-            return ToxicityModel(none, value, 0.0, none, value, none, value, passage, np.array([np.log(prior / (1 - prior)), 0.0, 0.0]))
+            return ToxicityModel(none, value, none, value, passage, np.array([np.log(prior / (1 - prior)), 0.0, 0.0]))
         total, rest = (sums.loc[[0, 1], c].to_numpy(float)[:, None] for c in ("n", "rest"))
 
         # Words and pairs in more contexts than the discount have values of their own, as have the
@@ -147,13 +143,14 @@ def learn_toxicity(
         keys, counts = _by_class(seen.join(frequent, "w2").toPandas(), "w2", ["n"])
         shared = counts["n"].sum(axis=0) / total.sum()
         chance = (np.maximum(counts["n"] - discount, 0) + rest * shared) / total
-        word_values, other = np.log(chance[1] / chance[0]), float(np.log(rest[1] / total[1] * total[0] / rest[0])[0])
+        # A word that only the shared counts speak for is neutral, whatever the classes' sizes.
+        neutral = float(np.log(rest[1] / total[1] * total[0] / rest[0])[0])
+        word_values = np.log(chance[1] / chance[0]) - neutral
 
         pairs = n.join(kept, ["w1", "w2"]).toPandas()
         starts = n.join(kept.select("w1").distinct(), "w1").groupBy("toxic", "w1")
         context, found = _by_class(starts.agg(F.sum("n").alias("n"), F.sum(F.least("n", F.lit(discount))).alias("rest")).toPandas(), "w1", ["n", "rest"])
-        backoff = np.where(found["n"] > 0, found["rest"] / np.maximum(found["n"], 1), 1.0)
-        model = ToxicityModel(keys, word_values, other, context, np.log(backoff[1] / backoff[0]), np.empty(0, np.uint64), np.empty(0), passage, np.zeros(3))
+        model = ToxicityModel(keys, word_values, np.empty(0, np.uint64), np.empty(0), passage, np.zeros(3))
         if len(pairs):
             both = pairs[["w1", "w2"]].to_numpy(np.int64).astype(np.uint64)
             pairs["pair"] = sequence_hashes(both.ravel(), 2)[::2].astype(np.int64)
@@ -163,9 +160,11 @@ def learn_toxicity(
             first, second = (ends[c].to_numpy(np.int64).astype(np.uint64)[order] for c in ("w1", "w2"))
             at = np.searchsorted(context, first)
             lower = np.stack([_look_up(keys, chance[c], second, 0.0) for c in (0, 1)])
-            size = found["n"][:, at]
-            full = np.where(size > 0, (np.maximum(n_pair["n"] - discount, 0) + found["rest"][:, at] * lower) / np.maximum(size, 1), lower)
-            model.pairs, model.pair_values = pair, np.log(full[1] / full[0])
+            # The word's own chance also counts as if it had been seen ``trust`` times after the first word,
+            # so few sightings in one class don't outweigh it. A pair is neutral like a word.
+            size, rest = found["n"][:, at] + trust, found["rest"][:, at] + trust
+            full = (np.maximum(n_pair["n"] - discount, 0) + rest * lower) / size
+            model.pairs, model.pair_values = pair, np.log(full[1] / full[0] * (rest[0] / size[0]) / (rest[1] / size[1])) - neutral
 
         def measure(batches):
             split = Words(PUNCTUATION)
@@ -177,7 +176,8 @@ def learn_toxicity(
 
         held = sample.where("fold = 0").mapInArrow(measure, "toxic int, f0 double, f1 double, f2 double").toPandas()
     toxic = held["toxic"].to_numpy(float)
-    weight = np.where(toxic == 1, totals[1] / max(toxic.sum(), 1), totals[0] / max((1 - toxic).sum(), 1)) * len(toxic) / sum(totals.values())
+    # Both classes weigh the same, so 0.5 is where a text speaks as much for one as for the other.
+    weight = np.where(toxic == 1, 0.5 / max(toxic.sum(), 1), 0.5 / max((1 - toxic).sum(), 1)) * len(toxic)
     model.weights = _fit_weights(held[["f0", "f1", "f2"]].to_numpy(float), toxic, weight)
     return model
 
