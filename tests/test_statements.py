@@ -30,14 +30,17 @@ def test_query_matches_statement(spark, name, folder):
 
 def test_queries_without_statement():
     # The approximate percentile, the encoded messages (free field order), the event-time
-    # windows, the forecast and the jobs over several feeds are checked by their own tests.
+    # windows, the forecast, the moves, the flows and the jobs over several feeds are checked by their own tests.
     assert sorted(set(RUNNERS) - set(STATEMENTS)) == [
         "consolidate_history",
         "forecast_station_bikes",
         "hourly_zone_load_approx",
         "publish_observations",
+        "rebalancing_plan",
         "rebuild_results_from_lines",
+        "zone_load_rolling_week",
         "zone_load_windows_stream",
+        "zone_trip_flows",
     ]
 
 

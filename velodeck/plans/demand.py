@@ -51,23 +51,52 @@ def zone_service_level(obs: DataFrame, zones: DataFrame, longest: int = settings
     return totals.where("open_s > 0").select("day", "quartier", "open_s", "empty_s", "full_s", share.alias("service_pct"))
 
 
-def hourly_zone_trips(obs: DataFrame, zones: DataFrame, longest: int = settings.HOLD_SECONDS) -> DataFrame:
-    """Per hour of day and zone: bikes taken and returned between consecutive readings.
+def reading_pairs(obs: DataFrame, longest: int = settings.HOLD_SECONDS) -> DataFrame:
+    """Consecutive readings with a bike count, at most ``longest`` seconds apart.
 
-    A fall in a station's bikes counts as bikes taken, a rise as bikes returned, at the hour and
-    place of the later reading. Readings without a bike count are skipped, and pairs more than
-    ``longest`` seconds apart are left out. ``observed_s`` is the time that the pairs cover.
+    One row per pair: its station, the hour and place of the later reading, the ``gap`` in seconds,
+    the bikes ``taken`` (a fall of the count) and ``returned`` (a rise), and whether the station was
+    ``empty`` or ``full`` during the gap.
     """
     counted = located_readings(obs).where(F.col("available_bikes").isNotNull())
     gap, change = F.col("t") - F.col("prev_t"), F.col("available_bikes") - F.col("prev_available_bikes")
-    pairs = with_previous(counted, ["t", "available_bikes"]).where(gap <= longest)
-    rows = pairs.select("lat", "lng", hour_of_day(F.col("t")).alias("heure"), gap.alias("gap"), change.alias("change"))
+    pairs = with_previous(counted, ["t", "available_bikes", "available_bike_stands"]).where(gap <= longest)
+    return pairs.select(
+        "number", hour_of_day(F.col("t")).alias("heure"), "lat", "lng", gap.alias("gap"),
+        F.greatest(-change, F.lit(0)).alias("taken"), F.greatest(change, F.lit(0)).alias("returned"),
+        (F.col("prev_available_bikes") == 0).alias("empty"), F.coalesce(F.col("prev_available_bike_stands") == 0, F.lit(False)).alias("full"),
+    )
+
+
+def hourly_zone_trips(obs: DataFrame, zones: DataFrame, longest: int = settings.HOLD_SECONDS) -> DataFrame:
+    """Per hour of day and zone: bikes taken and returned between consecutive readings.
+
+    A pair of readings counts at the hour and place of the later one. Readings without a bike count
+    are skipped, and pairs more than ``longest`` seconds apart are left out. ``observed_s`` is the
+    time that the pairs cover.
+    """
     return (
-        assign_zone(rows, zones, "lat", "lng")
+        assign_zone(reading_pairs(obs, longest), zones, "lat", "lng")
         .groupBy("heure", "quartier")
-        .agg(
-            F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
-            F.sum(F.greatest(F.col("change"), F.lit(0))).alias("returned"),
-            F.sum("gap").alias("observed_s"),
-        )
+        .agg(F.sum("taken").alias("taken"), F.sum("returned").alias("returned"), F.sum("gap").alias("observed_s"))
+    )
+
+
+def station_lost_trips(obs: DataFrame, longest: int = settings.HOLD_SECONDS) -> DataFrame:
+    """Per station: bikes taken and returned, and how many more would have been.
+
+    While a station is empty nobody can take a bike there. The loss is what is taken in the same
+    hour of day while it holds bikes, per second, times the seconds it was empty; the same goes for
+    bikes returned and a full station. Hours in which it was always empty (or full) add nothing.
+    """
+    part = lambda condition, value: F.sum(F.when(condition, F.col(value)).otherwise(0))
+    hours = reading_pairs(obs, longest).groupBy("number", "heure").agg(
+        F.sum("taken").alias("taken"), F.sum("returned").alias("returned"),
+        part(F.col("empty"), "gap").alias("empty_s"), part(~F.col("empty"), "gap").alias("stocked_s"), part(~F.col("empty"), "taken").alias("stocked_taken"),
+        part(F.col("full"), "gap").alias("full_s"), part(~F.col("full"), "gap").alias("open_s"), part(~F.col("full"), "returned").alias("open_returned"),
+    )
+    lost = lambda trips, usable, blocked: F.sum(F.coalesce(F.try_divide(F.col(trips), F.col(usable)) * F.col(blocked), F.lit(0.0)))
+    return hours.groupBy("number").agg(
+        *[F.sum(c).alias(c) for c in ("taken", "returned", "empty_s", "full_s")],
+        lost("stocked_taken", "stocked_s", "empty_s").alias("lost_taken"), lost("open_returned", "open_s", "full_s").alias("lost_returned"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velodeck.plans import audits, consolidation, demand, diagnostics, forecast, jobs, reports
+from velodeck.plans import audits, consolidation, demand, diagnostics, flows, forecast, jobs, load_summaries, rebalancing, reports, shifts
 from velodeck.tables import (
     FEED_LINES,
     FEED_MESSAGES,
@@ -439,3 +439,32 @@ def rebuild_results_from_lines(spark: SparkSession, folder: str, as_of: int = RE
 
     work = new_work_dir(spark, "rebuild_results_from_lines")
     return lake.rebuild_results(spark, read_table(spark, folder, FEED_LINES), zone_boxes(spark, folder), work, as_of)
+
+
+def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes to move now, from stations within two kilometres to stations that have run empty."""
+    return rebalancing.rebalancing_plan(observations(spark, folder))
+
+
+def station_lost_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: bikes taken and returned, and how many more would have been were it never
+    empty or full.
+    """
+    return demand.station_lost_trips(observations(spark, folder))
+
+
+def station_load_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the days from which its load stays a fifth above or below what it was."""
+    return shifts.station_load_shifts(observations(spark, folder))
+
+
+def zone_trip_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day, trips from zone to zone, fitted to the bikes taken and returned."""
+    return flows.zone_trip_flows(observations(spark, folder), zone_boxes(spark, folder))
+
+
+def zone_load_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and zone: the load of the past seven days, from stored summaries of each day."""
+    path = f"{new_work_dir(spark, 'zone_load_rolling_week')}/summaries"
+    load_summaries.store_load_summaries(observations(spark, folder), zone_boxes(spark, folder), path)
+    return load_summaries.rolling_load(spark.read.parquet(path))

@@ -47,3 +47,9 @@ ANOMALY_TYPES = ["NO_UPDATE", "ZERO_BIKES", "FULL_STANDS"]
 HOLD_SECONDS = 1800
 # How far ahead bikes are forecast, and the past that a forecast smooths over, in seconds.
 FORECAST_SECONDS = 1800
+# Radius of the sphere that distances are measured on, and how far bikes are moved, in metres.
+EARTH_RADIUS_M = 6371000.0
+MOVE_METRES = 2000
+# Change of the mean daily load that counts as a shift, and the days compared before and from it on.
+SHIFT_LOAD = 0.2
+SHIFT_DAYS = 3

@@ -63,3 +63,12 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path below the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/velodeck/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed into the shared checkpoint folder: steps after it start from its files."""
+    sc = df.sparkSession.sparkContext
+    root = shared_root(df.sparkSession)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint()
