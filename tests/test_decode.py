@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from velodeck.sources import feeds
+from velodeck.sources import feeds, topics
 
 # A made-up observation that every test below varies.
 GOOD = {
@@ -126,7 +126,7 @@ def test_publish_round_trip(spark):
     from fixture import observations
 
     obs = observations(spark)
-    encoded = feeds.encode_messages(obs)
+    encoded = topics.encode_messages(obs)
     records = encoded.select(
         "key", "value", "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),

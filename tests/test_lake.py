@@ -40,10 +40,11 @@ def test_result_tsv_round_trip(spark):
 def test_register_is_idempotent(spark):
     work = scratch()
     lake.append_json_lines(observations(spark), f"{work}/raw/a")
+    spark.createDataFrame([('{"number": 1, "avail',), ("",)], "value string").write.text(f"{work}/raw/torn")
     paths = lake.run_lake_jobs(spark, f"{work}/raw", zones(spark), f"{work}/lake", AS_OF)
     assert sorted(paths) == ["anomalies", "heatmap", "horaire_quartier", "load_metrics"]
-    first = sorted(map(tuple, lake.register_lake_tables(spark, f"{work}/raw", f"{work}/lake", "lake_test").collect()))
-    again = sorted(map(tuple, lake.register_lake_tables(spark, f"{work}/raw", f"{work}/lake", "lake_test").collect()))
+    first = sorted(map(tuple, lake.register_lake_tables(spark, f"{work}/lake", "lake_test").collect()))
+    again = sorted(map(tuple, lake.register_lake_tables(spark, f"{work}/lake", "lake_test").collect()))
     assert first == again
     assert dict(first) == {"raw_stations": 12, "load_metrics": 3, "anomalies": 5, "horaire_quartier": 7, "heatmap": 4}
     assert spark.sql("SELECT avg_load_factor FROM lake_test.load_metrics WHERE station_id = '105'").first()[0] == 0.95

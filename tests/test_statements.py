@@ -38,6 +38,7 @@ def test_queries_without_statement():
         "publish_observations",
         "rebalancing_plan",
         "rebuild_results_from_lines",
+        "relay_polls",
         "zone_load_rolling_week",
         "zone_load_windows_stream",
         "zone_trip_flows",

@@ -207,7 +207,7 @@ def test_a_new_checkpoint_adds_to_the_landed_history(spark):
 
 def test_a_failed_write_leaves_the_last_table(spark, obs):
     table = f"{scratch()}/t"
-    write = live._write_version(table)
+    write = live.write_version(table)
     for batch_id in range(5):
         write(obs.limit(batch_id + 1), batch_id)
     assert len(merge.versions(spark, table)) == live.KEPT_VERSIONS

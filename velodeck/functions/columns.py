@@ -202,3 +202,8 @@ def compact_amount(amount: Column) -> Column:
 def sample_ratio(valid: Column, total: Column) -> Column:
     """``<valid>/<total>``."""
     return F.concat_ws("/", valid.cast("string"), total.cast("string"))
+
+
+def known_position() -> Column:
+    """The position; one that holds neither coordinate is null."""
+    return F.when(F.col("position.lat").isNotNull() | F.col("position.lng").isNotNull(), F.col("position"))

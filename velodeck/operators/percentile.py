@@ -29,10 +29,17 @@ def nearest_rank(
     counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
         F.count(F.lit(1)).alias("_c"), *[F.sum(col).alias(name) for name, col in sums.items()]
     )
+    return rank_of_counts(counted, keys, value, "_c", p, list(sums), out, count)
+
+
+def rank_of_counts(
+    counted: DataFrame, keys: list[str], value: str, times: str, p: float, sums: list[str], out: str = "percentile", count: str = "n"
+) -> DataFrame:
+    """``nearest_rank`` of rows that were counted before: ``times`` says how often ``value`` occurred."""
     group = Window.partitionBy(*keys)
     upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.select(
-        *keys, value, *sums, F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(group).alias("_n")
+        *keys, value, *sums, F.sum(times).over(upto).alias("_cum"), F.sum(times).over(group).alias("_n")
     )
     rank: Column = F.ceil(F.col("_n") * F.lit(float(p)))
     return ranked.groupBy(*keys).agg(

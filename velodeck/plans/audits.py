@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from velodeck import settings
 from velodeck.functions.columns import (
+    known_position,
     col_bikes,
     col_cap,
     col_free,
@@ -23,13 +24,16 @@ from velodeck.functions.columns import (
 )
 from velodeck.functions.zones import assign_zone
 from velodeck.operators.current import kept_readings, keyed
-from velodeck.operators.sequence import with_previous
+from velodeck.operators.sequence import DAY, with_previous
 from velodeck.schema import READING_COLUMNS
 
 
 def distinct_readings(obs: DataFrame) -> DataFrame:
-    """One row per distinct reading (all columns but the poll time) with first/last poll and count."""
-    return obs.groupBy(*READING_COLUMNS).agg(
+    """One row per distinct reading (all columns but the poll time) with first/last poll and count.
+
+    A position without coordinates is the same as none.
+    """
+    return obs.withColumn("position", known_position()).groupBy(*READING_COLUMNS).agg(
         F.min("collected_at").alias("first_collected"),
         F.max("collected_at").alias("last_collected"),
         F.count(F.lit(1)).alias("polls"),
@@ -41,9 +45,10 @@ def out_of_order_readings(obs: DataFrame) -> DataFrame:
 
     ``prev_max`` is the greatest update time among the station's rows polled strictly
     earlier. Rows are first counted per (station, poll, update time), which collapses a
-    hub's repeats inside each poll before the shuffle; a range frame over those counts
-    gives the running maximum of earlier polls, and each out-of-order count is expanded
-    back into its repeated rows. No raw row is shuffled or joined.
+    hub's repeats inside each poll before the shuffle; a range frame over each
+    day's counts gives the running maximum of earlier polls, to which one row per day carries that
+    of earlier days. Each out-of-order count is expanded back into its repeated rows. No raw row
+    is shuffled or joined, and no task sorts a station's whole history.
     """
     counted = (
         keyed(obs)
@@ -51,10 +56,13 @@ def out_of_order_readings(obs: DataFrame) -> DataFrame:
         .groupBy("number", "collected_at", "last_update")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    earlier = Window.partitionBy("number").orderBy("collected_at").rangeBetween(Window.unboundedPreceding, -1)
-    rows = counted.withColumn("prev_max", F.max("last_update").over(earlier)).where(
-        F.col("last_update") < F.col("prev_max")
-    )
+    counted = counted.withColumn("_day", F.floor(F.col("collected_at") / DAY))
+    earlier = Window.partitionBy("number", "_day").orderBy("collected_at").rangeBetween(Window.unboundedPreceding, -1)
+    days = counted.groupBy("number", "_day").agg(F.max("last_update").alias("_max"))
+    before = Window.partitionBy("number").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("number", "_day", F.max("_max").over(before).alias("_carried"))
+    rows = counted.withColumn("_inside", F.max("last_update").over(earlier)).join(carried, ["number", "_day"])
+    rows = rows.withColumn("prev_max", F.greatest("_inside", "_carried")).where(F.col("last_update") < F.col("prev_max"))
     return rows.select(
         "number",
         "collected_at",

@@ -25,7 +25,7 @@ from velodeck.functions.zones import assign_zone
 from velodeck.operators.admission import admit_anomaly, admit_revenue
 from velodeck.operators.anomalies import with_events
 from velodeck.operators.current import kept_readings, latest_per_station
-from velodeck.operators.sequence import runs_of
+from velodeck.operators.sequence import DAY, runs_of
 
 TREND_COLUMNS = ["number", "last_update", "collected_at", "available_bikes", "available_bike_stands"]
 LATEST_COLUMNS = TREND_COLUMNS
@@ -34,23 +34,18 @@ LATEST_COLUMNS = TREND_COLUMNS
 def availability_trend(obs: DataFrame, seconds: int = settings.TREND_SECONDS) -> DataFrame:
     """Per station: bikes now, bikes at the newest reading at least ``seconds`` older, change.
 
-    Aggregates only: the latest kept reading per station, then the newest kept reading at
-    least ``seconds`` before it (``max_by``, combined map-side). The one-row-per-station
-    limits are joined to the kept readings; adaptive execution broadcasts them when their
-    measured size allows and shuffles both sides otherwise. No window sorts a station's
-    history.
+    The earlier reading is the newest one up to a limit: either on the limit's own day, where readings
+    are joined to it by station and day, or the last of an earlier day, for which one row per station and
+    day is enough. So no task gets a station's whole history.
     """
-    kept = kept_readings(obs, TREND_COLUMNS)
-    latest = kept.groupBy("number").agg(
-        F.max_by(F.struct("t", "available_bikes"), "last_update").alias("_now")
-    )
-    limits = latest.select("number", (F.col("_now.t") - F.lit(int(seconds))).alias("_limit"))
-    earlier = (
-        kept.join(limits, "number")
-        .where(F.col("t") <= F.col("_limit"))
-        .groupBy("number")
-        .agg(F.max_by("available_bikes", "last_update").alias("earlier_bikes"))
-    )
+    kept = kept_readings(obs, TREND_COLUMNS).withColumn("day", F.floor(F.col("t") / DAY))
+    reading = F.struct("t", "available_bikes")
+    days = kept.groupBy("number", "day").agg(F.max("last_update").alias("last_update"), F.max_by(reading, "last_update").alias("_last"))
+    latest = days.groupBy("number").agg(F.max_by("_last", "last_update").alias("_now"))
+    limits = latest.select("number", (F.col("_now.t") - F.lit(int(seconds))).alias("_limit")).withColumn("_day", F.floor(F.col("_limit") / DAY))
+    own_day = kept.join(limits.withColumnRenamed("_day", "day"), ["number", "day"]).where("t <= _limit").select("number", "last_update", "available_bikes")
+    before = days.join(limits, "number").where("day < _day").select("number", "last_update", F.col("_last.available_bikes").alias("available_bikes"))
+    earlier = own_day.union(before).groupBy("number").agg(F.max_by("available_bikes", "last_update").alias("earlier_bikes"))
     rows = latest.select("number", F.col("_now.available_bikes").alias("bikes")).join(earlier, "number", "left")
     delta = F.col("bikes") - F.col("earlier_bikes")
     return rows.select(

@@ -105,7 +105,8 @@ def station_anomalies(obs: DataFrame, as_of: int) -> DataFrame:
     )
 
 
-def _hourly_base(obs: DataFrame, zones: DataFrame, tz: str) -> DataFrame:
+def hourly_rows(obs: DataFrame, zones: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Readings the hourly zone jobs use, with their load factor, day, hour of day and zone."""
     adm = admit_hourly(obs)
     t = epoch_seconds(F.col("last_update"))
     base = adm.select(
@@ -147,14 +148,14 @@ def hourly_zone_load(
     The percentile is exact nearest rank, the ``ceil(p * n)``-th smallest value, found
     from counts per distinct three-digit load factor (``nearest_rank``).
     """
-    return _hourly_aggregate(_hourly_base(obs, zones, tz), ["heure", "quartier"], p, False)
+    return _hourly_aggregate(hourly_rows(obs, zones, tz), ["heure", "quartier"], p, False)
 
 
 def hourly_zone_load_by_day(
     obs: DataFrame, zones: DataFrame, tz: str = "UTC", p: float = settings.LOAD_PERCENTILE
 ) -> DataFrame:
     """``hourly_zone_load`` per calendar day of the update time instead of pooling days."""
-    out = _hourly_aggregate(_hourly_base(obs, zones, tz), ["day", "heure", "quartier"], p, False)
+    out = _hourly_aggregate(hourly_rows(obs, zones, tz), ["day", "heure", "quartier"], p, False)
     return out.select("day", "heure", "quartier", "p95_load", "nb_stations", "capacite_totale")
 
 
@@ -162,7 +163,7 @@ def hourly_zone_load_approx(
     obs: DataFrame, zones: DataFrame, tz: str = "UTC", p: float = settings.LOAD_PERCENTILE
 ) -> DataFrame:
     """``hourly_zone_load`` with a fixed-size quantile sketch for the percentile."""
-    return _hourly_aggregate(_hourly_base(obs, zones, tz), ["heure", "quartier"], p, True)
+    return _hourly_aggregate(hourly_rows(obs, zones, tz), ["heure", "quartier"], p, True)
 
 
 def station_p95_load(obs: DataFrame, p: float = settings.LOAD_PERCENTILE) -> DataFrame:
@@ -186,7 +187,7 @@ def station_hourly_load(obs: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def hourly_zone_capacity(obs: DataFrame, zones: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per hour of day and zone: distinct stations, each counted once at its greatest capacity."""
-    base = _hourly_base(obs, zones, tz).where(F.col("number").isNotNull())
+    base = hourly_rows(obs, zones, tz).where(F.col("number").isNotNull())
     per_station = base.groupBy("heure", "quartier", "number").agg(F.max("bike_stands").alias("cap"))
     return per_station.groupBy("heure", "quartier").agg(
         F.count(F.lit(1)).alias("stations"), F.sum("cap").cast("long").alias("capacity")

@@ -7,9 +7,12 @@ covers, so repeated runs give the same answer.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velodeck.plans import audits, consolidation, demand, diagnostics, flows, forecast, jobs, load_summaries, rebalancing, reports, shifts
+from velodeck.schema import OBSERVATION_COLUMNS
 from velodeck.tables import (
     FEED_LINES,
     FEED_MESSAGES,
@@ -22,6 +25,8 @@ from velodeck.tables import (
     zone_boxes,
 )
 
+log = logging.getLogger(__name__)
+
 # Moment the time-dependent reports measure ages at, unless given (2024-03-18 05:00 UTC).
 REPORT_AS_OF = 1710738000
 # Moment the point-in-time state is taken at, unless given (2024-03-09 16:00 UTC).
@@ -248,10 +253,14 @@ def feed_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed feed lines that are well-typed observations, with their file and line number."""
-    from velodeck.sources.feeds import parse_lines
+    """Landed feed lines that are well-typed observations, with their file and line number.
+
+    They are read back from the typed columnar copy that the lines are stored in.
+    """
+    from velodeck.sources import lake
 
-    return parse_lines(read_table(spark, folder, FEED_LINES))
+    stored = lake.store_lines(read_table(spark, folder, FEED_LINES), f"{new_work_dir(spark, 'parse_feed_lines')}/lines")
+    return stored.where("accepted").select("file_name", "line_no", *OBSERVATION_COLUMNS)
 
 
 def quarantine_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,10 +271,15 @@ def quarantine_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """One observation per well-typed object element of each usable poll response."""
-    from velodeck.sources.feeds import explode_snapshots as _explode
+    """One observation per well-typed object element of each usable poll response.
+
+    The number of unusable responses is logged.
+    """
+    from velodeck.sources import feeds
 
-    return _explode(read_table(spark, folder, FEED_SNAPSHOTS))
+    polls = read_table(spark, folder, FEED_SNAPSHOTS)
+    log.info("%d poll responses are unusable", feeds.unusable_snapshots(polls).count())
+    return feeds.explode_snapshots(polls)
 
 
 def snapshot_station_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,10 +290,11 @@ def snapshot_station_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """One unkeyed UTF-8 JSON message per observation, ready for the feed topic."""
-    from velodeck.sources.feeds import encode_messages
+    """Send one unkeyed UTF-8 JSON message per observation, with a report per poll; the messages."""
+    from velodeck.sources import topics
 
-    return encode_messages(observations(spark, folder))
+    work = new_work_dir(spark, "publish_observations")
+    return topics.publish_observations(observations(spark, folder), topics.file_topic(f"{work}/topic"), f"{work}/report")
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,3 +483,24 @@ def zone_load_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'zone_load_rolling_week')}/summaries"
     load_summaries.store_load_summaries(observations(spark, folder), zone_boxes(spark, folder), path)
     return load_summaries.rolling_load(spark.read.parquet(path))
+
+
+def relay_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored poll responses to a topic and on into a raw history; the counts per poll."""
+    from velodeck.sources.topics import file_topic
+    from velodeck.streaming import landing, relay
+
+    work = new_work_dir(spark, "relay_polls")
+    polls = landing.snapshot_stream(spark, stream_path(folder, FEED_SNAPSHOTS))
+    relay.relay_polls(polls, file_topic(f"{work}/topic"), f"{work}/raw", f"{work}/report", f"{work}/checkpoint").awaitTermination()
+    return relay.relay_report(spark, f"{work}/report")
+
+
+def station_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the observations through the incident job; every incident at the end."""
+    from velodeck.streaming import incidents, live, merge
+
+    work = new_work_dir(spark, "station_incidents_stream")
+    stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
+    _drain(incidents.station_incidents_stream(stream, f"{work}/table", f"{work}/checkpoint"))
+    return merge.read_latest(spark, f"{work}/table")

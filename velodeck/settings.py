@@ -53,3 +53,5 @@ MOVE_METRES = 2000
 # Change of the mean daily load that counts as a shift, and the days compared before and from it on.
 SHIFT_LOAD = 0.2
 SHIFT_DAYS = 3
+# Longest time between two events of one incident, in seconds.
+INCIDENT_SECONDS = 1800

@@ -143,32 +143,6 @@ def unusable_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshot_station_counts(snapshots).where(~F.col("usable"))
 
 
-def encode_messages(obs: DataFrame, topic: str = settings.FEED_TOPIC) -> DataFrame:
-    """One unkeyed message per observation: UTF-8 JSON with nulls written as ``null``."""
-    body = F.to_json(F.struct(*[F.col(c) for c in OBSERVATION_COLUMNS]), {"ignoreNullFields": "false"})
-    return obs.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(body, "UTF-8").alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-
-
-def messages_per_poll(obs: DataFrame) -> DataFrame:
-    """How many messages each poll sends, for the producer's progress report."""
-    return obs.groupBy("collected_at").agg(F.count(F.lit(1)).alias("messages"))
-
-
-def publish_observations(obs: DataFrame, bootstrap_servers: str, topic: str = settings.FEED_TOPIC) -> None:
-    """Write one message per observation to a topic (needs the Kafka connector)."""
-    (
-        encode_messages(obs, topic)
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
-    )
-
-
 def repeated_messages(records: DataFrame) -> DataFrame:
     """Message values sent more than once to the same partition (at-least-once retries)."""
     agg = records.where(F.col("value").isNotNull()).groupBy("partition", "value").agg(

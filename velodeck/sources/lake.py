@@ -125,21 +125,28 @@ def store_results(obs: DataFrame, zones: DataFrame, lake: str, as_of: int, tz: s
     return paths
 
 
-def rebuild_results(spark: SparkSession, lines: DataFrame, zones: DataFrame, lake: str, as_of: int, tz: str = "UTC") -> DataFrame:
-    """The nightly job: landed JSON lines to the four stored results; their stored lines by table.
+def store_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Parse landed lines once into a typed columnar copy at ``path``; the stored rows.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``value``. They are parsed once into
-    ``<lake>/lines``: observations under ``accepted=true``, and under ``accepted=false`` the
-    rejected lines with their reason. Each result is written as tab-separated text and can be
-    queried as a view of its table's name. How many lines were read and skipped is logged.
+    ``lines`` has ``file_name``, ``line_no`` and ``value``. Observations lie under ``accepted=true``, and under
+    ``accepted=false`` the rejected lines with their reason. How many lines were read and skipped is logged.
     """
-    path = f"{lake.rstrip('/')}/lines"
-    accepted = F.col("reason").isNull()
+    spark, accepted = lines.sparkSession, F.col("reason").isNull()
     parsed = classify_lines(lines.select("file_name", "line_no", "value")).withColumn("value", F.when(~accepted, F.col("value")))
     parsed.withColumn("accepted", accepted).write.mode("overwrite").partitionBy("accepted").parquet(path)
     stored = spark.read.schema(parsed.schema.add("accepted", "boolean")).parquet(path)
     read, skipped = stored.agg(F.count(F.lit(1)), F.count_if(~F.col("accepted"))).first()
     log.info("%d lines read, %d skipped", read, skipped)
+    return stored
+
+
+def rebuild_results(spark: SparkSession, lines: DataFrame, zones: DataFrame, lake: str, as_of: int, tz: str = "UTC") -> DataFrame:
+    """The nightly job: landed JSON lines to the four stored results; their stored lines by table.
+
+    ``store_lines`` parses them into ``<lake>/lines``. Each result is written as tab-separated text and
+    can be queried as a view of its table's name.
+    """
+    stored = store_lines(lines, f"{lake.rstrip('/')}/lines")
     paths = store_results(stored.where("accepted").select(*OBSERVATION_COLUMNS), zones, lake, as_of, tz)
     written = []
     for name, folder in paths.items():
@@ -152,17 +159,17 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def register_lake_tables(spark: SparkSession, raw: str, lake: str, database: str = "velodeck") -> DataFrame:
-    """Expose the raw history and the four results as tables of ``database``, if absent.
+def register_lake_tables(spark: SparkSession, lake: str, database: str = "velodeck") -> DataFrame:
+    """Expose the raw history and the four results of ``run_lake_jobs`` as tables of ``database``, if absent.
 
-    Registration is idempotent: existing tables are left as they are. Returns one row
+    The history is its typed copy, so torn and wrongly typed lines add no rows. Registration is idempotent: existing tables are left as they are. Returns one row
     per table with the number of rows a full scan returns.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if not spark.catalog.tableExists(f"{database}.{RAW_TABLE}"):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{RAW_TABLE}` ({_ddl(OBSERVATION_SCHEMA)}) "
-            f"USING json OPTIONS (recursiveFileLookup 'true') LOCATION '{raw}'"
+            f"USING parquet LOCATION '{lake.rstrip('/')}/{TYPED_HISTORY}'"
         )
     for name, schema in RESULT_SCHEMAS.items():
         if not spark.catalog.tableExists(f"{database}.{name}"):

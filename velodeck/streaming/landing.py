@@ -57,7 +57,7 @@ def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     return spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def _batch_folder(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
+def batch_folder(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
     """The batch's folder below each output: unique to the checkpoint, the same on a replay."""
     metadata = batch.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
     return f"landing={json.loads(metadata)['id']}/batch={batch_id:012d}"
@@ -84,7 +84,7 @@ def land_messages(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = _batch_folder(batch, checkpoint, batch_id)
+        folder = batch_folder(batch, checkpoint, batch_id)
         classified = classify_messages(batch).persist()
         try:
             accepted = classified.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS, "partition", "offset")
@@ -133,7 +133,7 @@ def ingest_snapshots(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = _batch_folder(batch, checkpoint, batch_id)
+        folder = batch_folder(batch, checkpoint, batch_id)
         batch = batch.persist()
         try:
             explode_snapshots(batch).write.mode("overwrite").json(_below(raw, folder))
