@@ -1,5 +1,6 @@
 """Moves of bikes, flows between zones, shifts and load summaries against plain computations."""
 
+import itertools
 import math
 import random
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velodeck import runs
-from velodeck.plans import flows, load_summaries
+from velodeck.plans import flows, groups, load_summaries
 from velodeck.plans.rebalancing import match_nearest_first, rebalancing_plan
 from velodeck.plans.shifts import station_load_shifts
 from velodeck.schema import OBSERVATION_SCHEMA
@@ -124,3 +125,43 @@ def test_summaries_answer_any_period(spark, folder, tmp_path):
     for r in load_summaries.load_of_period(stored, "2024-03-06", "2024-03-14").collect():
         inside = rows.day.astype(str).between("2024-03-06", "2024-03-14")
         check(rows.lf[inside & (rows.quartier == r.quartier)], r.samples, r.p95_load)
+
+
+def profiles_of(rows):
+    """Mean load per station and hour, missing hours filled with the station's own mean."""
+    hours = sorted({r.heure for r in rows})
+    own = {}
+    for r in rows:
+        own.setdefault(r.number, {})[r.heure] = r.avg_load
+    return {n: [x.get(h, sum(x.values()) / len(x)) for h in hours] for n, x in own.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_groups_are_near_the_best_choice(spark, folder):
+    found = runs.station_groups(spark, sample(folder)).toPandas()
+    profiles = profiles_of(runs.station_hourly_load(spark, sample(folder)).collect())
+    assert sorted(found.number) == sorted(profiles) and found.model_number.nunique() <= 4
+    table = np.array([profiles[n] for n in sorted(profiles)])
+    away = np.abs(table[:, None] - table[None]).mean(axis=2)
+    place = {n: i for i, n in enumerate(sorted(profiles))}
+    assert np.allclose(found.distance, [away[place[n], place[m]] for n, m in zip(found.number, found.model_number, strict=True)])
+    assert (found[found.number.isin(found.model_number)].distance == 0).all()
+    choices = itertools.combinations(range(len(table)), 4)
+    if len(table) > 45:  # all choices are too many here; random starts improved one by one come close
+        rng = random.Random(1)
+        choices = [rng.sample(range(len(table)), 4) for _ in range(4000)]
+    best = min(away[:, list(c)].min(axis=1).sum() for c in choices)
+    assert found.distance.sum() <= 1.02 * best
+
+
+def test_groups_of_planted_days_and_of_few_stations(spark):
+    def day(number, level):
+        return [(number, 3600 * h, b, 10 - b, 10, 1.0, 1.0) for h in range(6) for b in [(level + (number + h) % 2) if h % 2 else 9 - level]]
+
+    rows = [x for n in range(1, 21) for x in day(n, (n % 4) * 2)]
+    random.Random(2).shuffle(rows)
+    found = {r.number: r.model_number for r in groups.station_groups(stations(spark, rows)).collect()}
+    assert len(set(found.values())) == 4 and all(n % 4 == m % 4 for n, m in found.items())
+    few = groups.station_groups(stations(spark, day(5, 1) + day(6, 7))).collect()
+    assert sorted(map(tuple, few)) == [(5, 5, 0.0), (6, 6, 0.0)]
+    assert groups.station_groups(stations(spark, [])).count() == 0

@@ -39,6 +39,7 @@ def test_queries_without_statement():
         "rebalancing_plan",
         "rebuild_results_from_lines",
         "relay_polls",
+        "station_groups",
         "zone_load_rolling_week",
         "zone_load_windows_stream",
         "zone_trip_flows",

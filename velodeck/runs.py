@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velodeck.plans import audits, consolidation, demand, diagnostics, flows, forecast, jobs, load_summaries, rebalancing, reports, shifts
+from velodeck.plans import audits, consolidation, demand, diagnostics, flows, forecast, groups, jobs, load_summaries, rebalancing, reports, shifts
 from velodeck.schema import OBSERVATION_COLUMNS
 from velodeck.tables import (
     FEED_LINES,
@@ -504,3 +504,8 @@ def station_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = live.observation_stream(spark, stream_path(folder, OBSERVATIONS))
     _drain(incidents.station_incidents_stream(stream, f"{work}/table", f"{work}/checkpoint"))
     return merge.read_latest(spark, f"{work}/table")
+
+
+def station_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every station's group of four with alike days, named by a typical station."""
+    return groups.station_groups(observations(spark, folder))
