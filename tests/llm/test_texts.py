@@ -1,7 +1,9 @@
 import base64
 import gzip
 import re
+import time
 import urllib.parse
+import zlib
 
 from velodeck.llm import main_text, secret_scan, surrogates
 
@@ -124,3 +126,43 @@ def test_several_given_names_have_a_surrogate_each(spark):
     assert len({john, paul, smith}) == 3 and found[1].split()[1] == john
     assert found[2:] == texts[2:]
     assert surrogates.replace_personal_data(docs.limit(0), "a key").count() == 0
+
+
+def test_secrets_in_paths_wrapped_lines_and_long_data():
+    # All secrets are made up for the test.
+    secret = b"token = abcdef123456 and more words to fill the line, " * 3
+    encoded = base64.b64encode(secret).decode()
+    path = f"see https://host.example/files/{encoded.rstrip('=')}/x"
+    wrapped = "\n".join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+    for text, part in ((path, encoded.rstrip("=")), (f"key:\n{wrapped}\nend", wrapped)):
+        start = text.index(part)
+        assert (start, "assign", start + len(part)) in secret_scan.find_secrets(text)[1]
+    # Fifty million characters behind a short text, the secret last.
+    packed = base64.b64encode(zlib.compress(b"x " * 25_000_000 + secret)).decode()
+    assert (0, "assign", len(packed)) in secret_scan.find_secrets(packed)[1]
+
+
+def test_long_runs_and_broken_markup_are_read_once():
+    start = time.monotonic()
+    for text in ("%41 " + "x" * 5_000_000, "\\u0041 " + "y" * 5_000_000, "%41" * 1_000_000, "a" * 5_000_000 + "%41%"):
+        secret_scan.find_secrets(text)
+    for page in ("<a " * 1_500_000, "<script " * 600_000, "<!x" * 1_500_000, '<a b="' * 800_000, "<p>" * 1_500_000, "<!-- " * 1_000_000):
+        main_text.main_text(page)
+    assert time.monotonic() - start < 120
+
+
+def test_only_the_marked_article_stays_and_all_of_it():
+    body = "A paragraph that is long enough to count as the text of an article, with a few more words."
+    legal = "<p>All rights in this text are reserved by the owners of the site, who may enforce them anywhere.</p>"
+    page = f"<article><p>{body}</p><p>So <math><mi>x</mi></math> holds.</p><p id='search'>Searching.</p></article>{legal}"
+    assert main_text.main_text(page) == f"{body}\nSo x holds.\nSearching."
+
+
+def test_pages_and_secrets_of_empty_tables_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (2, "AKIA" + "Z" * 16, 5)], "doc_id int, text string, n_hex int")  # made up
+    found = secret_scan.scan_secrets(docs).collect()
+    assert sorted((r.doc_id, r.n_access, r.n_hex, r.spans) for r in found) == [(1, 0, 0, ""), (2, 0, 0, ""), (2, 1, 0, "access:0:20")]
+    assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
+    pages = docs.withColumnRenamed("text", "html").withColumnRenamed("n_hex", "n_chars")
+    assert {(r.text, r.n_chars) for r in main_text.extract_main_text(pages.where("doc_id = 1 OR html = ''")).collect()} == {("", 0)}
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0

@@ -3,8 +3,8 @@
 Markup is stripped block by block. Blocks inside navigation, adverts, forms and the like keep
 their line but lose their text. The text lengths of the lines, summed over a sliding window,
 then rise where the article starts and fall to nothing where it ends; what lies between the first
-surge and the last dive is kept whole, short paragraphs included, and so is all text of an
-article or main element.
+surge and the last dive is kept whole, short paragraphs included. A page that marks its article by
+an article or main element with dense text in it has nothing else kept.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from velodeck.llm.batches import texts, with_text_columns
 
 #: Elements whose content is never shown as text of the page.
-_HIDDEN = "script|style|title|noscript|template|textarea|iframe|object|svg|math|select|canvas|audio|video"
-_RAW = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
-_TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I)
-_NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_HIDDEN = "script|style|title|noscript|template|textarea|iframe|object|svg|select|canvas|audio|video"
+#: What a tag holds besides its name. It ends at the next tag's start, so broken markup is read once.
+_REST = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+_RAW = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b{_REST}>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*+>", re.I | re.S)
+_TAG = re.compile(rf"<(/?)([a-z][a-z0-9:-]*+)({_REST})>", re.I)
+_NAMES = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Elements around text that is not the article's own.
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -38,8 +40,9 @@ _ASIDE_NAME = re.compile(
 #: Elements inside a line of text; every other element ends the line.
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark output q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr math mi mn mo ms mrow msup msub msubsup mfrac msqrt mroot mtext mover munder".split()
 )
+_SINGLE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -89,13 +92,15 @@ def _is_aside(name: str, attributes: str, articles: int) -> bool:
         return False
     if name in _ASIDE or name == "header" and not articles:
         return True
-    return any(_ASIDE_NAME.fullmatch(name) for value in _NAMES.findall(attributes) for name in value.strip("\"'").split())
+    # An id names a single paragraph or heading for links to it, whatever it says.
+    values = [value for kind, value in _NAMES.findall(attributes) if kind.lower() != "id" or name not in _SINGLE]
+    return any(_ASIDE_NAME.fullmatch(word) for value in values for word in value.strip("\"'").split())
 
 
 def dense_lines(lengths: list[int], marked: list[bool], window: int = 3, surge: int = 80) -> list[bool]:
-    """Which lines are ``marked`` as the article's or lie between the first surge and the last dive.
+    """Which lines lie between the first surge and the last dive, or are ``marked`` as the article's.
 
-    A stretch ends where ``window`` lines in a row have no text. It counts if the text of
+    If the marked lines are dense themselves, they are all there is. A stretch ends where ``window`` lines in a row have no text. It counts if the text of
     some window in it reaches ``surge`` characters; if none does, the one with most text.
     """
     stretches, start = [], None
@@ -106,6 +111,9 @@ def dense_lines(lengths: list[int], marked: list[bool], window: int = 3, surge:
         elif not total and start is not None:
             stretches.append((start, i))
             start = None
+    own = [n for n, inside in zip(lengths, marked, strict=True) if inside]
+    if any(sum(own[i : i + window]) >= surge for i in range(len(own))):
+        return marked
     risen = [s for s in stretches if max(sums[s[0] : s[1]]) >= surge]
     dense = risen or sorted(stretches, key=lambda s: -sum(lengths[s[0] : s[1]]))[:1]
     return [own or dense != [] and dense[0][0] <= i < dense[-1][1] for i, own in enumerate(marked)]

@@ -10,6 +10,7 @@ is reported at every place where its encoded form stands in the text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -26,12 +27,15 @@ _ASSIGN_WORD = re.compile("passw|secret|token|api_?key", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-_URL = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+#: Text without white space around escapes. Runs without an escape match too, so no character is read twice.
+_URL = re.compile(r"(?:[^\s%]++|%[0-9A-Fa-f]{2})++")
 _URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+_UNICODE = re.compile(r"(?:[^\s\\]++|\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))++")
 _UNICODE_PART = re.compile(r"(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+")
 _UNICODE_CHAR = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 wrapped over lines, as in mails and key files.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,}+\r?\n)++[A-Za-z0-9+/]++={0,2}")
 
 _PIECE = 1 << 20
 _OVERLAP = 1 << 12
@@ -95,19 +99,54 @@ def _inflated(data: bytes) -> Iterator[bytes]:
             tail = piece[-_OVERLAP:]
 
 
-def _from_base64(run: str) -> Iterator[str]:
-    """Readable layers behind a base64 run: its own content, or what that decompresses to."""
+def _base64_runs(text: str) -> Iterator[tuple[bytes, tuple[int, int]]]:
+    """The bytes behind runs that can be base64, and where each run stands.
+
+    A run with slashes can also be a path, so each part between them counts alone too.
+    """
+    for run in _BASE64.finditer(text):
+        parts, at = [(run[0], run.start())], run.start()
+        if "/" in run[0]:
+            for part in run[0].split("/"):
+                if len(part) >= 16:
+                    parts.append((part, at))
+                at += len(part) + 1
+        for part, start in parts:
+            yield _from_base64(part), (start, start + len(part))
+    for run in _WRAPPED.finditer(text):
+        yield _from_base64("".join(run[0].split())), run.span()
+
+
+def _from_base64(run: str) -> bytes:
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     run = run[: len(run) - (len(run) % 4 == 1)]
-    data = base64.b64decode(run + "=" * (-len(run) % 4))
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and (data[0] * 256 + data[1]) % 31 == 0:
-        yield from (piece.decode("utf-8", "replace") for piece in _inflated(data))
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0
+
+
+def _readable(data: bytes) -> str | None:
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return
-    if all(c.isprintable() or c.isspace() for c in text):
-        yield text
+        return None
+    return text if all(c.isprintable() or c.isspace() for c in text) else None
+
+
+def _compressed_kinds(data: bytes, known: dict[bytes, set[str]]) -> set[str]:
+    """Kinds of secrets in compressed data.
+
+    One piece of the content is held at a time, however far the data expand. ``known`` has what was
+    unpacked before, so data that contain themselves end.
+    """
+    key = hashlib.sha256(data).digest()
+    if key not in known:
+        known[key] = set()
+        for piece in _inflated(data):
+            known[key] |= {kind for _, kind, _ in find_secrets(piece.decode("utf-8", "replace"), known)[1]}
+    return known[key]
 
 
 def _layers(text: str) -> Iterator[tuple[str, Place]]:
@@ -118,28 +157,36 @@ def _layers(text: str) -> Iterator[tuple[str, Place]]:
         yield _unescaped(text, part_of, decode)
         # Each run also counts alone, as an assignment before it can take its first word for a value.
         for run in run_of.finditer(text):
-            layer, place = _unescaped(run[0], part_of, decode)
-            yield layer, lambda first, last, at=run.start(), place=place: tuple(at + i for i in place(first, last))
-    for run in _BASE64.finditer(text):
-        for layer in _from_base64(run[0]):
-            yield layer, lambda first, last, span=run.span(): span
+            if part_of.search(run[0]):
+                layer, place = _unescaped(run[0], part_of, decode)
+                yield layer, lambda first, last, at=run.start(), place=place: tuple(at + i for i in place(first, last))
 
 
 def _order(found: Found) -> tuple[int, int, int]:
     return found[0], KINDS.index(found[1]), found[2]
 
 
-def find_secrets(text: str) -> tuple[list[Found], list[Found]]:
+def find_secrets(text: str, known: dict[bytes, set[str]] | None = None) -> tuple[list[Found], list[Found]]:
     """The open secrets of a text, and all secrets with those of its encoded layers; both sorted."""
     plain = sorted(plain_secrets(text), key=_order)
     found, places, work = {text: set(plain)}, defaultdict(list), [text]
+    known = {} if known is None else known
+
+    def reach(layer: str, outer: str, place: Place) -> None:
+        if layer not in found:
+            found[layer] = set(plain_secrets(layer))
+            work.append(layer)
+        places[layer].append((outer, place))
+
     while work:
         outer = work.pop()
         for layer, place in _layers(outer):
-            if layer not in found:
-                found[layer] = set(plain_secrets(layer))
-                work.append(layer)
-            places[layer].append((outer, place))
+            reach(layer, outer, place)
+        for data, (start, end) in _base64_runs(outer):
+            if _is_compressed(data):
+                found[outer] |= {(start, kind, end) for kind in _compressed_kinds(data, known)}
+            if layer := _readable(data):
+                reach(layer, outer, lambda first, last, start=start, end=end: (start, end))
     # What a layer holds, all texts around it hold too, at every place where it stands.
     work = [(layer, secret) for layer, secrets in found.items() for secret in secrets]
     while work:
