@@ -103,19 +103,29 @@ def filled_table(
     Tables are cut into blocks, which tasks combine and ``finish``, so the driver gets each block once
     however many tasks there are.
     """
-    size, kind, width = len(zero), zero.dtype, 1 << 16
+    size, kind, width = len(zero), zero.dtype, 1 << 11
+    schema = "first bigint, cells binary"
+
+    def rows_of(cells: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(cells), pa.int64()), pa.array([c.tobytes() for c in cells.values()], pa.binary())], names=["first", "cells"])
 
     def run(batches):
-        own = np.zeros(size, kind)
+        own = zero.copy()
         for batch in batches:
             for part in slices(batch, batch.schema.names[0]) if pa.types.is_string(batch.column(0).type) else [batch]:
                 fill(own, part)
-        for first in range(0, size, width):
-            if own[first : first + width].any():
-                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([own[first : first + width].tobytes()], pa.binary())], names=["first", "cells"])
+        yield rows_of({first: own[first : first + width] for first in range(0, size, width) if own[first : first + width].any()})
+
+    def merge(batches):
+        merged = {}
+        for batch in batches:
+            for first, cells in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                new = np.frombuffer(cells.as_buffer(), kind)
+                merged[first] = combine(merged[first], new) if first in merged else new.copy()
+        yield rows_of({first: finish(cells) for first, cells in merged.items()})
 
-    blocks = rows.mapInArrow(run, "first bigint, cells binary").rdd.map(lambda r: (r["first"], np.frombuffer(r.cells, kind)))
     out = np.zeros(size, finish(zero[:1]).dtype)
-    for first, cells in blocks.reduceByKey(combine).mapValues(lambda cells: finish(cells).tobytes()).collect():
+    found = rows.mapInArrow(run, schema).repartition("first").mapInArrow(merge, schema).toArrow()
+    for first, cells in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
         out[first : first + width] = np.frombuffer(cells, out.dtype)
     return out
