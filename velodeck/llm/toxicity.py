@@ -97,7 +97,7 @@ def _by_class(table: pd.DataFrame, key: str, values: list[str]) -> tuple[np.ndar
     wide = table.pivot(index=key, columns="toxic", values=values).fillna(0.0)
     keys = wide.index.to_numpy(np.int64).astype(np.uint64)
     order = np.argsort(keys)
-    rows = {v: np.stack([wide[v][c].to_numpy(float) if c in wide[v] else np.zeros(len(keys)) for c in (0, 1)])[:, order] for v in values}
+    rows = {v: np.stack([wide[v, c].to_numpy(float) if (v, c) in wide.columns else np.zeros(len(keys)) for c in (0, 1)])[:, order] for v in values}
     return keys[order], rows
 
 
