@@ -150,6 +150,34 @@ def test_late_reading_moves_an_alert(spark):
     assert got == [(t0 + 300000, t0)]
 
 
+def test_alerts_follow_readings_of_earlier_days(spark):
+    from fixture import observations as fixture_rows
+    from velodeck.streaming import alerts
+
+    # Made-up station, read once a day; later batches bring readings of the day between.
+    day, t0 = 86400, 1704096000
+    work = scratch()
+    src = f"{work}/src"
+
+    def land(*readings):
+        rows = [(9, "9 - X", 10, bikes, 10 - bikes, "OPEN", at, at + 60, None, None) for at, bikes in readings]
+        fixture_rows(spark, rows).write.mode("append").parquet(src)
+
+    def held():
+        return sorted(((r.last_update // 1000 - t0) / day, (r.previous_update // 1000 - t0) / day, r.previous_bikes) for r in alerts.current_alerts(spark, f"{work}/t").collect())
+
+    land((0, 5), (2 * day, 0))
+    q = alerts.empty_alert_stream(live.observation_stream(spark, src, 1), f"{work}/t", f"{work}/c")
+    q.processAllAvailable()
+    assert held() == [(2, 0, 5)]
+    land((day, 0))
+    q.processAllAvailable()
+    assert held() == [(1, 0, 5)]
+    land((day + day // 4, 3))
+    drain(q)
+    assert held() == [(1, 0, 5), (2, 1.25, 3)]
+
+
 def test_zone_windows_close_and_drop_readings_later_than_the_bound(spark):
     from fixture import observations as fixture_rows
     from fixture import zones as fixture_zones

@@ -3,13 +3,15 @@
 A station becomes empty at a kept reading (one per station and update time, the greatest
 by poll time, bikes and free docks) with no bike whose previous kept reading, by update
 time, had some. A reading that arrives late can insert itself between two readings and
-move or cancel an alert that was already emitted, so the sink is a change log: every
-change of an alert is appended as a row with a per-station sequence number, and
-``current_alerts`` folds the log into the alerts that hold now.
-
-Per-station state is the station's kept readings as sorted arrays (update time, poll
-time, bikes, free docks). Each batch merges its readings in and recomputes alerts only
-at the changed readings and their successors.
+move or cancel an alert that was already emitted, so the sink is a change log, which
+``current_alerts`` folds into the alerts that hold now.
+
+State is kept by station and day of the update time, so a batch rewrites only the days it
+touches, however long a station's history is. It holds the day's kept readings as sorted arrays
+(update time, poll time, bikes, free docks), and alerts are recomputed only at changed readings
+and their successors. A day's first reading follows the last one of an earlier day, which is
+another state's. Each day therefore also logs its first and last reading whenever they change,
+and the fold compares neighbouring days.
 """
 
 from __future__ import annotations
@@ -25,9 +27,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from velodeck.operators.current import keyed
+from velodeck.operators.sequence import DAY
 
 STATE_SCHEMA = "lu array<bigint>, ca array<double>, b array<double>, f array<double>, seq bigint"
-CHANGE_SCHEMA = "number int, last_update bigint, previous_update bigint, previous_bikes int, active boolean, seq bigint"
+#: A change of an alert, or, where ``end_update`` is not null, a day's first (``last_update``,
+#: ``first_bikes``) and last reading. ``seq`` numbers the rows of a station's day.
+CHANGE_SCHEMA = (
+    "number int, last_update bigint, previous_update bigint, previous_bikes int, active boolean, seq bigint, "
+    "day bigint, first_bikes int, end_update bigint, end_bikes int"
+)
+CHANGE_TYPES = {
+    "number": "int32", "last_update": "int64", "previous_update": "Int64", "previous_bikes": "Int32", "active": bool, "seq": "int64",
+    "day": "int64", "first_bikes": "Int32", "end_update": "Int64", "end_bikes": "Int32",
+}
 ALERT_COLUMNS = ["number", "last_update", "previous_update", "previous_bikes"]
 
 
@@ -48,11 +60,20 @@ def _alert_at(lu, b, i):
         return False, None, None
     prev_b = b[i - 1]
     active = bool(b[i] == 0 and not np.isnan(prev_b) and prev_b > 0)
-    return active, int(lu[i - 1]), (None if np.isnan(prev_b) else int(prev_b))
+    return active, int(lu[i - 1]), _count(prev_b)
+
+
+def _count(bikes):
+    return None if np.isnan(bikes) else int(bikes)
+
+
+def _edges(lu, b):
+    """First and last reading of a day: update time and bikes of each."""
+    return (int(lu[0]), _count(b[0]), int(lu[-1]), _count(b[-1])) if len(lu) else None
 
 
 def _step(key, batches, state):
-    number = int(key[0])
+    number, day = map(int, key)
     if state.exists:
         lu0, ca0, b0, f0, seq = state.get
         old = (np.array(lu0, dtype=np.int64), np.array(ca0, dtype=float), np.array(b0, dtype=float), np.array(f0, dtype=float))
@@ -87,27 +108,31 @@ def _step(key, batches, state):
             before = (False, None, None)
         if now != before and (now[0] or before[0]):
             seq += 1
-            rows.append((number, int(lu[i]), now[1], now[2], now[0], seq))
+            rows.append((number, int(lu[i]), now[1], now[2], now[0], seq, day, None, None, None))
+    edges = _edges(lu, b)
+    if edges != _edges(old[0], old[2]):
+        seq += 1
+        first, first_bikes, end, end_bikes = edges
+        rows.append((number, first, None, None, False, seq, day, first_bikes, end, end_bikes))
     state.update((lu.tolist(), ca.tolist(), b.tolist(), f.tolist(), seq))
-    out = pd.DataFrame(rows, columns=["number", "last_update", "previous_update", "previous_bikes", "active", "seq"])
-    yield out.astype({"number": "int32", "last_update": "int64", "previous_update": "Int64", "previous_bikes": "Int32", "active": bool, "seq": "int64"})
+    yield pd.DataFrame(rows, columns=list(CHANGE_TYPES)).astype(CHANGE_TYPES)
 
 
 def alert_changes(stream: DataFrame) -> DataFrame:
     """The change log of empty-station alerts of a stream of observations.
 
-    The per-station step is the one Python function of the library that runs in tasks;
+    The step for a station's day is the one Python function of the library that runs in tasks;
     it is shipped by value, so executors need numpy and pandas but not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     readings = keyed(stream).select("number", "last_update", "collected_at", "available_bikes", "available_bike_stands")
-    return readings.groupBy("number").applyInPandasWithState(
+    return readings.withColumn("day", F.floor(F.col("last_update") / (1000 * DAY))).groupBy("number", "day").applyInPandasWithState(
         _step, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def empty_alert_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append alert changes to a Parquet sink; the checkpoint keeps per-station state."""
+    """Append alert changes to a Parquet sink; the checkpoint keeps the state of every station's days."""
     return (
         alert_changes(stream)
         .writeStream.outputMode("append")
@@ -118,12 +143,26 @@ def empty_alert_stream(stream: DataFrame, sink: str, checkpoint: str) -> Streami
     )
 
 
+def _latest(log: DataFrame, *key: str) -> DataFrame:
+    """The last row of the log for each key."""
+    newest = Window.partitionBy(*key).orderBy(F.col("seq").desc())
+    return log.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r")
+
+
 def current_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """The alerts that hold after every change in the log: the last change per reading, if active."""
-    log = spark.read.parquet(sink)
-    w = Window.partitionBy("number", "last_update").orderBy(F.col("seq").desc())
-    latest = log.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & F.col("active"))
-    return latest.select(*ALERT_COLUMNS)
+    """The alerts that hold after every change in the log.
+
+    Within a day these are the last changes that are active. The first reading of a day is
+    compared with the last one of the station's day before, of which the log has one row a day.
+    """
+    log = spark.read.schema(CHANGE_SCHEMA).parquet(sink)
+    within = _latest(log.where("end_update IS NULL"), "number", "last_update").where("active")
+    days, before = _latest(log.where("end_update IS NOT NULL"), "number", "day"), Window.partitionBy("number").orderBy("day")
+    days = days.select(
+        "number", "last_update", "first_bikes",
+        F.lag("end_update").over(before).alias("previous_update"), F.lag("end_bikes").over(before).alias("previous_bikes"),
+    )
+    return within.select(*ALERT_COLUMNS).unionByName(days.where("first_bikes = 0 AND previous_bikes > 0").select(*ALERT_COLUMNS))
 
 
 def empty_alerts(obs: DataFrame) -> DataFrame:
