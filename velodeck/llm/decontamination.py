@@ -4,14 +4,18 @@ Each task builds suffix arrays over shards of its own documents: the places in t
 sorted by the words that follow them. Every suffix of a benchmark item is then looked up by
 binary search, which gives all places where its next words stand verbatim. Words that no item
 holds match nothing, so places that begin with one are left out of the arrays. Documents never
-move; the benchmark travels to the tasks in blocks of bounded size.
+move; the benchmark's texts travel to the tasks in blocks of bounded size, one after the other,
+and each worker builds its own lookup tables from them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,18 +146,24 @@ class Passages:
         return both[0][both[1] >= 0], both[1][both[1] >= 0]
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_bytes: int):
-    """The benchmark as ``Passages`` of at most ``block_bytes`` of text each, at least one."""
+@lru_cache(maxsize=1)
+def _passages(block: Broadcast, window: int) -> Passages:
+    """The lookup tables of a block, built once by each worker that reads it."""
+    return Passages.of(*block.value, window)
+
+
+def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterator[tuple[list[int | None], list[bytes]]]:
+    """Ids and texts of the benchmark in blocks of at most ``block_bytes`` of text, or one longer text; at least one."""
     ids, texts, size = [], [], 0
     for row in benchmark.select(F.col(item_id).cast("bigint"), F.col(text)).toLocalIterator():
         value = (row[1] or "").encode()
         if texts and size + len(value) > block_bytes:
-            yield Passages.of(ids, texts, window)
+            yield ids, texts
             ids, texts, size = [], [], 0
         ids.append(row[0])
         texts.append(value)
         size += len(value)
-    yield Passages.of(ids, texts, window)
+    yield ids, texts
 
 
 def _longest_runs(marks: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,11 +201,9 @@ def benchmark_matches(
     """
     context = docs.sparkSession.sparkContext
 
-    def searched(df: DataFrame, passages: Passages, again: bool, last: bool) -> DataFrame:
-        shared = context.broadcast(passages)
-
+    def searched(df: DataFrame, shared: Broadcast, again: bool, last: bool) -> DataFrame:
         def start():
-            words_of, block = Words(PUNCTUATION), shared.value
+            words_of, block = Words(PUNCTUATION), _passages(shared, window)
 
             def columns(part):
                 words, ends = words_of(utf8_texts(part, text))
@@ -219,9 +227,10 @@ def benchmark_matches(
 
         return with_text_columns(df, text, FIELDS, start, keep_text or not last, reads=["hit_words", "items"] if again else [])
 
-    blocks = list(_blocks(benchmark, item_id, item_text, window, block_bytes))
-    for k, passages in enumerate(blocks):
-        docs = searched(docs, passages, again=k > 0, last=k == len(blocks) - 1)
+    # Once broadcast, a block lies in a file and no longer in this process.
+    blocks = [context.broadcast(block) for block in _blocks(benchmark, item_id, item_text, block_bytes)]
+    for k, shared in enumerate(blocks):
+        docs = searched(docs, shared, again=k > 0, last=k == len(blocks) - 1)
     return docs
 
 
