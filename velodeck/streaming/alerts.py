@@ -121,8 +121,8 @@ def _step(key, batches, state):
 def alert_changes(stream: DataFrame) -> DataFrame:
     """The change log of empty-station alerts of a stream of observations.
 
-    The step for a station's day is the one Python function of the library that runs in tasks;
-    it is shipped by value, so executors need numpy and pandas but not this package.
+    The Python step for a station's day is shipped by value, so executors need numpy and pandas
+    but not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     readings = keyed(stream).select("number", "last_update", "collected_at", "available_bikes", "available_bike_stands")
