@@ -57,6 +57,19 @@ def schema_with(df: DataFrame, kept: list[str], fields: dict[str, str]) -> Struc
     return StructType([df.schema[c] for c in kept] + new.fields)
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` in tasks that give Arrow's unused pages back when they end.
+
+    A Python worker lives on for the tasks of other steps, and would else keep room for its largest batch.
+    """
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run_and_release, schema)
+
+
 def with_text_columns(
     df: DataFrame,
     text: str,
@@ -88,7 +101,7 @@ def with_text_columns(
                 old = [part.column(part.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays(old + new, names=names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def filled_table(
@@ -125,7 +138,7 @@ def filled_table(
         yield rows_of({first: finish(cells) for first, cells in merged.items()})
 
     out = np.zeros(size, finish(zero[:1]).dtype)
-    found = rows.mapInArrow(run, schema).repartition("first").mapInArrow(merge, schema).toArrow()
+    found = map_batches(map_batches(rows, run, schema).repartition("first"), merge, schema).toArrow()
     for first, cells in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
         out[first : first + width] = np.frombuffer(cells, out.dtype)
     return out

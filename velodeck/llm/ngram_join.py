@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velodeck.llm.batches import filled_table, slices, utf8_texts, with_text_columns
+from velodeck.llm.batches import filled_table, map_batches, slices, utf8_texts, with_text_columns
 from velodeck.llm.components import connected_components
 from velodeck.llm.scratch import Scratch
 from velodeck.llm.words import SPACES, Words, mix, sequence_hashes
@@ -135,7 +135,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, scratch:
                     union = np.array([len(x) + len(y) for x, y in zip(sets_a, sets_b, strict=True)]) - common
                     yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint")
+    return map_batches(pairs.select("a", "b", "text_a", "text_b"), verify, "a bigint, b bigint")
 
 
 def _new_pairs(pairs: DataFrame, tried: DataFrame | None, members: DataFrame, percent: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velodeck.llm.batches import schema_with, slices, texts
+from velodeck.llm.batches import map_batches, schema_with, slices, texts
 from velodeck.llm.encoders import word_ids
 
 
@@ -58,7 +58,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", longest:
                 own = [pa.array(v, pa.int64()) for v in (starts, lengths)] + [pa.array(ids, pa.binary()), pa.array(totals, pa.int64())]
                 yield pa.RecordBatch.from_arrays(old + own, names=kept + list(new))
 
-    return rows.mapInArrow(cut, schema_with(rows, kept, new))
+    return map_batches(rows, cut, schema_with(rows, kept, new))
 
 
 def number_sequences(pieces: DataFrame, key: str = "doc_id", shards: int = 1024) -> DataFrame:

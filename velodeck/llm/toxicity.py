@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velodeck.llm.batches import slices, utf8_texts, with_text_columns
+from velodeck.llm.batches import map_batches, slices, utf8_texts, with_text_columns
 from velodeck.llm.scratch import Scratch
 from velodeck.llm.words import PUNCTUATION, Words, sequence_hashes
 
@@ -89,7 +89,7 @@ def _contexts(sample: DataFrame) -> DataFrame:
                 columns = [pa.array(toxic)] + [pa.array(x.astype(np.int64)) for x in (first, before, words)]
                 yield pa.RecordBatch.from_arrays(columns, names=["toxic", "w0", "w1", "w2"])
 
-    return sample.select("text", "toxic").mapInArrow(emit, "toxic int, w0 bigint, w1 bigint, w2 bigint").distinct()
+    return map_batches(sample.select("text", "toxic"), emit, "toxic int, w0 bigint, w1 bigint, w2 bigint").distinct()
 
 
 def _by_class(table: pd.DataFrame, key: str, values: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
