@@ -48,10 +48,14 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 @pytest.mark.parametrize("name", ["current_state", "largest_empty_stations", "stale_or_empty_stations", "metadata_completeness"])
-def test_current_rows_scan_once_and_limit_before_the_exchange(spark, name):
+def test_current_rows_are_neither_sorted_nor_exchanged(spark, name):
     text = plan(getattr(runs, name)(spark, sample("sf0.001")))
-    assert text.count("FileScan parquet") == 1
-    assert text.count("WindowGroupLimit") == 2 and "Join" not in text
+    assert text.count("FileScan parquet") == 2 and "Window" not in text
+    assert text.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in text
+    # Below the join: the rows themselves, and one exchange of greatest times.
+    rows, times = text[text.index("BroadcastHashJoin") :].split("BroadcastExchange")
+    assert "Sort" not in rows and "Exchange" not in rows
+    assert "Sort" not in times and times.count("Exchange hashpartitioning") == 1
 
 
 @pytest.mark.parametrize("name", ["availability_trend", "empty_streaks", "station_status_changes", "zone_investment"])

@@ -3,13 +3,12 @@
 Readings are keyed by station ``number`` and ordered by ``last_update``. Polls repeat a
 reading many times, and one hub station can hold a large share of all rows, so every
 operator here reduces rows before any exchange, with a partially aggregated hash or sort
-aggregate or a partial window-group limit; no operator gathers a station's raw rows into one
-task.
+aggregate; no operator gathers a station's raw rows into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodeck.functions.columns import epoch_seconds
@@ -26,11 +25,12 @@ def keyed(obs: DataFrame) -> DataFrame:
 def current_rows(obs: DataFrame) -> DataFrame:
     """Every row carrying its station's greatest ``last_update``; ties and repeats kept.
 
-    The history is scanned once. The planner applies the window-group limit on both sides of
-    the exchange, so each task ships only its local candidates for each station.
+    A first pass finds each station's greatest time, one short row per station, which every task
+    gets. The rows are then filtered where they are read, so none is sorted or exchanged.
     """
-    newest = Window.partitionBy("number").orderBy(F.col("last_update").desc())
-    return keyed(obs).withColumn("_rank", F.rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    rows = keyed(obs)
+    newest = rows.groupBy(F.col("number").alias("_number")).agg(F.max("last_update").alias("_newest"))
+    return rows.join(F.broadcast(newest), (F.col("number") == F.col("_number")) & (F.col("last_update") == F.col("_newest")), "left_semi")
 
 
 def last_seen(obs: DataFrame) -> DataFrame:
