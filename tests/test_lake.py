@@ -1,6 +1,7 @@
 """Lake round trips: raw JSON lines, stored results, registered tables, compacted history."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -27,6 +28,14 @@ def test_json_lines_round_trip_skips_bad_lines(spark):
     assert skipped == {"blank": 1, "malformed": 1, "not_object": 1, "bad_type": 1}
 
 
+def test_json_lines_are_compressed_in_files_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(lake, "LINES_PER_FILE", 5)
+    path = f"{scratch()}/raw"
+    lake.append_json_lines(observations(spark).coalesce(1), path)
+    files = [spark.read.text(str(f)).count() for f in Path(path).glob("part-*.json.gz")]
+    assert sum(files) == 12 and max(files) == 5 and not list(Path(path).glob("part-*.json"))
+
+
 def test_result_tsv_round_trip(spark):
     result = jobs.station_load_metrics(observations(spark))
     path = f"{scratch()}/load_metrics"

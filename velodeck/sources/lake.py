@@ -29,6 +29,7 @@ from velodeck.sources.feeds import classify_lines
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_stations"
+LINES_PER_FILE = 1_000_000
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,8 +54,13 @@ def skipped_line_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_json_lines(df: DataFrame, path: str) -> None:
-    """Append rows as UTF-8 JSON lines; accents are written as they are, not escaped."""
-    df.write.mode("append").option("encoding", "UTF-8").json(path)
+    """Append rows as UTF-8 JSON lines; accents are written as they are, not escaped.
+
+    Files are compressed, since field names and station texts repeat in every line. A compressed file is
+    read by one task, so each holds a bounded number of lines.
+    """
+    out = df.write.mode("append").option("encoding", "UTF-8").option("compression", "gzip")
+    out.option("maxRecordsPerFile", LINES_PER_FILE).json(path)
 
 
 def _formatted(df: DataFrame) -> DataFrame:
