@@ -69,3 +69,14 @@ def test_compaction_appends_only_the_new_batch(spark):
     back = lake.read_compacted_history(spark, path)
     assert sorted(map(tuple, back.drop("collection_date").collect())) == sorted(map(tuple, obs.collect()))
     assert {str(r.collection_date) for r in back.select("collection_date").distinct().collect()} == {"2024-01-01"}
+
+
+def test_compaction_writes_days_side_by_side_without_sorting(spark):
+    days = observations(spark).withColumn("collected_at", F.col("collected_at") + F.col("number") % 3 * 86400)
+    path, before = f"{scratch()}/history", spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    lake.compact_raw_history(days, path)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = next(p for p in (runs.apply(i).physicalPlanDescription() for i in range(runs.size() - 1, -1, -1)) if path in p)
+    assert "collection_date" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert sorted(map(tuple, lake.read_compacted_history(spark, path).drop("collection_date").collect())) == sorted(map(tuple, days.collect()))

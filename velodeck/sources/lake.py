@@ -24,12 +24,15 @@ from pyspark.sql import types as T
 from velodeck.functions.columns import calendar_day
 from velodeck.plans import jobs
 from velodeck.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RESULT_SCHEMAS
+from velodeck.session import session_settings
 from velodeck.sources.feeds import classify_lines
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_stations"
 LINES_PER_FILE = 1_000_000
+#: Days that a task of ``compact_raw_history`` writes side by side, and the bytes each may hold in memory.
+OPEN_DAYS, DAY_BYTES = 64, 8 << 20
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -198,10 +201,13 @@ def register_lake_tables(spark: SparkSession, lake: str, database: str = "velode
 def compact_raw_history(obs: DataFrame, path: str, tz: str = "UTC") -> None:
     """Append observations to a Parquet table partitioned by collection date.
 
-    Appending writes only the new rows; readers prune partitions on ``collection_date``.
+    Appending writes only the new rows; readers prune partitions on ``collection_date``. A task keeps
+    a file open for each day it meets, so rows are written as they are read. Only past ``OPEN_DAYS``
+    days in one task are the rest of its rows sorted by day.
     """
     out = obs.select(*OBSERVATION_COLUMNS, calendar_day(F.col("collected_at"), tz).alias("collection_date"))
-    out.write.mode("append").partitionBy("collection_date").parquet(path)
+    with session_settings(obs.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_DAYS}):
+        out.write.mode("append").option("parquet.block.size", DAY_BYTES).partitionBy("collection_date").parquet(path)
 
 
 def read_compacted_history(spark: SparkSession, path: str) -> DataFrame:
