@@ -1,10 +1,11 @@
 """Forecasts, the consolidated history and the nightly job, on the sample tables and small rows."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from velodeck import runs
-from velodeck.plans.consolidation import consolidate_history
+from velodeck.plans.consolidation import consolidate_history, store_history
 from velodeck.plans.demand import hourly_zone_trips, zone_service_level
 from velodeck.plans.forecast import forecast_station_bikes
 from velodeck.schema import OBSERVATION_SCHEMA
@@ -64,6 +65,20 @@ def test_consolidated_history_loses_no_observation(spark):
     assert list(sums) == [part(spark, folder).count() for part in parts]
 
 
+def test_tasks_read_small_parts_while_the_history_is_consolidated(spark, tmp_path, monkeypatch):
+    write, seen, key = DataFrameWriter.parquet, [], "spark.sql.files.maxPartitionBytes"
+
+    def noting(self, *args, **options):
+        seen.append(int(spark.conf.get(key).rstrip("b")))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    before, row = spark.conf.get(key), readings(spark, [(1, 60, 2, 3, "OPEN")])
+    store_history({"a": row.union(row), "b": row}, f"{tmp_path}/history")
+    assert seen == [8 << 20] and spark.conf.get(key) == before
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/history").select("a", "b").collect()] == [(2, 1)]
+
+
 def test_nightly_job_stores_each_result_once(spark):
     folder = sample("odd")
     lines = runs.rebuild_results_from_lines(spark, folder)

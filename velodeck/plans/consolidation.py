@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodeck.schema import OBSERVATION_COLUMNS
+from velodeck.session import session_settings
 
 _FLAT = [c for c in OBSERVATION_COLUMNS if c not in ("position", "collected_at")]
 FIELDS = [*_FLAT, "lat", "lng", "collected_at"]
+#: Stored bytes that one task reads. Readings take some fifty times as much room in a task's table of counts.
+TASK_BYTES = 8 << 20
 
 
 def consolidate_history(sources: dict[str, DataFrame]) -> DataFrame:
@@ -26,3 +29,13 @@ def consolidate_history(sources: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         every = every.unionByName(part)
     return every.groupBy(*FIELDS).agg(*[F.sum(name).alias(name) for name in sources])
+
+
+def store_history(sources: dict[str, DataFrame], path: str) -> None:
+    """Write ``consolidate_history`` of ``sources`` as a table at ``path``.
+
+    Tasks read small parts of the stored tables, as each keeps its different observations in memory.
+    """
+    history = consolidate_history(sources)
+    with session_settings(history.sparkSession, {"spark.sql.files.maxPartitionBytes": TASK_BYTES}):
+        history.write.parquet(path)
