@@ -113,6 +113,20 @@ def test_bidiagonalisation_finds_all_singular_values():
     assert np.allclose(np.linalg.norm(x @ axes, axis=0), values)
 
 
+def test_one_pass_over_the_rows_adds_a_block_of_directions():
+    x, passes = np.random.default_rng(5).standard_normal((90, 21)) * np.arange(1, 22), []
+
+    def products(short):
+        passes.append(short.shape[1])
+        long = x @ short
+        return long.T @ long[:, -8:], x.T @ long[:, -8:]
+
+    values, axes = whitening.bidiagonal_components(products, 21, 21, block=8)
+    assert passes == [8, 16, 21]
+    assert np.allclose(values, np.linalg.svd(x)[1]) and np.allclose(axes.T @ axes, np.eye(21))
+    assert np.allclose(np.linalg.norm(x @ axes, axis=0), values)
+
+
 def test_queries_of_the_stored_vectors(spark, tmp_path):
     rows = made_up_vectors(6, 60)
     table(spark, rows).select("vec_id", "embedding").write.parquet(f"{tmp_path}/embeddings.parquet")
