@@ -48,7 +48,8 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 @pytest.mark.parametrize("name", ["current_state", "largest_empty_stations", "stale_or_empty_stations", "metadata_completeness"])
-def test_current_rows_are_neither_sorted_nor_exchanged(spark, name):
+def test_current_rows_scan_once_and_limit_before_the_exchange(spark, name):
+    """Every column is scanned once, and only greatest times are exchanged, one per station and task."""
     text = plan(getattr(runs, name)(spark, sample("sf0.001")))
     assert text.count("FileScan parquet") == 2 and "Window" not in text
     assert text.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in text
