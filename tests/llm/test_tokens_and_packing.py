@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from velodeck.llm import packing, token_counts
-from velodeck.llm.encoders import tokenizer_file
+from velodeck.llm.encoders import WordIds, tokenizer_file
 from velodeck.llm.packing import binary_lengths
 
 ODD_TEXTS = [
@@ -44,6 +44,15 @@ def test_pieces_give_back_every_document(docs):
         assert zlib.crc32(ids[:4]) >= 0 and own[0].start == 0 and {p.doc_tokens for p in own} == {len(ids) // 4}
 
 
+def test_words_reach_the_model_without_the_patterns(monkeypatch):
+    encoder, slow = WordIds(tokenizer_file("word_bpe_49k.json")), []
+    monkeypatch.setattr(encoder, "_encode", lambda chunk, encode=encoder._encode: slow.append(chunk) or encode(chunk))
+    text = "Été, straße!? Plain words; (brackets) it's ÿª. x1 end&&& µ, a--b word..."
+    ids = b"".join(n.to_bytes(4, "little") for n in tokenizer("word_bpe_49k.json").encode(text, add_special_tokens=False).ids)
+    assert encoder(text) == ids
+    assert set(slow) == {",", "!?", ";", "(brackets)", "it's", ".", "x1", "&&&", "a--b", "..."}
+
+
 def test_binary_lengths_add_up():
     assert binary_lengths(5000, 2048) == [2048, 2048, 512, 256, 128, 8]
     assert all(sum(binary_lengths(n, 16)) == n for n in range(1, 100))
