@@ -1,11 +1,12 @@
 import os
 import zlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from velodeck.llm import packing, token_counts
-from velodeck.llm.encoders import WordIds, tokenizer_file
+from velodeck.llm.encoders import WordIds, tokenizer_file, word_ids
 from velodeck.llm.packing import binary_lengths
 
 ODD_TEXTS = [
@@ -53,6 +54,17 @@ def test_words_reach_the_model_without_the_patterns(monkeypatch):
     assert set(slow) == {",", "!?", ";", "(brackets)", "it's", ".", "x1", "&&&", "a--b", "..."}
 
 
+def test_workers_keep_no_words_after_a_task(spark, docs):
+    content = tokenizer_file("word_bpe_49k.json")
+    packing.cut_documents(docs, content).collect()
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(word_ids(content).table)] * batch.num_rows)], names=["n"])
+
+    assert {r.n for r in spark.range(8, numPartitions=8).mapInArrow(sizes, "n bigint").collect()} == {0}
+
+
 def test_binary_lengths_add_up():
     assert binary_lengths(5000, 2048) == [2048, 2048, 512, 256, 128, 8]
     assert all(sum(binary_lengths(n, 16)) == n for n in range(1, 100))
