@@ -84,6 +84,12 @@ def test_flows_sum_to_the_bikes_taken_and_returned(spark, folder):
     assert np.allclose(received, [trips.returned[k] * total.taken[k[0]] / total.returned[k[0]] for k in received.index])
 
 
+def test_an_hour_without_returns_has_no_flows(spark):
+    obs, zones = stations(spark, [(1, 0, 5, 5, 10, 1.0, 1.0), (1, 60, 3, 7, 10, 1.0, 1.0)]), runs.zone_boxes(spark, sample("sf0.01"))
+    assert [(r.taken, r.returned) for r in flows.hourly_zone_trips(obs, zones).collect()] == [(2, 0)]
+    assert flows.zone_trip_flows(obs, zones).collect() == []
+
+
 def test_a_fitted_table_keeps_the_ratios_of_its_weights():
     weights = np.random.default_rng(1).uniform(0.1, 1, (4, 3))
     rows, columns = np.array([1.0, 5, 2, 900]), np.array([8.0, 400, 500])

@@ -53,7 +53,7 @@ def _fit_hour(zones: pd.DataFrame) -> pd.DataFrame:
     taken, returned = zones["taken"].to_numpy(float), zones["returned"].to_numpy(float)
     sends, receives = np.flatnonzero(taken > 0), np.flatnonzero(returned > 0)
     if not len(sends) or not len(receives):
-        return pd.DataFrame({"heure": [], "from_quartier": [], "to_quartier": [], "trips": []})
+        return pd.DataFrame(columns=["heure", "from_quartier", "to_quartier", "trips"], dtype=object)  # numbers would not pass as text
     trips = fit_table(1 / (1 + away[np.ix_(sends, receives)]), taken[sends], returned[receives] * (taken.sum() / returned.sum()))
     names = zones["quartier"].to_numpy()
     return pd.DataFrame({
