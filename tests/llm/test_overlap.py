@@ -86,3 +86,23 @@ def test_each_pair_is_verified_once(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(made_up_texts(4))), "doc_id bigint, text string")
     ngram_join.similar_documents(docs).count()
     assert verified and len(verified) == len(set(verified)) and all(a < b for a, b in verified)
+
+
+def test_few_pairs_are_compared_among_copies_that_differ_a_little(spark, monkeypatch):
+    rng, texts, compared, all_pairs = random.Random(6), [], [], ngram_join._all_pairs
+    for _ in range(300):
+        copy = [f"w{i}" for i in range(150)]
+        for _ in range(rng.randint(0, 5)):
+            copy[rng.randrange(150)] = f"own{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+
+    def seen(*rest):
+        pairs = all_pairs(*rest)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "_all_pairs", seen)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = ngram_join.similar_documents(docs).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == linked_groups(texts)
+    assert sum(compared) < len(texts)
