@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 from plain_words import spaced
 from pyspark.sql import functions as F
 
@@ -36,6 +37,28 @@ def test_frequencies_are_exact_and_the_model_beats_them_on_held_out_texts(spark)
     assert maxent.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_single_words_among_many_are_expected_after_the_words_they_follow(spark):
+    rng = random.Random(5)
+    words = [f"{i}ing" for i in range(300)]  # equally frequent, with one ending
+    texts = []
+    for _ in range(500):
+        at = rng.randrange(300)
+        texts.append(" ".join(words[(at + k) % 300] for k in range(60)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    held = maxent.score_texts(docs, F.col("doc_id") % 5 == 2).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > 0.6 * held[1]
+
+
+def test_chances_of_all_words_add_up_to_one_in_every_context():
+    rng = np.random.default_rng(3)
+    tree = maxent.plant_tree(rng.random(22))
+    tree = tree._replace(weights=rng.normal(size=tree.cells).astype(np.float32))
+    texts = np.array([[a, b, c] for a in (3, 8) for b in (0, 5) for c in range(22)])
+    chances = maxent._log_chances(tree, texts.ravel(), np.arange(0, texts.size + 1, 3)).reshape(4, 22, 3)[:, :, 2]
+    assert np.allclose(np.exp(chances).sum(axis=1), 1, atol=1e-4)
+    assert len({round(c, 3) for c in chances[:, 7]}) == 4
+
+
 def test_toxic_words_are_learned_and_rare_words_are_not_held_against_a_text(spark):
     rng = random.Random(4)
     plain = [f"word{i}" for i in range(200)]
